@@ -7,7 +7,7 @@ import pytest
 from motorpool.plans import oracle_jobs, oracle_sql
 from tests.conftest import assert_same_rows, duck, duck_rows, spark_rows, table_folder
 
-from motorpool.plans import dashboard
+from motorpool.plans import catalog, dashboard, roster, schedule
 
 JOBS = {
     "top_cars": dashboard.top_cars,
@@ -19,6 +19,27 @@ JOBS = {
     "dashboard_stats": dashboard.dashboard_stats,
     "trip_dates": dashboard.trip_dates,
     "fleet_availability": dashboard.fleet_availability,
+    "load_bookings": catalog.load_bookings,
+    "list_car_types": catalog.list_car_types,
+    "list_drivers": catalog.list_drivers,
+    "car_catalog": catalog.car_catalog,
+    "fleet_roster": catalog.fleet_roster,
+    "lookup_users_by_email": catalog.lookup_users_by_email,
+    "lookup_bookings_by_id": catalog.lookup_bookings_by_id,
+    "list_user_bookings": catalog.list_user_bookings,
+    "list_all_bookings": catalog.list_all_bookings,
+    "bookings_camel_case": catalog.bookings_camel_case,
+    "week_schedule": schedule.week_schedule,
+    "car_bookings": schedule.car_bookings,
+    "schedule_export_rows": schedule.schedule_export_rows,
+    "schedule_grid": schedule.schedule_grid,
+    "export_schedule_weeks": schedule.export_schedule_weeks,
+    "search_trips": roster.search_trips,
+    "trips_on_date": roster.trips_on_date,
+    "driver_trips": roster.driver_trips,
+    "driver_day_agenda": roster.driver_day_agenda,
+    "driver_week_counts": roster.driver_week_counts,
+    "driver_trip_calendar": roster.driver_trip_calendar,
 }
 
 SCALES = ["sf0.01", "odd"]
