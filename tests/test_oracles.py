@@ -7,7 +7,7 @@ import pytest
 from motorpool.plans import oracle_jobs, oracle_sql
 from tests.conftest import assert_same_rows, duck, duck_rows, spark_rows, table_folder
 
-from motorpool.plans import catalog, dashboard, roster, schedule
+from motorpool.plans import admission, catalog, dashboard, roster, schedule
 
 JOBS = {
     "top_cars": dashboard.top_cars,
@@ -40,6 +40,13 @@ JOBS = {
     "driver_day_agenda": roster.driver_day_agenda,
     "driver_week_counts": roster.driver_week_counts,
     "driver_trip_calendar": roster.driver_trip_calendar,
+    "validate_requests": admission.validate_requests,
+    "with_duration": admission.with_duration,
+    "booking_conflicts": admission.booking_conflicts,
+    "free_requests": admission.free_requests,
+    "double_bookings": admission.double_bookings,
+    "enrich_requests": admission.enrich_requests,
+    "expand_recurrence": admission.expand_recurrence,
 }
 
 SCALES = ["sf0.01", "odd"]
