@@ -7,7 +7,7 @@ import pytest
 from motorpool.plans import oracle_jobs, oracle_sql
 from tests.conftest import assert_same_rows, duck, duck_rows, spark_rows, table_folder
 
-from motorpool.plans import admission, catalog, dashboard, roster, schedule
+from motorpool.plans import admission, catalog, dashboard, roster, schedule, upkeep
 
 JOBS = {
     "top_cars": dashboard.top_cars,
@@ -47,6 +47,12 @@ JOBS = {
     "double_bookings": admission.double_bookings,
     "enrich_requests": admission.enrich_requests,
     "expand_recurrence": admission.expand_recurrence,
+    "apply_status_changes": upkeep.apply_status_changes,
+    "register_users": upkeep.register_users,
+    "import_roster": upkeep.import_roster,
+    "assign_trip_ids": upkeep.assign_trip_ids,
+    "constraint_violations": upkeep.constraint_violations,
+    "unreferenced_rows": upkeep.unreferenced_rows,
 }
 
 SCALES = ["sf0.01", "odd"]
