@@ -7,7 +7,7 @@ import pytest
 from motorpool.plans import oracle_jobs, oracle_sql
 from tests.conftest import assert_same_rows, duck, duck_rows, spark_rows, table_folder
 
-from motorpool.plans import admission, catalog, dashboard, roster, schedule, upkeep
+from motorpool.plans import admission, catalog, dashboard, quotas, roster, schedule, upkeep
 
 JOBS = {
     "top_cars": dashboard.top_cars,
@@ -53,6 +53,7 @@ JOBS = {
     "assign_trip_ids": upkeep.assign_trip_ids,
     "constraint_violations": upkeep.constraint_violations,
     "unreferenced_rows": upkeep.unreferenced_rows,
+    "quota_breaches": quotas.quota_breaches,
 }
 
 SCALES = ["sf0.01", "odd"]
