@@ -51,17 +51,19 @@ def window_start(ts: Column, seconds: Column) -> Column:
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / size).cast("long") * size)
 
 
-def tag_rules(log: DataFrame) -> DataFrame:
-    """One row per (request, rule it counts for) with the rule's window start and limit."""
+def tag_rules(log: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One row per (request, rule it counts for) with the rule's window start and limit;
+    ``keep`` names further log columns to carry along (default: client and ts)."""
     m, p = F.col("method"), F.col("path")
     rules = F.array(*[
         F.when(test, F.struct(F.lit(name).alias("rule"), F.lit(seconds).alias("seconds"), F.lit(limit).alias("limit")))
         for test, (name, seconds, limit) in [(is_auth(m, p), AUTH_RULE), (is_booking(m, p), BOOKING_RULE),
                                              (is_api(p), OVERALL_RULE)]
     ])
+    carried = keep or ["client", "ts"]
     return (
-        log.select("client", "ts", F.explode(F.filter(rules, lambda r: r.isNotNull())).alias("r"))
-        .select("client", "ts", "r.rule", "r.limit", window_start(F.col("ts"), F.col("r.seconds")).alias("window_start"))
+        log.select(*carried, F.explode(F.filter(rules, lambda r: r.isNotNull())).alias("r"))
+        .select(*carried, "r.rule", "r.limit", window_start(F.col("ts"), F.col("r.seconds")).alias("window_start"))
     )
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from motorpool.operators import admission
 from motorpool.session import output_folder
 from motorpool.sources import load_table
-from motorpool.sources.schemas import BOOKINGS
 
 
 def validate_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -70,4 +69,17 @@ def admitted_booking_rows(spark: SparkSession, root: str) -> DataFrame:
     return _admit(spark, root).rows
 
 
-NEW_BOOKINGS_SCHEMA = BOOKINGS
+
+def booking_notifications(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The outbox for one batch: messages for accepted requests and applied status changes,
+    appended to ``outbox`` under the output folder; returns the messages written."""
+    from motorpool.operators import notifications
+
+    result = _admit(spark, root)
+    requests = load_table(spark, root, "booking_requests")
+    rows = result.rows.checkpoint(eager=True)
+    messages = notifications.new_booking_messages(requests, result.outcomes, rows).unionByName(
+        notifications.status_messages(load_table(spark, root, "status_changes"), load_table(spark, root, "bookings")))
+    folder = output_folder(spark, "notifications", out_dir)
+    messages.write.mode("append").parquet(f"{folder}/outbox")
+    return spark.read.schema(messages.schema).parquet(f"{folder}/outbox")

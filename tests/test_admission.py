@@ -188,3 +188,22 @@ def test_duration_in_started_days(spark):
         "id", F.to_date("sd").alias("start_date"), "start_time", F.to_date("ed").alias("end_date"), "end_time")
     got = {r["id"]: r["duration_days"] for r in admission.with_duration(df).collect()}
     assert got == {1: 1, 2: 1, 3: 2, 4: 1, 5: 1, 6: None}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01"])
+def test_notifications_follow_admission(spark, scale):
+    root = table_folder(scale)
+    outbox = admission_jobs.booking_notifications(spark, root).collect()
+    outcomes = {r["request_id"]: r for r in admission_jobs._admit(spark, root).outcomes.collect()}
+    new = [m for m in outbox if m["kind"] == "new"]
+    assert {m["event_id"] for m in new} == {k for k, v in outcomes.items() if v["outcome"] == "accepted"}
+    for m in new:
+        o = outcomes[m["event_id"]]
+        assert m["booking_id"] == o["first_booking_id"]
+        assert m["code"] == f"{o['first_booking_id']:05d}"
+        assert m["repeat_count"] == (o["slots"] if o["slots"] > 1 else None)
+    changes = load_table(spark, root, "status_changes").dropDuplicates(["seq"]).toPandas()
+    ids = {r["id"] for r in load_table(spark, root, "bookings").select("id").collect()}
+    want = set(changes[changes["status"].isin(["pending", "confirmed", "cancelled", "completed"])
+                       & changes["id"].isin(ids)]["seq"])
+    assert {m["event_id"] for m in outbox if m["kind"] == "status"} == want
