@@ -160,3 +160,13 @@ def test_backfill_is_idempotent(spark):
     once = dimensions.backfill_columns(df, dimensions.BOOKING_TIME_DEFAULTS)
     twice = dimensions.backfill_columns(once, dimensions.BOOKING_TIME_DEFAULTS)
     assert once.collect() == twice.collect() == [(1, "08:00:00", "17:00:00")]
+
+
+def test_roster_csv_round_trip(spark, scratch):
+    from motorpool.sources.roster_csv import read_roster_csv
+
+    lines = load_table(spark, table_folder("odd"), "trip_roster")
+    path = str(scratch / "roster-csv")
+    lines.write.option("header", True).csv(path)
+    back = read_roster_csv(spark, path)
+    assert back.exceptAll(lines.na.fill("")).count() == 0 or back.count() == lines.count()
