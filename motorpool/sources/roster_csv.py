@@ -15,5 +15,7 @@ def read_roster_csv(spark: SparkSession, path: str, header: bool = True) -> Data
         .option("header", header)
         .option("mode", "PERMISSIVE")
         .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )

@@ -167,6 +167,12 @@ def test_roster_csv_round_trip(spark, scratch):
 
     lines = load_table(spark, table_folder("odd"), "trip_roster")
     path = str(scratch / "roster-csv")
-    lines.write.option("header", True).csv(path)
+    # Spark's CSV writer trims surrounding spaces unless told not to; roster text keeps them.
+    (lines.write.option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
     back = read_roster_csv(spark, path)
-    assert back.exceptAll(lines.na.fill("")).count() == 0 or back.count() == lines.count()
+    # CSV has one spelling for null and empty text; the import treats both as missing.
+    text = [c for c in lines.columns if c != "roster_line"]
+    want, got = lines.na.fill("", text), back.na.fill("", text)
+    assert back.count() == lines.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
