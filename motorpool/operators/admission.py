@@ -39,7 +39,7 @@ from motorpool.functions.statuses import BLOCKING
 from motorpool.functions.text import blank, or_default
 from motorpool.operators.ids import assign_dense_ids, next_id_after
 from motorpool.operators.intervals import overlap_join
-from motorpool.session import checkpoint_dir
+from motorpool.session import checkpoint_dir, cut_lineage
 
 RECURRENCE_WEEKS = 8
 
@@ -228,13 +228,20 @@ class Admission:
     rows: DataFrame  # one row per inserted slot, booking columns plus request_id and slot_no
 
 
-def _decide(candidates: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """Resolve candidates in rounds; returns ``request_id, state`` with accepted or conflict."""
-    state = candidates.select("request_id", F.lit("undecided").alias("state")).checkpoint(eager=True)
+def _decide(candidates: DataFrame, edges: DataFrame, max_rounds: int = 100_000) -> DataFrame:
+    """``request_id, state`` (accepted or conflict) for every candidate.
+
+    A candidate no earlier candidate can block is accepted outright; only requests that
+    appear in some edge take part in the rounds, so the round state grows with the number
+    of conflicts, not with the batch.
+    """
+    involved = edges.select(F.col("earlier").alias("request_id")).unionByName(
+        edges.select(F.col("later").alias("request_id"))).distinct()
+    state = cut_lineage(involved.select("request_id", F.lit("undecided").alias("state")))
     for _ in range(max_rounds):
         undecided = state.filter(F.col("state") == "undecided")
         if undecided.isEmpty():
-            return state
+            break
         preds = (
             edges.join(undecided.select(F.col("request_id").alias("later")), "later", "left_semi")
             .join(state.select(F.col("request_id").alias("earlier"), F.col("state").alias("pred_state")), "earlier")
@@ -242,7 +249,7 @@ def _decide(candidates: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -
             .agg(F.max(F.col("pred_state") == ACCEPTED).alias("blocked"),
                  F.max(F.col("pred_state") == "undecided").alias("waiting"))
         )
-        state = (
+        state = cut_lineage(
             state.join(preds.withColumnRenamed("later", "request_id"), "request_id", "left")
             .select(
                 "request_id",
@@ -252,9 +259,11 @@ def _decide(candidates: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -
                 .otherwise(F.lit(ACCEPTED))
                 .alias("state"),
             )
-            .checkpoint(eager=True)
         )
-    raise RuntimeError("admission did not converge")
+    else:
+        raise RuntimeError("admission did not converge")
+    return candidates.select("request_id").join(state, "request_id", "left").select(
+        "request_id", F.coalesce(F.col("state"), F.lit(ACCEPTED)).alias("state"))
 
 
 def admit_bookings(requests: DataFrame, bookings: DataFrame, cars: DataFrame, car_types: DataFrame,
@@ -263,15 +272,15 @@ def admit_bookings(requests: DataFrame, bookings: DataFrame, cars: DataFrame, ca
     """Judge every distinct request in ``(order_by, request_id)`` order against stored and
     newly accepted bookings; accepted requests insert their slots as pending bookings."""
     checkpoint_dir(requests.sparkSession)
-    validated = validate_requests(requests, cars, car_types, users)
+    validated = cut_lineage(validate_requests(requests, cars, car_types, users))
     valid = validated.filter(F.col("failure").isNull())
     stored = blocking_intervals(bookings)
     against_stored = overlap_join(
         valid.select("request_id", "car_id", F.col("start_ts").alias("r_start"), F.col("end_ts").alias("r_end")),
         stored, "car_id", ("r_start", "r_end"), ("b_start", "b_end"),
     ).select("request_id").distinct()
-    candidates = valid.join(against_stored, "request_id", "left_anti").withColumn(
-        "_order", F.struct(F.col(order_by), F.col("request_id")))
+    candidates = cut_lineage(valid.join(against_stored, "request_id", "left_anti").withColumn(
+        "_order", F.struct(F.col(order_by), F.col("request_id"))))
 
     slots = expand_slots(candidates).withColumn("s_start", instant(F.col("slot_start"), F.col("st"))) \
         .withColumn("s_end", instant(F.col("slot_end"), F.col("et")))
@@ -281,7 +290,7 @@ def admit_bookings(requests: DataFrame, bookings: DataFrame, cars: DataFrame, ca
                               F.col("start_ts").alias("l_start"), F.col("end_ts").alias("l_end"))
     edges = overlap_join(earlier, later, "car_id", ("s_start", "s_end"), ("l_start", "l_end"),
                          extra=F.col("e_order") < F.col("l_order")).select("earlier", "later").distinct()
-    edges = edges.checkpoint(eager=True)
+    edges = cut_lineage(edges)
     decided = _decide(candidates, edges)
 
     accepted = candidates.join(decided.filter(F.col("state") == ACCEPTED).select("request_id"), "request_id", "left_semi")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from motorpool.session import checkpoint_dir
+from motorpool.session import cut_lineage
 
 _POSITION_BITS = 33
 
@@ -31,13 +31,11 @@ def assign_dense_ids(rows: DataFrame, order_by: list[str], first_id: Column | in
     bounds cannot occur for a total order, so the numbering has no gaps and no repeats.
     """
     spark = rows.sparkSession
-    checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = (
+    tagged = cut_lineage(
         rows.repartitionByRange(n, *order_by)
         .sortWithinPartitions(*order_by)
         .withColumn("_pos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
     part = F.shiftright(F.col("_pos"), _POSITION_BITS)
     sizes = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))

@@ -9,13 +9,13 @@ gateway sending a large share of the traffic is combined map-side.
 The live limiters are order-dependent: a window opens at the first request that finds no
 open window, so window starts form a chain.  A pause of at least the longest window
 (15 minutes) between a client's API requests resets every limiter, so requests are cut
-into bursts at such pauses (a JVM window function) and only one burst of one client is
-replayed at a time, with ``searchsorted`` over its timestamps in pandas.
+into bursts at such pauses (a JVM window function); bursts are hash-partitioned, sorted,
+and replayed in one streaming pass per partition that holds only each limiter's open
+window and count, so a busy client's bursts spread over tasks and none is held in memory.
 """
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -85,37 +85,42 @@ _REJECTION_SCHEMA = T.StructType([
 ])
 
 
-def refused_positions(ts_micros: np.ndarray, seconds: int, limit: int) -> np.ndarray:
-    """Boolean mask of refused requests for one limiter over sorted timestamps: a window
-    opens at the first request with none open and covers ``ts < open + seconds``; every
-    request in it counts and those past ``limit`` are refused."""
-    refused = np.zeros(len(ts_micros), dtype=bool)
-    span = seconds * 1_000_000
-    i = 0
-    while i < len(ts_micros):
-        end = int(np.searchsorted(ts_micros, ts_micros[i] + span, side="left"))
-        if end - i > limit:
-            refused[i + limit:end] = True
-        i = end
-    return refused
-
-
-def _replay_burst(rows: pd.DataFrame) -> pd.DataFrame:
-    rows = rows.sort_values(["_ts_us", "method", "path"], kind="stable").reset_index(drop=True)
-    ts = rows["_ts_us"].to_numpy(dtype=np.int64)
-    limiter = np.full(len(rows), None, dtype=object)
-    api_refused = refused_positions(ts, API_LIMITER[1], API_LIMITER[2])
-    limiter[api_refused] = API_LIMITER[0]
-    passed = ~api_refused
-    for flag, (name, seconds, limit) in (("_auth", AUTH_RULE), ("_booking", BOOKING_RULE)):
-        seen = passed & rows[flag].to_numpy(dtype=bool)
-        idx = np.flatnonzero(seen)
-        if len(idx):
-            limiter[idx[refused_positions(ts[idx], seconds, limit)]] = name
-    hit = np.array([x is not None for x in limiter], dtype=bool)
-    out = rows.loc[hit, ["client", "ts", "method", "path"]].copy()
-    out["limiter"] = limiter[hit]
-    return out
+class _Limiter:
+    """A fixed window opened by the first request that finds none open; every request that
+    reaches it counts, refused ones included."""
+
+    def __init__(self, seconds: int, limit: int):
+        self.span, self.limit = seconds * 1_000_000, limit
+        self.opened, self.count = None, 0
+
+    def refuses(self, ts: int) -> bool:
+        if self.opened is None or ts >= self.opened + self.span:
+            self.opened, self.count = ts, 0
+        self.count += 1
+        return self.count > self.limit
+
+
+def _replay(batches):
+    """Rows sorted by (client, burst, ts, method, path), streamed batch by batch; the three
+    limiters restart at each burst, so only their open window and count are held."""
+    key, api, auth, booking = None, None, None, None
+    for rows in batches:
+        hits = []
+        for i, (client, burst, ts, is_auth_row, is_booking_row) in enumerate(zip(
+                rows["client"], rows["_burst"], rows["_ts_us"], rows["_auth"], rows["_booking"])):
+            if (client, burst) != key:
+                key = (client, burst)
+                api, auth, booking = _Limiter(*API_LIMITER[1:]), _Limiter(*AUTH_RULE[1:]), _Limiter(*BOOKING_RULE[1:])
+            if api.refuses(ts):
+                hits.append((i, API_LIMITER[0]))
+                continue
+            if is_auth_row and auth.refuses(ts):
+                hits.append((i, AUTH_RULE[0]))
+            if is_booking_row and booking.refuses(ts):
+                hits.append((i, BOOKING_RULE[0]))
+        picked = rows.iloc[[i for i, _ in hits]][["client", "ts", "method", "path"]].copy()
+        picked["limiter"] = [name for _, name in hits]
+        yield picked
 
 
 def quota_rejections(log: DataFrame) -> DataFrame:
@@ -131,4 +136,5 @@ def quota_rejections(log: DataFrame) -> DataFrame:
     gap = F.col("_ts_us") - F.lag("_ts_us").over(by_client)
     bursts = api.withColumn("_new", F.when(gap.isNull() | (gap >= reset), 1).otherwise(0)).withColumn(
         "_burst", F.sum("_new").over(by_client.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    return bursts.groupBy("client", "_burst").applyInPandas(_replay_burst, _REJECTION_SCHEMA)
+    ordered = bursts.repartition("client", "_burst").sortWithinPartitions("client", "_burst", "_ts_us", "method", "path")
+    return ordered.mapInPandas(_replay, _REJECTION_SCHEMA)

@@ -122,14 +122,16 @@ def weekly_grids(bookings: DataFrame, car_types: DataFrame, first_monday: dt.dat
     return exploded.select("week_start", *_grid_columns(F.col("week_start")))
 
 
-def export_schedule(grids: DataFrame, path: str, fmt: str = "parquet") -> None:
+def export_schedule(grids: DataFrame, path: str, fmt: str = "parquet", partitions: int | None = None) -> None:
     """Write grids partitioned by week; a rerun replaces the weeks it writes, not others.
 
-    Rows are sorted by week within each task instead of shuffled by week, so a busy week
-    is spread over many tasks and each task keeps one open file at a time.
+    Rows are range-partitioned on (week, id) before the write: each task writes a
+    contiguous run of weeks, so the file count stays near the task count instead of tasks
+    times weeks, and a busy week is still split over several tasks by the id bound.
     """
+    n = partitions or int(grids.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        grids.sortWithinPartitions("week_start")
+        grids.repartitionByRange(n, "week_start", "id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("week_start")

@@ -112,42 +112,44 @@ _DATE_FOLD_SCHEMA = T.StructType([
 ])
 
 
-def _fold_dates(rows: pd.DataFrame) -> pd.DataFrame:
-    """One booking's date-order check in change order: a change is refused when the dates
-    it would leave have the end before the start; refused changes leave the dates alone."""
-    rows = rows.sort_values(["_o_time", "_o_kind", "_o_seq"], kind="stable")
-    start, end = rows["_base_start"].iloc[0], rows["_base_end"].iloc[0]
-    verdicts = []
-    for check, sets_start, new_start, sets_end, new_end in zip(
-            rows["_check"], rows["_sets_start"], rows["_new_start"], rows["_sets_end"], rows["_new_end"]):
-        if not check:
-            verdicts.append(True)
-            continue
-        after_start = new_start if sets_start else start
-        after_end = new_end if sets_end else end
-        ok = pd.isna(after_start) or pd.isna(after_end) or not (after_end < after_start)
-        if ok:
-            start, end = after_start, after_end
-        verdicts.append(bool(ok))
-    return pd.DataFrame({"id": rows["id"].values, "_key": rows["_key"].values, "accepted": verdicts})
+def _fold_dates(batches):
+    """The date-order check over rows sorted by booking, then change order, streamed batch by
+    batch: a change is refused when the dates it would leave have the end before the start;
+    refused changes leave the dates alone.  Only the current booking's two dates are held."""
+    current, start, end = None, None, None
+    for rows in batches:
+        verdicts = []
+        for bid, sets_start, new_start, sets_end, new_end, base_start, base_end in zip(
+                rows["id"], rows["_sets_start"], rows["_new_start"], rows["_sets_end"], rows["_new_end"],
+                rows["_base_start"], rows["_base_end"]):
+            if bid != current:
+                current, start, end = bid, base_start, base_end
+            after_start = new_start if sets_start else start
+            after_end = new_end if sets_end else end
+            ok = pd.isna(after_start) or pd.isna(after_end) or not (after_end < after_start)
+            if ok:
+                start, end = after_start, after_end
+            verdicts.append(bool(ok))
+        yield pd.DataFrame({"id": rows["id"].values, "_key": rows["_key"].values, "accepted": verdicts})
 
 
 def decide_date_order(changes: DataFrame, bookings: DataFrame) -> DataFrame:
-    """``id, _key, accepted`` for changes that passed screening, deciding the date rule.
+    """``id, _key, accepted`` for screened partial edits, deciding the date rule.
 
     ``changes`` needs ``id``, ``_key`` (unique), ``_order`` (struct of time ``t``, kind ``k``
-    and sequence ``s``), ``_check`` (whether
-    the change is a partial edit subject to the date rule), ``_sets_start``/``_sets_end``
-    and ``_new_start``/``_new_end``.  This is the one order-dependent step: it runs per
-    booking in pandas over these few small columns only; column values are applied in
-    Spark afterwards.
+    and sequence ``s``), ``_sets_start``/``_sets_end`` and ``_new_start``/``_new_end``.  This
+    is the one order-dependent step.  The few columns it needs are hash-partitioned by
+    booking and sorted by change order, then folded in one streaming pass per partition
+    that keeps only the current booking's dates, so no booking's changes are gathered into
+    memory and Python runs once per partition, not once per booking.
     """
     base = bookings.select("id", F.col("start_date").alias("_base_start"), F.col("end_date").alias("_base_end"))
     compact = changes.select(
         "id", "_key", F.col("_order.t").alias("_o_time"), F.col("_order.k").alias("_o_kind"),
-        F.col("_order.s").alias("_o_seq"), "_check", "_sets_start", "_sets_end", "_new_start", "_new_end",
+        F.col("_order.s").alias("_o_seq"), "_sets_start", "_sets_end", "_new_start", "_new_end",
     ).join(base, "id", "inner")
-    return compact.groupBy("id").applyInPandas(_fold_dates, _DATE_FOLD_SCHEMA)
+    ordered = compact.repartition("id").sortWithinPartitions("id", "_o_time", "_o_kind", "_o_seq")
+    return ordered.mapInPandas(_fold_dates, _DATE_FOLD_SCHEMA)
 
 
 def last_writer_wins(bookings: DataFrame, accepted: DataFrame, columns: list[str]) -> DataFrame:
@@ -190,9 +192,12 @@ def _patch_changes(patches: DataFrame, order: Column) -> DataFrame:
     return patches.select(*cols)
 
 
-def _apply_changes(bookings: DataFrame, changes: DataFrame) -> DataFrame:
-    verdicts = decide_date_order(changes, bookings)
-    accepted = changes.join(verdicts.filter("accepted").select("id", "_key"), ["id", "_key"], "left_semi")
+def _apply_changes(bookings: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Status changes never move dates, so only partial edits go through the date fold;
+    the edits it refuses are removed and every other change is applied column-wise."""
+    verdicts = decide_date_order(changes.filter(F.col("_check")), bookings)
+    refused = verdicts.filter(~F.col("accepted")).select("id", "_key")
+    accepted = changes.join(refused, ["id", "_key"], "left_anti")
     return last_writer_wins(bookings, accepted, PATCHABLE), verdicts
 
 

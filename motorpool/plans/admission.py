@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from motorpool.operators import admission
-from motorpool.session import output_folder
+from motorpool.session import cut_lineage, output_folder
 from motorpool.sources import load_table
 
 
@@ -57,7 +57,7 @@ def admit_bookings(spark: SparkSession, root: str, out_dir: str | None = None) -
     ``outcomes`` to a new folder, never over the table being read, and returns the outcomes."""
     result = _admit(spark, root)
     folder = output_folder(spark, "admission", out_dir)
-    rows = result.rows.checkpoint(eager=True)
+    rows = cut_lineage(result.rows)
     stored = load_table(spark, root, "bookings")
     stored.unionByName(admission.as_booking_rows(rows)).write.mode("errorifexists").parquet(f"{folder}/bookings")
     result.outcomes.write.mode("errorifexists").parquet(f"{folder}/outcomes")
@@ -77,7 +77,7 @@ def booking_notifications(spark: SparkSession, root: str, out_dir: str | None =
 
     result = _admit(spark, root)
     requests = load_table(spark, root, "booking_requests")
-    rows = result.rows.checkpoint(eager=True)
+    rows = cut_lineage(result.rows)
     messages = notifications.new_booking_messages(requests, result.outcomes, rows).unionByName(
         notifications.status_messages(load_table(spark, root, "status_changes"), load_table(spark, root, "bookings")))
     folder = output_folder(spark, "notifications", out_dir)

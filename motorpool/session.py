@@ -57,3 +57,18 @@ def output_folder(spark: SparkSession, purpose: str, out_dir: str | None = None)
     if configured:
         return f"{configured.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
     return scratch_folder(spark, purpose)
+
+
+def cut_lineage(df):
+    """Materialize ``df`` into the checkpoint folder and return the checkpointed frame.
+
+    The frame is persisted first so that the checkpoint write reads the cached blocks
+    instead of recomputing the plan, then unpersisted once the files exist.
+    """
+    from pyspark import StorageLevel
+
+    checkpoint_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType, IntegerType, LongType, StringType
 
 from motorpool.operators import admission, notifications
+from motorpool.session import cut_lineage
 from motorpool.sources.schemas import BOOKING_REQUESTS, BOOKINGS, STATUS_CHANGES
 from motorpool.streaming.common import read_batches, read_stream, write_batch
 
@@ -44,7 +45,7 @@ def start_admission(spark: SparkSession, tables: dict[str, DataFrame], source: s
         current = stored.unionByName(added)
         result = admission.admit_bookings(batch, current, tables["cars"], tables["car_types"], tables["drivers"],
                                           tables["users"], order_by="received_at")
-        rows = result.rows.checkpoint(eager=True)
+        rows = cut_lineage(result.rows)
         write_batch(admission.as_booking_rows(rows), f"{sink}/bookings", batch_id)
         write_batch(result.outcomes, f"{sink}/outcomes", batch_id)
         if outbox:
