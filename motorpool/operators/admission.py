@@ -134,7 +134,7 @@ def checkable_requests(requests: DataFrame) -> DataFrame:
 def booking_conflicts(requests: DataFrame, bookings: DataFrame) -> DataFrame:
     """(request, stored blocking booking) pairs of one car whose half-open intervals overlap."""
     pairs = overlap_join(checkable_requests(requests), blocking_intervals(bookings), "car_id",
-                         ("r_start", "r_end"), ("b_start", "b_end"))
+                         ("r_start", "r_end"), ("b_start", "b_end"), literal_right=True)
     return pairs.select("request_id", F.col("id").alias("booking_id"), "car_id")
 
 
@@ -277,7 +277,7 @@ def admit_bookings(requests: DataFrame, bookings: DataFrame, cars: DataFrame, ca
     stored = blocking_intervals(bookings)
     against_stored = overlap_join(
         valid.select("request_id", "car_id", F.col("start_ts").alias("r_start"), F.col("end_ts").alias("r_end")),
-        stored, "car_id", ("r_start", "r_end"), ("b_start", "b_end"),
+        stored, "car_id", ("r_start", "r_end"), ("b_start", "b_end"), literal_right=True,
     ).select("request_id").distinct()
     candidates = cut_lineage(valid.join(against_stored, "request_id", "left_anti").withColumn(
         "_order", F.struct(F.col(order_by), F.col("request_id"))))

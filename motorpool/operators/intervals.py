@@ -18,26 +18,39 @@ def _bucket(ts: Column, bucket_days: int) -> Column:
     return F.floor(F.unix_date(F.to_date(ts)) / F.lit(bucket_days)).cast("long")
 
 
-def with_buckets(df: DataFrame, start: str, end: str, bucket_days: int = 1) -> DataFrame:
-    """One row per day bucket touched by [start, end); intervals with end <= start vanish."""
-    valid = df.filter(F.col(start) < F.col(end))
-    return valid.withColumn(
-        "_bucket",
-        F.explode(F.sequence(_bucket(F.col(start), bucket_days), _bucket(F.col(end), bucket_days))),
-    )
+def with_buckets(df: DataFrame, start: str, end: str, bucket_days: int = 1, literal: bool = False) -> DataFrame:
+    """One row per day bucket the interval touches.
+
+    By default an interval with end <= start is empty and vanishes.  With ``literal`` it is
+    kept, bucketed over the span between its two ends: the plain predicate
+    ``a.start < b.end and b.start < a.end`` can still hold for it (a request spanning an
+    inverted booking), and the pair's later start still falls inside that span.
+    """
+    s, e = F.col(start), F.col(end)
+    if literal:
+        rows = df.filter(s.isNotNull() & e.isNotNull())
+        lo, hi = F.least(s, e), F.greatest(s, e)
+    else:
+        rows = df.filter(s < e)
+        lo, hi = s, e
+    return rows.withColumn("_bucket", F.explode(F.sequence(_bucket(lo, bucket_days), _bucket(hi, bucket_days))))
 
 
 def overlap_join(left: DataFrame, right: DataFrame, key: str, left_span: tuple[str, str],
-                 right_span: tuple[str, str], bucket_days: int = 1, extra: Column | None = None) -> DataFrame:
-    """Pairs of rows with equal ``key`` whose half-open spans overlap.
+                 right_span: tuple[str, str], bucket_days: int = 1, extra: Column | None = None,
+                 literal_right: bool = False) -> DataFrame:
+    """Pairs of rows with equal ``key`` where ``left.start < right.end`` and
+    ``right.start < left.end``.
 
     Column names of the two sides must differ except for ``key``.  ``extra`` is an
-    additional join condition (for example an id order for self-joins).
+    additional join condition (for example an id order for self-joins).  Left intervals
+    must be non-empty; ``literal_right`` also matches right intervals whose end is not
+    after their start, exactly as the predicate reads.
     """
     ls, le = left_span
     rs, re = right_span
     lb = with_buckets(left, ls, le, bucket_days)
-    rb = with_buckets(right, rs, re, bucket_days)
+    rb = with_buckets(right, rs, re, bucket_days, literal=literal_right)
     later_start = F.greatest(F.col(ls), F.col(rs))
     cond = (F.col(ls) < F.col(re)) & (F.col(rs) < F.col(le)) & (_bucket(later_start, bucket_days) == F.col("_bucket"))
     if extra is not None:

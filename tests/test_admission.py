@@ -207,3 +207,21 @@ def test_notifications_follow_admission(spark, scale):
     want = set(changes[changes["status"].isin(["pending", "confirmed", "cancelled", "completed"])
                        & changes["id"].isin(ids)]["seq"])
     assert {m["event_id"] for m in outbox if m["kind"] == "status"} == want
+
+
+def test_inverted_stored_booking_blocks_a_spanning_request(spark):
+    # A stored booking whose end precedes its start (a rule break kept in the table) still
+    # meets "booking start < request end and request start < booking end" for a request
+    # that spans it, so it conflicts, as the plain predicate says.
+    created = dt.datetime(2026, 5, 1, tzinfo=UTC)
+    inverted = (1, 1, "Car One", 1, "Sedan", "🚗", 1, "Mr. Ash", 1, "Desk", "desk@example.test",
+                dt.date(2026, 5, 12), "09:00:00", dt.date(2026, 5, 10), "09:00:00", 1, "Gate A", "Gate A", "",
+                "pending", created, created)
+    stored = spark.createDataFrame([inverted], schemas.BOOKINGS)
+    reqs = _requests(spark, [dict(start_date="2026-05-09", end_date="2026-05-13"),
+                             dict(start_date="2026-05-11", end_date="2026-05-11", start_time="10:00", end_time="11:00")])
+    pairs = {r["request_id"] for r in admission.booking_conflicts(reqs, stored).collect()}
+    assert pairs == {1}
+    outcomes, _ = _admit(spark, reqs, stored)
+    assert outcomes == {1: "conflict", 2: "accepted"}
+    assert admission.double_bookings(stored.unionByName(stored)).count() == 0
