@@ -155,6 +155,23 @@ def double_bookings(bookings: DataFrame) -> DataFrame:
     return pairs.select("car_id", "first_id", "second_id")
 
 
+def driver_double_assignments(bookings: DataFrame) -> DataFrame:
+    """Pairs of blocking bookings that give one driver overlapping intervals.  Admission only
+    checks the car, so a driver can be booked twice at once; this audit lists those pairs."""
+    rows = bookings.filter(F.col("status").isin(*BLOCKING) & F.col("driver_id").isNotNull()).select(
+        "id", "driver_id", "start_date", "start_time", "end_date", "end_time").dropDuplicates(["id"])
+    spans = rows.select(
+        "id", "driver_id",
+        instant(F.col("start_date"), strict_hms(F.col("start_time"))).alias("s"),
+        instant(F.col("end_date"), strict_hms(F.col("end_time"))).alias("e"),
+    ).filter(F.col("s").isNotNull() & F.col("e").isNotNull())
+    first = spans.select(F.col("id").alias("first_id"), "driver_id", F.col("s").alias("a_start"), F.col("e").alias("a_end"))
+    second = spans.select(F.col("id").alias("second_id"), "driver_id", F.col("s").alias("b_start"), F.col("e").alias("b_end"))
+    pairs = overlap_join(first, second, "driver_id", ("a_start", "a_end"), ("b_start", "b_end"),
+                         extra=F.col("first_id") < F.col("second_id"))
+    return pairs.select("driver_id", "first_id", "second_id")
+
+
 # ---------------------------------------------------------------- snapshots and recurrence
 
 def enrich_requests(requests: DataFrame, cars: DataFrame, car_types: DataFrame, drivers: DataFrame,

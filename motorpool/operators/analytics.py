@@ -179,3 +179,39 @@ def usage_analytics_rows(bundle: dict) -> DataFrame:
         .unionByName(part("weekly_trend", F.date_format("week_start", "yyyy-MM-dd"), F.col("cnt")))
     )
     return rows.withColumn("range_days", F.lit(bundle["range_days"]))
+
+
+WEEK_HOURS = 7 * 24
+
+
+def car_utilization(bookings: DataFrame, first_monday: dt.date, last_monday: dt.date) -> DataFrame:
+    """Per car and Monday week: visible bookings touching the week, their hours clipped to
+    the week, and those hours as a share of the week's 168.
+
+    Each booking is exploded into the weeks its interval touches (no join with a calendar);
+    bookings whose times do not parse or whose end is not after the start are skipped.
+    Overlapping bookings of one car each count their own hours.
+    """
+    from motorpool.functions.clock import instant, strict_hms
+    from motorpool.functions.statuses import VISIBLE
+
+    spans = (
+        bookings.filter(F.col("status").isin(*VISIBLE))
+        .select("id", "car_id", "start_date", "start_time", "end_date", "end_time").dropDuplicates(["id"])
+        .select("id", "car_id",
+                instant(F.col("start_date"), strict_hms(F.col("start_time"))).alias("s"),
+                instant(F.col("end_date"), strict_hms(F.col("end_time"))).alias("e"))
+        .filter(F.col("s") < F.col("e"))
+    )
+    last_instant = F.col("e") - F.expr("INTERVAL 1 MICROSECOND")
+    weeks = spans.withColumn("week_start", F.explode(F.sequence(
+        monday_of(F.to_date("s")), monday_of(F.to_date(last_instant)), F.expr("INTERVAL 7 DAYS"))))
+    weeks = weeks.filter(F.col("week_start").between(day_literal(first_monday), day_literal(last_monday)))
+    week_open = F.to_timestamp_ntz(F.col("week_start").cast("string"))
+    week_close = week_open + F.expr("INTERVAL 7 DAYS")
+    clipped = F.timestamp_diff("SECOND", F.greatest(F.col("s"), week_open), F.least(F.col("e"), week_close))
+    return (
+        weeks.groupBy("car_id", "week_start")
+        .agg(F.count(F.lit(1)).alias("bookings"), (F.sum(clipped) / F.lit(3600.0)).alias("booked_hours"))
+        .withColumn("utilization", F.col("booked_hours") / F.lit(float(WEEK_HOURS)))
+    )

@@ -31,6 +31,10 @@ def double_bookings(spark: SparkSession, root: str) -> DataFrame:
     return admission.double_bookings(load_table(spark, root, "bookings"))
 
 
+def driver_double_assignments(spark: SparkSession, root: str) -> DataFrame:
+    return admission.driver_double_assignments(load_table(spark, root, "bookings"))
+
+
 def enrich_requests(spark: SparkSession, root: str) -> DataFrame:
     e = admission.enrich_requests(
         load_table(spark, root, "booking_requests"), load_table(spark, root, "cars"),

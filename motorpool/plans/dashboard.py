@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from motorpool.operators import analytics
-from motorpool.plans.params import AS_OF, RANGE_DAYS
+from motorpool.plans.params import AS_OF, EXPORT_FIRST_MONDAY, EXPORT_LAST_MONDAY, RANGE_DAYS
 from motorpool.sources import load_table
 
 
@@ -55,3 +55,9 @@ def usage_analytics(spark: SparkSession, root: str, as_of=AS_OF, range_param: st
     """The five dashboard parts over one snapshot as one long table (see ``usage_analytics_rows``)."""
     bundle = analytics.usage_analytics(load_table(spark, root, "bookings"), as_of, range_param)
     return analytics.usage_analytics_rows(bundle)
+
+
+def car_utilization(spark: SparkSession, root: str, first_monday=EXPORT_FIRST_MONDAY,
+                    last_monday=EXPORT_LAST_MONDAY) -> DataFrame:
+    """Booked hours per car and Monday week over the booking period."""
+    return analytics.car_utilization(load_table(spark, root, "bookings"), first_monday, last_monday)

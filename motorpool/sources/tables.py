@@ -42,3 +42,31 @@ def load_table(spark: SparkSession, root: str, name: str, schema: StructType | N
     path = table_path(root, name)
     check_schema(name, spark.read.parquet(path).schema, declared)
     return spark.read.schema(declared).parquet(path)
+
+
+def load_jdbc_table(spark: SparkSession, url: str, name: str, properties: dict[str, str] | None = None,
+                    partition_column: str | None = None, bounds: tuple[int, int] | None = None,
+                    partitions: int | None = None, schema: StructType | None = None) -> DataFrame:
+    """Read a live relational table over JDBC with the declared column types.
+
+    ``customSchema`` fixes the Spark types, so nothing is inferred from the database;
+    clock times come back as ``HH:mm:ss`` text like the Parquet tables.  For a large table
+    give ``partition_column`` (a numeric key such as ``id``), ``bounds`` and ``partitions``
+    so the read runs as parallel range queries instead of one connection.
+    """
+    declared = schema if schema is not None else SCHEMAS[name]
+    reader = (
+        spark.read.format("jdbc")
+        .option("url", url)
+        .option("dbtable", name)
+        .option("customSchema", ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in declared.fields))
+    )
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if partition_column:
+        lower, upper = bounds if bounds else (0, 0)
+        reader = (reader.option("partitionColumn", partition_column).option("lowerBound", lower)
+                  .option("upperBound", upper).option("numPartitions", partitions or 8))
+    df = reader.load()
+    check_schema(name, df.schema, declared)
+    return df.select(*declared.fieldNames())

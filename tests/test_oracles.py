@@ -54,6 +54,8 @@ JOBS = {
     "constraint_violations": upkeep.constraint_violations,
     "unreferenced_rows": upkeep.unreferenced_rows,
     "quota_breaches": quotas.quota_breaches,
+    "driver_double_assignments": admission.driver_double_assignments,
+    "car_utilization": dashboard.car_utilization,
 }
 
 SCALES = ["sf0.01", "odd"]
