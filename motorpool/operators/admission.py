@@ -80,7 +80,7 @@ def known_cars(cars: DataFrame, car_types: DataFrame) -> DataFrame:
 
 def validate_requests(requests: DataFrame, cars: DataFrame, car_types: DataFrame, users: DataFrame) -> DataFrame:
     """Every distinct request with ``failure``: the first failed check, or null when valid."""
-    reqs = with_request_interval(requests.dropDuplicates(["request_id"]))
+    reqs = with_request_interval(requests.distinct())
     car_ok = known_cars(cars, car_types).withColumn("_car_known", F.lit(True))
     user_ok = users.select(F.col("id").alias("user_id")).distinct().withColumn("_user_known", F.lit(True))
     tagged = reqs.join(car_ok, "car_id", "left").join(user_ok, "user_id", "left")
@@ -102,7 +102,7 @@ def validate_requests(requests: DataFrame, cars: DataFrame, car_types: DataFrame
 
 def with_duration(bookings: DataFrame) -> DataFrame:
     """Distinct bookings with wall-clock ``start_ts``/``end_ts`` and started 24-hour periods."""
-    unique = bookings.select("id", "start_date", "start_time", "end_date", "end_time").dropDuplicates(["id"])
+    unique = bookings.select("id", "start_date", "start_time", "end_date", "end_time").distinct()
     start_ts = instant(F.col("start_date"), strict_hms(F.col("start_time")))
     end_ts = instant(F.col("end_date"), strict_hms(F.col("end_time")))
     return unique.select(
@@ -116,7 +116,7 @@ def with_duration(bookings: DataFrame) -> DataFrame:
 def blocking_intervals(bookings: DataFrame) -> DataFrame:
     """Distinct pending or confirmed bookings with parseable instants: ``id, car_id, b_start, b_end``."""
     rows = bookings.filter(F.col("status").isin(*BLOCKING)).select(
-        "id", "car_id", "start_date", "start_time", "end_date", "end_time").dropDuplicates(["id"])
+        "id", "car_id", "start_date", "start_time", "end_date", "end_time").distinct()
     return rows.select(
         "id", "car_id",
         instant(F.col("start_date"), strict_hms(F.col("start_time"))).alias("b_start"),
@@ -126,7 +126,7 @@ def blocking_intervals(bookings: DataFrame) -> DataFrame:
 
 def checkable_requests(requests: DataFrame) -> DataFrame:
     """Distinct requests with a car and a valid interval: ``request_id, car_id, r_start, r_end``."""
-    reqs = with_request_interval(requests.dropDuplicates(["request_id"]))
+    reqs = with_request_interval(requests.distinct())
     return reqs.filter(F.col("car_id").isNotNull() & valid_interval()).select(
         "request_id", "car_id", F.col("start_ts").alias("r_start"), F.col("end_ts").alias("r_end"))
 
@@ -159,7 +159,7 @@ def driver_double_assignments(bookings: DataFrame) -> DataFrame:
     """Pairs of blocking bookings that give one driver overlapping intervals.  Admission only
     checks the car, so a driver can be booked twice at once; this audit lists those pairs."""
     rows = bookings.filter(F.col("status").isin(*BLOCKING) & F.col("driver_id").isNotNull()).select(
-        "id", "driver_id", "start_date", "start_time", "end_date", "end_time").dropDuplicates(["id"])
+        "id", "driver_id", "start_date", "start_time", "end_date", "end_time").distinct()
     spans = rows.select(
         "id", "driver_id",
         instant(F.col("start_date"), strict_hms(F.col("start_time"))).alias("s"),
@@ -178,15 +178,15 @@ def enrich_requests(requests: DataFrame, cars: DataFrame, car_types: DataFrame,
                     users: DataFrame) -> DataFrame:
     """Snapshot names and defaults an inserted booking would carry; requests whose car (with
     an existing type) or user is unknown are dropped, an unknown driver gives nulls."""
-    reqs = requests.dropDuplicates(["request_id"])
+    reqs = requests.distinct()
     car = cars.select(F.col("id").alias("car_id"), F.col("name").alias("car_name"),
-                      F.col("car_type_id")).dropDuplicates(["car_id"])
+                      F.col("car_type_id"))
     types = F.broadcast(car_types.select(F.col("id").alias("car_type_id"), F.col("name").alias("car_type_name"),
                                          F.col("icon").alias("car_type_icon")))
     driver = drivers.select(F.col("id").alias("driver_id"), F.col("id").alias("_driver_id"),
-                            F.col("name").alias("driver_name")).dropDuplicates(["driver_id"])
+                            F.col("name").alias("driver_name"))
     user = users.select(F.col("id").alias("user_id"), F.col("name").alias("user_name"),
-                        F.col("email").alias("user_email")).dropDuplicates(["user_id"])
+                        F.col("email").alias("user_email"))
     joined = (
         reqs.join(car, "car_id", "inner")
         .join(types, "car_type_id", "inner")
@@ -231,7 +231,7 @@ def expand_slots(requests: DataFrame, start: str = "sd", end: str = "ed") -> Dat
 
 def expand_recurrence(requests: DataFrame) -> DataFrame:
     """Base and weekly repeat dates of every request whose dates parse."""
-    reqs = requests.dropDuplicates(["request_id"]).withColumn("sd", parse_iso_date(F.col("start_date"))) \
+    reqs = requests.distinct().withColumn("sd", parse_iso_date(F.col("start_date"))) \
         .withColumn("ed", parse_iso_date(F.col("end_date"))).filter(F.col("sd").isNotNull() & F.col("ed").isNotNull())
     return expand_slots(reqs).select("request_id", "slot_no", F.col("slot_start").alias("start_date"),
                                      F.col("slot_end").alias("end_date"))

@@ -1,10 +1,12 @@
 """Usage analytics over the bookings snapshot: rankings, peak hours, status mix, trends, totals.
 
-Every operator filters first (the filters reach the Parquet scan), then removes repeated
-booking rows with ``dropDuplicates(["id"])`` and aggregates; repeated rows are identical
-copies, so filtering before de-duplication gives the same result with less data.  The
-aggregates are counts and sums, planned as partial plus final hash aggregates, so a hot
-group is combined map-side before the shuffle.
+Every operator filters first (the filters reach the Parquet scan), projects the columns
+it needs, then removes repeated booking rows with ``distinct`` and aggregates.  Rows that
+share a booking id are identical copies, so a plain ``distinct`` (a hash aggregate,
+combined map-side) is exact, and filtering before it gives the same result with less data;
+keeping "the first row per id" instead would plan a sort-based aggregate over every
+column.  The aggregates are counts and sums, planned as partial plus final hash
+aggregates, so a hot group is combined map-side before the shuffle.
 """
 
 from __future__ import annotations
@@ -44,7 +46,7 @@ def top_cars(bookings: DataFrame, as_of: dt.datetime, range_days: int = DEFAULT_
     """The ``k`` snapshot car names with the most recent used bookings, and their booked days."""
     used = _recent(bookings.filter(F.col("status").isin(*USED)), as_of, range_days)
     return (
-        used.select("id", "car_name", "days").dropDuplicates(["id"])
+        used.select("id", "car_name", "days").distinct()
         .groupBy("car_name")
         .agg(F.count(F.lit(1)).alias("bookings"), F.sum("days").cast("long").alias("total_days"))
         .orderBy(F.desc("bookings"), F.asc("car_name"))
@@ -58,7 +60,7 @@ def top_drivers(bookings: DataFrame, as_of: dt.datetime, range_days: int = DEFAU
     used = _recent(bookings.filter(F.col("status").isin(*USED) & F.col("driver_name").isNotNull()),
                    as_of, range_days)
     return (
-        used.select("id", "driver_name").dropDuplicates(["id"])
+        used.select("id", "driver_name").distinct()
         .groupBy("driver_name")
         .agg(F.count(F.lit(1)).alias("trips"))
         .orderBy(F.desc("trips"), F.asc("driver_name"))
@@ -71,7 +73,7 @@ def peak_hours(bookings: DataFrame, as_of: dt.datetime, range_days: int = DEFAUL
     hour = F.split_part(F.col("start_time"), F.lit(":"), F.lit(1)).try_cast("int")
     recent = _recent(bookings.filter(F.col("start_time").isNotNull()), as_of, range_days)
     return (
-        recent.select("id", "start_time").dropDuplicates(["id"])
+        recent.select("id", "start_time").distinct()
         .groupBy(hour.alias("hour"))
         .agg(F.count(F.lit(1)).alias("cnt"))
         .orderBy("hour")
@@ -82,7 +84,7 @@ def status_breakdown(bookings: DataFrame, as_of: dt.datetime, range_days: int =
     """Recent bookings per status value exactly as stored; no zero rows."""
     recent = _recent(bookings, as_of, range_days)
     return (
-        recent.select("id", "status").dropDuplicates(["id"])
+        recent.select("id", "status").distinct()
         .groupBy("status")
         .agg(F.count(F.lit(1)).alias("cnt"))
         .orderBy("status")
@@ -94,7 +96,7 @@ def weekly_trend(bookings: DataFrame, as_of: dt.datetime) -> DataFrame:
     today = as_of.astimezone(dt.timezone.utc).date() if as_of.tzinfo else as_of.date()
     since = bookings.filter(F.col("start_date") >= day_literal(today - dt.timedelta(days=TREND_DAYS)))
     return (
-        since.select("id", "start_date").dropDuplicates(["id"])
+        since.select("id", "start_date").distinct()
         .groupBy(monday_of(F.col("start_date")).alias("week_start"))
         .agg(F.count(F.lit(1)).alias("cnt"))
         .orderBy("week_start")
@@ -103,7 +105,7 @@ def weekly_trend(bookings: DataFrame, as_of: dt.datetime) -> DataFrame:
 
 def status_totals(bookings: DataFrame) -> DataFrame:
     """One row: all distinct bookings and the count of each of the four statuses (zero-filled)."""
-    unique = bookings.select("id", "status").dropDuplicates(["id"])
+    unique = bookings.select("id", "status").distinct()
     counts = [F.count_if(F.col("status") == F.lit(s)).alias(s) for s in BOOKING_STATUSES]
     return unique.agg(F.count(F.lit(1)).alias("total_bookings"), *counts)
 
@@ -197,7 +199,7 @@ def car_utilization(bookings: DataFrame, first_monday: dt.date, last_monday: dt.
 
     spans = (
         bookings.filter(F.col("status").isin(*VISIBLE))
-        .select("id", "car_id", "start_date", "start_time", "end_date", "end_time").dropDuplicates(["id"])
+        .select("id", "car_id", "start_date", "start_time", "end_date", "end_time").distinct()
         .select("id", "car_id",
                 instant(F.col("start_date"), strict_hms(F.col("start_time"))).alias("s"),
                 instant(F.col("end_date"), strict_hms(F.col("end_time"))).alias("e"))

@@ -29,7 +29,7 @@ def _week_overlap(week_start: Column) -> Column:
 def visible_in_week(bookings: DataFrame, week_start: dt.date) -> DataFrame:
     """Visible bookings (pending, confirmed, completed) whose dates overlap the week, once per id."""
     ws = day_literal(week_start)
-    return bookings.filter(F.col("status").isin(*VISIBLE) & _week_overlap(ws)).dropDuplicates(["id"])
+    return bookings.filter(F.col("status").isin(*VISIBLE) & _week_overlap(ws)).distinct()
 
 
 def week_schedule(bookings: DataFrame, week_start: dt.date) -> DataFrame:
@@ -52,7 +52,7 @@ def car_bookings(bookings: DataFrame, car_id: int, week_start: dt.date | None =
     if week_start is not None:
         ws = day_literal(week_start)
         rows = rows.filter(F.col("start_date").between(ws, F.date_add(ws, 6)))
-    return rows.dropDuplicates(["id"]).orderBy("start_date", "start_time", "id")
+    return rows.distinct().orderBy("start_date", "start_time", "id")
 
 
 def _type_names(car_types: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def schedule_export_rows(bookings: DataFrame, cars: DataFrame, car_types: DataFr
     """Export rows: the week's visible bookings with the car's current name and the current
     name of the booking's own type."""
     rows = visible_in_week(bookings, week_start)
-    car_names = cars.select(F.col("id").alias("_car_id"), F.col("name").alias("car_name_full")).dropDuplicates(["_car_id"])
+    car_names = cars.select(F.col("id").alias("_car_id"), F.col("name").alias("car_name_full"))
     return (
         rows.join(car_names, F.col("car_id") == F.col("_car_id"), "left")
         .join(_type_names(car_types), F.col("car_type_id") == F.col("_type_id"), "left")
@@ -113,7 +113,7 @@ def weekly_grids(bookings: DataFrame, car_types: DataFrame, first_monday: dt.dat
     lo = monday_of(F.col("start_date"))
     hi = monday_of(F.col("end_date"))
     weeks = F.when(lo <= hi, F.sequence(lo, hi, F.expr("INTERVAL 7 DAYS")))
-    visible = bookings.filter(F.col("status").isin(*VISIBLE)).dropDuplicates(["id"])
+    visible = bookings.filter(F.col("status").isin(*VISIBLE)).distinct()
     exploded = (
         visible.withColumn("week_start", F.explode(weeks))
         .filter(F.col("week_start").between(day_literal(first_monday), day_literal(last_monday)))

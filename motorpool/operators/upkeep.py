@@ -38,7 +38,7 @@ NULLABLE_PATCH = ["driver_id", "driver_name", "notes"]
 
 def valid_status_changes(bookings: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split distinct changes (by ``seq``) into applicable ones and rejects with a reason."""
-    unique = changes.dropDuplicates(["seq"])
+    unique = changes.distinct()
     ids = bookings.select("id").distinct().withColumn("_known", F.lit(True))
     tagged = unique.join(ids, "id", "left").withColumn(
         "reason",
@@ -64,7 +64,7 @@ def apply_status_changes(bookings: DataFrame, changes: DataFrame) -> tuple[DataF
     """
     valid, rejects = valid_status_changes(bookings, changes)
     latest = latest_status(valid)
-    merged = bookings.dropDuplicates(["id"]).join(latest, "id", "left")
+    merged = bookings.distinct().join(latest, "id", "left")
     out = merged.select(
         *[
             F.coalesce(F.col("_new_status"), F.col("status")).alias("status") if c == "status"
@@ -204,8 +204,8 @@ def _apply_changes(bookings: DataFrame, changes: DataFrame) -> tuple[DataFrame,
 def patch_bookings(bookings: DataFrame, patches: DataFrame, cars: DataFrame, drivers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Bookings after partial edits applied per booking in ``seq`` order, and the rejects
     (``id, seq, reason``).  ``days`` and snapshot names are never recomputed."""
-    unique = bookings.dropDuplicates(["id"])
-    screened = screen_patches(patches.dropDuplicates(["seq"]), cars, drivers)
+    unique = bookings.distinct()
+    screened = screen_patches(patches.distinct(), cars, drivers)
     known = screened.join(unique.select("id"), "id", "left_semi")
     passed = known.filter(F.col("reason").isNull())
     changes = _patch_changes(passed, change_order(F.timestamp_seconds(F.lit(0)), 1, F.col("seq")))
@@ -224,9 +224,9 @@ def apply_booking_changes(bookings: DataFrame, status_changes: DataFrame, patche
     """Status updates and partial edits merged per booking in event-time order (a status
     change first at equal times, then lower seq); returns bookings and rejects
     (``source, id, seq, reason``)."""
-    unique = bookings.dropDuplicates(["id"])
+    unique = bookings.distinct()
     valid_status, status_rejects = valid_status_changes(unique, status_changes)
-    screened = screen_patches(patches.dropDuplicates(["seq"]), cars, drivers)
+    screened = screen_patches(patches.distinct(), cars, drivers)
     known = screened.join(unique.select("id"), "id", "left_semi")
     passed = known.filter(F.col("reason").isNull())
     patch_part = _patch_changes(passed, change_order(F.col("patched_at"), 1, F.col("seq")))
