@@ -21,6 +21,7 @@ from motorpool.functions.clock import parse_iso_date, utc_instant
 from motorpool.functions.statuses import BOOKING_STATUSES
 from motorpool.functions.text import blank, or_default, or_empty
 from motorpool.operators.ids import assign_dense_ids, next_id_after
+from motorpool.session import cut_lineage
 
 BOOKING_COLUMNS = [
     "id", "car_id", "car_name", "car_type_id", "car_type_name", "car_type_icon", "driver_id", "driver_name",
@@ -137,19 +138,30 @@ def decide_date_order(changes: DataFrame, bookings: DataFrame) -> DataFrame:
     """``id, _key, accepted`` for screened partial edits, deciding the date rule.
 
     ``changes`` needs ``id``, ``_key`` (unique), ``_order`` (struct of time ``t``, kind ``k``
-    and sequence ``s``), ``_sets_start``/``_sets_end`` and ``_new_start``/``_new_end``.  This
-    is the one order-dependent step.  The few columns it needs are hash-partitioned by
-    booking and sorted by change order, then folded in one streaming pass per partition
-    that keeps only the current booking's dates, so no booking's changes are gathered into
-    memory and Python runs once per partition, not once per booking.
+    and sequence ``s``), ``_sets_start``/``_sets_end`` and ``_new_start``/``_new_end``.
+
+    An accepted edit always leaves the end on or after the start, so a booking whose stored
+    dates are in order and whose edits never touch a date accepts every edit; that common
+    case is decided in Spark.  Only bookings with a date edit, or with stored dates out of
+    order, need the order-dependent fold: their few columns are hash-partitioned by
+    booking, sorted by change order and folded in one streaming pass per partition that
+    keeps only the current booking's dates, so no booking's edits are gathered in memory.
     """
     base = bookings.select("id", F.col("start_date").alias("_base_start"), F.col("end_date").alias("_base_end"))
     compact = changes.select(
         "id", "_key", F.col("_order.t").alias("_o_time"), F.col("_order.k").alias("_o_kind"),
         F.col("_order.s").alias("_o_seq"), "_sets_start", "_sets_end", "_new_start", "_new_end",
     ).join(base, "id", "inner")
-    ordered = compact.repartition("id").sortWithinPartitions("id", "_o_time", "_o_kind", "_o_seq")
-    return ordered.mapInPandas(_fold_dates, _DATE_FOLD_SCHEMA)
+    dated = compact.filter(F.col("_sets_start") | F.col("_sets_end")).select("id")
+    out_of_order = base.filter(F.col("_base_end") < F.col("_base_start")).select("id")
+    sequential = dated.unionByName(out_of_order).distinct()
+    plain = compact.join(sequential, "id", "left_anti").select("id", "_key", F.lit(True).alias("accepted"))
+    ordered = (
+        compact.join(sequential, "id", "left_semi")
+        .repartition("id")
+        .sortWithinPartitions("id", "_o_time", "_o_kind", "_o_seq")
+    )
+    return plain.unionByName(ordered.mapInPandas(_fold_dates, _DATE_FOLD_SCHEMA))
 
 
 def last_writer_wins(bookings: DataFrame, accepted: DataFrame, columns: list[str]) -> DataFrame:
@@ -195,7 +207,9 @@ def _patch_changes(patches: DataFrame, order: Column) -> DataFrame:
 def _apply_changes(bookings: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Status changes never move dates, so only partial edits go through the date fold;
     the edits it refuses are removed and every other change is applied column-wise."""
-    verdicts = decide_date_order(changes.filter(F.col("_check")), bookings)
+    # The verdicts (one small row per edit) feed both the new table and the rejects, so
+    # they are materialized once rather than folded again for each output.
+    verdicts = cut_lineage(decide_date_order(changes.filter(F.col("_check")), bookings))
     refused = verdicts.filter(~F.col("accepted")).select("id", "_key")
     accepted = changes.join(refused, ["id", "_key"], "left_anti")
     return last_writer_wins(bookings, accepted, PATCHABLE), verdicts
