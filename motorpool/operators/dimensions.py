@@ -71,6 +71,24 @@ def delete_rows(table: DataFrame, requests: DataFrame, references: list[DataFram
 
 # ---------------------------------------------------------------- inserts
 
+def insert_if_absent(table: DataFrame, rows: DataFrame, key: str, order_by: list[str]) -> Write:
+    """Insert rows whose ``key`` the table does not hold yet, comparing exactly; of several
+    rows with one new key the first in ``order_by`` wins.  The report gives each row's
+    outcome: ``inserted``, ``exists`` or ``repeated``.  Running it again inserts nothing."""
+    fresh = rows.join(table.select(key).distinct(), key, "left_anti")
+    first = fresh.filter(F.col(key).isNotNull()).groupBy(key).agg(
+        F.min(F.struct(*order_by)).alias("_first"))
+    winners = fresh.join(first, key).filter(F.struct(*order_by) == F.col("_first")).drop("_first")
+    exists = rows.join(table.select(key).distinct(), key, "left_semi")
+    report = (
+        winners.select(*order_by, key, F.lit("inserted").alias("outcome"))
+        .unionByName(exists.select(*order_by, key, F.lit("exists").alias("outcome")))
+        .unionByName(fresh.join(winners.select(*order_by), order_by, "left_anti")
+                     .select(*order_by, key, F.lit("repeated").alias("outcome")))
+    )
+    return Write(table=table.unionByName(winners.select(*table.columns)), report=report)
+
+
 def append_car_types(car_types: DataFrame, names: DataFrame, as_of: dt.datetime) -> Write:
     """Insert named types, taken in ascending name order: ``missing_field`` (empty),
     ``too_long`` (over 50 characters), ``duplicate`` (an existing name, compared exactly),

@@ -176,3 +176,26 @@ def test_roster_csv_round_trip(spark, scratch):
     want, got = lines.na.fill("", text), back.na.fill("", text)
     assert back.count() == lines.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_insert_if_absent_first_row_wins_and_is_idempotent(spark):
+    t = dt.datetime(2026, 5, 1, tzinfo=UTC)
+    types = spark.createDataFrame([(1, "Sedan", "🚗", None, t)], schemas.CAR_TYPES)
+    rows = spark.createDataFrame([(2, "Van", "🚐", "b", t), (3, "Van", "🚐", "a", t), (4, "Sedan", "🚗", None, t),
+                                  (5, "sedan", "🚗", None, t)], schemas.CAR_TYPES)
+    once = dimensions.insert_if_absent(types, rows, "name", ["id"])
+    assert sorted((r["id"], r["outcome"]) for r in once.report.collect()) == [
+        (2, "inserted"), (3, "repeated"), (4, "exists"), (5, "inserted")]
+    twice = dimensions.insert_if_absent(once.table, rows, "name", ["id"])
+    assert twice.table.count() == once.table.count() == 3
+
+
+def test_thai_labels(spark):
+    from pyspark.sql import functions as F
+
+    from motorpool.functions import thai
+
+    df = spark.createDataFrame([(dt.date(2026, 5, 11),)], "d date")
+    row = df.select(thai.day_label(F.col("d")).alias("a"), thai.day_label(F.col("d"), buddhist=True).alias("b"),
+                    thai.buddhist_year(F.col("d")).alias("y")).collect()[0]
+    assert (row["a"], row["b"], row["y"]) == ("จ 11 พ.ค. 2026", "จ 11 พ.ค. 2569", 2569)
