@@ -131,10 +131,23 @@ def checkable_requests(requests: DataFrame) -> DataFrame:
         "request_id", "car_id", F.col("start_ts").alias("r_start"), F.col("end_ts").alias("r_end"))
 
 
+def within_envelope(bookings: DataFrame, requests: DataFrame, start: str, end: str) -> DataFrame:
+    """Stored bookings that can overlap some request at all: those ending on or after the
+    earliest request start date and starting on or before the latest request end date.
+
+    The bounds are scalar subqueries, evaluated once, so a batch of new requests does not
+    bucket years of booking history into the interval join.
+    """
+    lo = requests.select(F.min(F.to_date(F.col(start)))).scalar()
+    hi = requests.select(F.max(F.to_date(F.col(end)))).scalar()
+    return bookings.filter((F.col("end_date") >= lo) & (F.col("start_date") <= hi))
+
+
 def booking_conflicts(requests: DataFrame, bookings: DataFrame) -> DataFrame:
     """(request, stored blocking booking) pairs of one car whose half-open intervals overlap."""
-    pairs = overlap_join(checkable_requests(requests), blocking_intervals(bookings), "car_id",
-                         ("r_start", "r_end"), ("b_start", "b_end"), literal_right=True)
+    checkable = checkable_requests(requests)
+    stored = blocking_intervals(within_envelope(bookings, checkable, "r_start", "r_end"))
+    pairs = overlap_join(checkable, stored, "car_id", ("r_start", "r_end"), ("b_start", "b_end"), literal_right=True)
     return pairs.select("request_id", F.col("id").alias("booking_id"), "car_id")
 
 
@@ -291,7 +304,7 @@ def admit_bookings(requests: DataFrame, bookings: DataFrame, cars: DataFrame, ca
     checkpoint_dir(requests.sparkSession)
     validated = cut_lineage(validate_requests(requests, cars, car_types, users))
     valid = validated.filter(F.col("failure").isNull())
-    stored = blocking_intervals(bookings)
+    stored = blocking_intervals(within_envelope(bookings, valid, "start_ts", "end_ts"))
     against_stored = overlap_join(
         valid.select("request_id", "car_id", F.col("start_ts").alias("r_start"), F.col("end_ts").alias("r_end")),
         stored, "car_id", ("r_start", "r_end"), ("b_start", "b_end"), literal_right=True,

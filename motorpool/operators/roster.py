@@ -64,8 +64,9 @@ def token_matches(tokens: DataFrame, names: DataFrame) -> DataFrame:
         .distinct()
     )
     nonempty = cut.join(distinct_tokens.filter(F.length("token") > 0), "token", "inner")
-    # An empty token is contained in every name.
-    empty = distinct_names.select(F.lit("").alias("token"), "name").join(distinct_tokens, "token", "left_semi")
+    # An empty token is contained in every name; whether some viewer has one is a scalar.
+    has_empty = distinct_tokens.select(F.max(F.col("token") == "")).scalar()
+    empty = distinct_names.filter(F.coalesce(has_empty, F.lit(False))).select(F.lit("").alias("token"), "name")
     return nonempty.select("token", "name").unionByName(empty)
 
 
