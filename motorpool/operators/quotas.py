@@ -9,7 +9,8 @@ gateway sending a large share of the traffic is combined map-side.
 The live limiters are order-dependent: a window opens at the first request that finds no
 open window, so window starts form a chain.  A pause of at least the longest window
 (15 minutes) between a client's API requests resets every limiter, so requests are cut
-into bursts at such pauses (a JVM window function); bursts are hash-partitioned, sorted,
+into bursts at such pauses (found from per-bucket summaries, see ``burst_ids``); bursts
+are hash-partitioned, sorted,
 and replayed in one streaming pass per partition that holds only each limiter's open
 window and count, so a busy client's bursts spread over tasks and none is held in memory.
 """
@@ -123,18 +124,35 @@ def _replay(batches):
         yield picked
 
 
+def burst_ids(api: DataFrame, pause_us: int) -> DataFrame:
+    """``client, _bucket, _burst`` for every pause-length time bucket holding requests.
+
+    A burst ends at a pause of at least ``pause_us``.  Inside one bucket no pause is that
+    long, so bursts are runs of consecutive non-empty buckets whose boundary gap (first
+    request of a bucket minus last request of the previous one) is shorter.  The ordered
+    window therefore runs over a per-bucket summary (a partial aggregate, at most one row
+    per client per bucket), never over a client's individual requests.
+    """
+    per_bucket = api.groupBy("client", "_bucket").agg(F.min("_ts_us").alias("_first"), F.max("_ts_us").alias("_last"))
+    by_client = Window.partitionBy("client").orderBy("_bucket")
+    prev_bucket = F.lag("_bucket").over(by_client)
+    prev_last = F.lag("_last").over(by_client)
+    starts = (prev_bucket.isNull() | (prev_bucket != F.col("_bucket") - 1)
+              | (F.col("_first") - prev_last >= F.lit(pause_us)))
+    return per_bucket.withColumn("_start", F.when(starts, 1).otherwise(0)).select(
+        "client", "_bucket",
+        F.sum("_start").over(by_client.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_burst"))
+
+
 def quota_rejections(log: DataFrame) -> DataFrame:
     """Every request the live limiters would have refused, with the limiter that refused it."""
+    pause = AUTH_RULE[1] * 1_000_000
     api = log.dropDuplicates(LOG_COLUMNS).filter(is_api(F.col("path"))).select(
         "client", "ts", "method", "path",
         is_auth(F.col("method"), F.col("path")).alias("_auth"),
         is_booking(F.col("method"), F.col("path")).alias("_booking"),
         F.unix_micros("ts").alias("_ts_us"),
-    )
-    reset = AUTH_RULE[1] * 1_000_000
-    by_client = Window.partitionBy("client").orderBy("_ts_us", "method", "path")
-    gap = F.col("_ts_us") - F.lag("_ts_us").over(by_client)
-    bursts = api.withColumn("_new", F.when(gap.isNull() | (gap >= reset), 1).otherwise(0)).withColumn(
-        "_burst", F.sum("_new").over(by_client.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    ).withColumn("_bucket", F.floor(F.col("_ts_us") / F.lit(pause)).cast("long"))
+    bursts = api.join(burst_ids(api, pause), ["client", "_bucket"])
     ordered = bursts.repartition("client", "_burst").sortWithinPartitions("client", "_burst", "_ts_us", "method", "path")
     return ordered.mapInPandas(_replay, _REJECTION_SCHEMA)

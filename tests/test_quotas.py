@@ -69,3 +69,19 @@ def test_burst_limits_and_window_edges(spark):
     assert [x[1] for x in got] == ["booking", "booking"]
     breaches = quotas.quota_breaches(log).collect()
     assert [(b["rule"], b["requests"]) for b in breaches] == [("booking", 12)]
+
+
+def test_bursts_split_at_long_pauses_only(spark):
+    # Requests at 0, 14m59s, 29m58s (gaps under 15 minutes, across bucket edges) form one
+    # burst; a request 15 minutes after the last starts a new one.  Client made up for the test.
+    t0 = dt.datetime(2026, 5, 11, 8, 10, tzinfo=UTC)
+    gaps = [0, 899, 1798, 2698]
+    rows = [("cl-b", t0 + dt.timedelta(seconds=g), "GET", "/api/cars", 200) for g in gaps]
+    log = spark.createDataFrame(rows, schemas.REQUEST_LOG)
+    from pyspark.sql import functions as F
+
+    api = log.select("client", F.unix_micros("ts").alias("_ts_us")).withColumn(
+        "_bucket", F.floor(F.col("_ts_us") / F.lit(900_000_000)).cast("long"))
+    ids = {r["_bucket"]: r["_burst"] for r in quotas.burst_ids(api, 900_000_000).collect()}
+    by_request = [ids[(int(((t0 + dt.timedelta(seconds=g)).timestamp())) * 1_000_000) // 900_000_000] for g in gaps]
+    assert by_request[:3] == [by_request[0]] * 3 and by_request[3] != by_request[0]
