@@ -80,7 +80,7 @@ def known_cars(cars: DataFrame, car_types: DataFrame) -> DataFrame:
 
 def validate_requests(requests: DataFrame, cars: DataFrame, car_types: DataFrame, users: DataFrame) -> DataFrame:
     """Every distinct request with ``failure``: the first failed check, or null when valid."""
-    reqs = with_request_interval(requests.distinct())
+    reqs = with_request_interval(requests.dropDuplicates(["request_id"]))
     car_ok = known_cars(cars, car_types).withColumn("_car_known", F.lit(True))
     user_ok = users.select(F.col("id").alias("user_id")).distinct().withColumn("_user_known", F.lit(True))
     tagged = reqs.join(car_ok, "car_id", "left").join(user_ok, "user_id", "left")
@@ -126,27 +126,31 @@ def blocking_intervals(bookings: DataFrame) -> DataFrame:
 
 def checkable_requests(requests: DataFrame) -> DataFrame:
     """Distinct requests with a car and a valid interval: ``request_id, car_id, r_start, r_end``."""
-    reqs = with_request_interval(requests.distinct())
+    reqs = with_request_interval(requests.dropDuplicates(["request_id"]))
     return reqs.filter(F.col("car_id").isNotNull() & valid_interval()).select(
         "request_id", "car_id", F.col("start_ts").alias("r_start"), F.col("end_ts").alias("r_end"))
 
 
-def within_envelope(bookings: DataFrame, requests: DataFrame, start: str, end: str) -> DataFrame:
+def within_envelope(bookings: DataFrame, requests: DataFrame) -> DataFrame:
     """Stored bookings that can overlap some request at all: those ending on or after the
-    earliest request start date and starting on or before the latest request end date.
+    earliest requested start date and starting on or before the latest requested end date.
 
-    The bounds are scalar subqueries, evaluated once, so a batch of new requests does not
-    bucket years of booking history into the interval join.
+    The envelope is one scalar subquery over the raw requests (a partial aggregate, no
+    shuffle), so a batch of new requests does not bucket years of booking history into
+    the interval join.  Unparseable dates are ignored; a wider envelope only keeps more
+    rows, never fewer.
     """
-    lo = requests.select(F.min(F.to_date(F.col(start)))).scalar()
-    hi = requests.select(F.max(F.to_date(F.col(end)))).scalar()
-    return bookings.filter((F.col("end_date") >= lo) & (F.col("start_date") <= hi))
+    env = requests.select(F.struct(
+        F.min(parse_iso_date(F.col("start_date"))).alias("lo"),
+        F.max(parse_iso_date(F.col("end_date"))).alias("hi"),
+    )).scalar()
+    return bookings.filter((F.col("end_date") >= env.getField("lo")) & (F.col("start_date") <= env.getField("hi")))
 
 
 def booking_conflicts(requests: DataFrame, bookings: DataFrame) -> DataFrame:
     """(request, stored blocking booking) pairs of one car whose half-open intervals overlap."""
     checkable = checkable_requests(requests)
-    stored = blocking_intervals(within_envelope(bookings, checkable, "r_start", "r_end"))
+    stored = blocking_intervals(within_envelope(bookings, requests))
     pairs = overlap_join(checkable, stored, "car_id", ("r_start", "r_end"), ("b_start", "b_end"), literal_right=True)
     return pairs.select("request_id", F.col("id").alias("booking_id"), "car_id")
 
@@ -191,7 +195,7 @@ def enrich_requests(requests: DataFrame, cars: DataFrame, car_types: DataFrame,
                     users: DataFrame) -> DataFrame:
     """Snapshot names and defaults an inserted booking would carry; requests whose car (with
     an existing type) or user is unknown are dropped, an unknown driver gives nulls."""
-    reqs = requests.distinct()
+    reqs = requests.dropDuplicates(["request_id"])
     car = cars.select(F.col("id").alias("car_id"), F.col("name").alias("car_name"),
                       F.col("car_type_id"))
     types = F.broadcast(car_types.select(F.col("id").alias("car_type_id"), F.col("name").alias("car_type_name"),
@@ -244,7 +248,7 @@ def expand_slots(requests: DataFrame, start: str = "sd", end: str = "ed") -> Dat
 
 def expand_recurrence(requests: DataFrame) -> DataFrame:
     """Base and weekly repeat dates of every request whose dates parse."""
-    reqs = requests.distinct().withColumn("sd", parse_iso_date(F.col("start_date"))) \
+    reqs = requests.dropDuplicates(["request_id"]).withColumn("sd", parse_iso_date(F.col("start_date"))) \
         .withColumn("ed", parse_iso_date(F.col("end_date"))).filter(F.col("sd").isNotNull() & F.col("ed").isNotNull())
     return expand_slots(reqs).select("request_id", "slot_no", F.col("slot_start").alias("start_date"),
                                      F.col("slot_end").alias("end_date"))
@@ -304,7 +308,7 @@ def admit_bookings(requests: DataFrame, bookings: DataFrame, cars: DataFrame, ca
     checkpoint_dir(requests.sparkSession)
     validated = cut_lineage(validate_requests(requests, cars, car_types, users))
     valid = validated.filter(F.col("failure").isNull())
-    stored = blocking_intervals(within_envelope(bookings, valid, "start_ts", "end_ts"))
+    stored = blocking_intervals(within_envelope(bookings, requests))
     against_stored = overlap_join(
         valid.select("request_id", "car_id", F.col("start_ts").alias("r_start"), F.col("end_ts").alias("r_end")),
         stored, "car_id", ("r_start", "r_end"), ("b_start", "b_end"), literal_right=True,

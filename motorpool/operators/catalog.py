@@ -67,7 +67,7 @@ def list_bookings(bookings: DataFrame, user_id: int | None = None) -> DataFrame:
     """One account's bookings, or all of them, once per id, newest first."""
     if user_id is not None:
         bookings = bookings.filter(F.col("user_id") == F.lit(user_id))
-    return bookings.distinct().orderBy(F.desc("created_at"), F.desc("id"))
+    return bookings.dropDuplicates(["id"]).orderBy(F.desc("created_at"), F.desc("id"))
 
 
 def _camel(name: str) -> str:
@@ -95,4 +95,4 @@ BOOKING_RESPONSE_FIELDS = [
 
 def bookings_response(bookings: DataFrame) -> DataFrame:
     """Bookings as the API returns them: one row per id, the response fields in camelCase."""
-    return rename_columns(bookings.distinct().select(*BOOKING_RESPONSE_FIELDS), "camel")
+    return rename_columns(bookings.select(*BOOKING_RESPONSE_FIELDS).dropDuplicates(["id"]), "camel")

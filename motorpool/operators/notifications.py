@@ -24,8 +24,7 @@ def new_booking_messages(requests: DataFrame, outcomes: DataFrame, rows: DataFra
     accepted = outcomes.filter(F.col("outcome") == "accepted").select("request_id", "first_booking_id", "slots")
     first = rows.filter(F.col("slot_no") == 0).select("request_id", "user_name", "car_name", "driver_name",
                                                        "pickup_location")
-    typed = requests.distinct().select("request_id", "start_date", "start_time", "end_date",
-                                                           "end_time")
+    typed = requests.select("request_id", "start_date", "start_time", "end_date", "end_time").distinct()
     return (
         accepted.join(first, "request_id").join(typed, "request_id")
         .select(
@@ -44,7 +43,7 @@ def status_messages(changes: DataFrame, bookings: DataFrame) -> DataFrame:
     """Messages for distinct status changes with a valid status naming a stored booking."""
     valid = changes.distinct().filter(F.col("status").isin(*BOOKING_STATUSES)).select(
         "seq", "id", F.col("status").alias("new_status"))
-    info = bookings.distinct().select("id", "user_name", "car_name", "start_date", "start_time")
+    info = bookings.select("id", "user_name", "car_name", "start_date", "start_time").distinct()
     return valid.join(info, "id").select(
         F.lit("status").alias("kind"), F.col("seq").alias("event_id"), F.col("id").alias("booking_id"),
         booking_code(F.col("id")).alias("code"), F.col("new_status").alias("status"), "user_name", "car_name",
