@@ -119,7 +119,7 @@ def _fold_dates(batches):
     refused changes leave the dates alone.  Only the current booking's two dates are held."""
     current, start, end = None, None, None
     for rows in batches:
-        verdicts = []
+        decisions = []
         for bid, sets_start, new_start, sets_end, new_end, base_start, base_end in zip(
                 rows["id"], rows["_sets_start"], rows["_new_start"], rows["_sets_end"], rows["_new_end"],
                 rows["_base_start"], rows["_base_end"]):
@@ -130,8 +130,8 @@ def _fold_dates(batches):
             ok = pd.isna(after_start) or pd.isna(after_end) or not (after_end < after_start)
             if ok:
                 start, end = after_start, after_end
-            verdicts.append(bool(ok))
-        yield pd.DataFrame({"id": rows["id"].values, "_key": rows["_key"].values, "accepted": verdicts})
+            decisions.append(bool(ok))
+        yield pd.DataFrame({"id": rows["id"].values, "_key": rows["_key"].values, "accepted": decisions})
 
 
 def decide_date_order(changes: DataFrame, bookings: DataFrame) -> DataFrame:
@@ -207,12 +207,12 @@ def _patch_changes(patches: DataFrame, order: Column) -> DataFrame:
 def _apply_changes(bookings: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Status changes never move dates, so only partial edits go through the date fold;
     the edits it refuses are removed and every other change is applied column-wise."""
-    # The verdicts (one small row per edit) feed both the new table and the rejects, so
+    # The decisions (one small row per edit) feed both the new table and the rejects, so
     # they are materialized once rather than folded again for each output.
-    verdicts = cut_lineage(decide_date_order(changes.filter(F.col("_check")), bookings))
-    refused = verdicts.filter(~F.col("accepted")).select("id", "_key")
+    decisions = cut_lineage(decide_date_order(changes.filter(F.col("_check")), bookings))
+    refused = decisions.filter(~F.col("accepted")).select("id", "_key")
     accepted = changes.join(refused, ["id", "_key"], "left_anti")
-    return last_writer_wins(bookings, accepted, PATCHABLE), verdicts
+    return last_writer_wins(bookings, accepted, PATCHABLE), decisions
 
 
 def patch_bookings(bookings: DataFrame, patches: DataFrame, cars: DataFrame, drivers: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -223,11 +223,11 @@ def patch_bookings(bookings: DataFrame, patches: DataFrame, cars: DataFrame, dri
     known = screened.join(unique.select("id"), "id", "left_semi")
     passed = known.filter(F.col("reason").isNull())
     changes = _patch_changes(passed, change_order(F.timestamp_seconds(F.lit(0)), 1, F.col("seq")))
-    result, verdicts = _apply_changes(unique, changes)
+    result, decisions = _apply_changes(unique, changes)
     rejects = (
         screened.join(unique.select("id"), "id", "left_anti").select("id", "seq", F.lit("unknown_booking").alias("reason"))
         .unionByName(known.filter(F.col("reason").isNotNull()).select("id", "seq", "reason"))
-        .unionByName(verdicts.filter(~F.col("accepted")).select(
+        .unionByName(decisions.filter(~F.col("accepted")).select(
             "id", F.split_part("_key", F.lit(":"), F.lit(2)).cast("long").alias("seq"), F.lit("bad_dates").alias("reason")))
     )
     return result, rejects
@@ -257,14 +257,14 @@ def apply_booking_changes(bookings: DataFrame, status_changes: DataFrame, patche
         status_cols.append((F.col("status") if is_status else F.lit(None)).cast(patches.schema[c].dataType).alias(f"_val_{c}"))
     status_part = valid_status.select(*status_cols)
     changes = status_part.unionByName(patch_part)
-    result, verdicts = _apply_changes(unique, changes)
+    result, decisions = _apply_changes(unique, changes)
     rejects = (
         status_rejects.select(F.lit("status_changes").alias("source"), "id", "seq", "reason")
         .unionByName(screened.join(unique.select("id"), "id", "left_anti")
                      .select(F.lit("booking_patches").alias("source"), "id", "seq", F.lit("unknown_booking").alias("reason")))
         .unionByName(known.filter(F.col("reason").isNotNull())
                      .select(F.lit("booking_patches").alias("source"), "id", "seq", "reason"))
-        .unionByName(verdicts.filter(~F.col("accepted")).select(
+        .unionByName(decisions.filter(~F.col("accepted")).select(
             F.lit("booking_patches").alias("source"), "id",
             F.split_part("_key", F.lit(":"), F.lit(2)).cast("long").alias("seq"), F.lit("bad_dates").alias("reason")))
     )
