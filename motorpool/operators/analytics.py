@@ -217,3 +217,30 @@ def car_utilization(bookings: DataFrame, first_monday: dt.date, last_monday: dt.
         .agg(F.count(F.lit(1)).alias("bookings"), (F.sum(clipped) / F.lit(3600.0)).alias("booked_hours"))
         .withColumn("utilization", F.col("booked_hours") / F.lit(float(WEEK_HOURS)))
     )
+
+
+def booking_lead_times(bookings: DataFrame) -> DataFrame:
+    """Per Monday week of creation (UTC): bookings made, their average, shortest and longest
+    lead time in hours from creation to the booked start (the wall-clock start read as UTC),
+    rounded to 4 decimals, and how many were created after the booked start had passed.
+    Epoch arithmetic keeps it independent of the session time zone."""
+    from motorpool.functions.clock import strict_hms
+
+    hms = strict_hms(F.col("start_time"))
+    start_s = (F.unix_date(F.col("start_date")).cast("long") * 86400
+               + F.substring(hms, 1, 2).cast("long") * 3600 + F.substring(hms, 4, 2).cast("long") * 60
+               + F.substring(hms, 7, 2).cast("long"))
+    created_us = F.unix_micros(F.col("created_at"))
+    lead = (start_s * F.lit(1_000_000) - created_us) / F.lit(3_600_000_000.0)
+    created_day = F.date_from_unix_date(F.floor(created_us / F.lit(86_400_000_000)).cast("int"))
+    rows = (
+        bookings.select("id", "start_date", "start_time", "created_at").distinct()
+        .select(monday_of(created_day).alias("week_start"), lead.alias("lead_hours"))
+    )
+    return rows.groupBy("week_start").agg(
+        F.count(F.lit(1)).alias("bookings"),
+        F.round(F.avg("lead_hours"), 4).alias("avg_lead_hours"),
+        F.round(F.min("lead_hours"), 4).alias("min_lead_hours"),
+        F.round(F.max("lead_hours"), 4).alias("max_lead_hours"),
+        F.count_if(F.col("lead_hours") < 0).alias("created_after_start"),
+    )

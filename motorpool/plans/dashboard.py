@@ -61,3 +61,8 @@ def car_utilization(spark: SparkSession, root: str, first_monday=EXPORT_FIRST_MO
                     last_monday=EXPORT_LAST_MONDAY) -> DataFrame:
     """Booked hours per car and Monday week over the booking period."""
     return analytics.car_utilization(load_table(spark, root, "bookings"), first_monday, last_monday)
+
+
+def booking_lead_times(spark: SparkSession, root: str) -> DataFrame:
+    """How far ahead bookings are made, per week of creation."""
+    return analytics.booking_lead_times(load_table(spark, root, "bookings"))

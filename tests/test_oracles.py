@@ -56,6 +56,7 @@ JOBS = {
     "quota_breaches": quotas.quota_breaches,
     "driver_double_assignments": admission.driver_double_assignments,
     "car_utilization": dashboard.car_utilization,
+    "booking_lead_times": dashboard.booking_lead_times,
 }
 
 SCALES = ["sf0.01", "odd"]
