@@ -10,32 +10,39 @@ from motorpool.sources import load_table
 
 
 def validate_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct booking request with its first validation failure, or null."""
     v = admission.validate_requests(load_table(spark, root, "booking_requests"), load_table(spark, root, "cars"),
                                     load_table(spark, root, "car_types"), load_table(spark, root, "users"))
     return v.select("request_id", "failure")
 
 
 def with_duration(spark: SparkSession, root: str) -> DataFrame:
+    """Every booking's start and end instants and its length in started 24-hour periods."""
     return admission.with_duration(load_table(spark, root, "bookings"))
 
 
 def booking_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of requests and stored pending or confirmed bookings of the same car that overlap."""
     return admission.booking_conflicts(load_table(spark, root, "booking_requests"), load_table(spark, root, "bookings"))
 
 
 def free_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Valid requests no stored pending or confirmed booking of their car overlaps."""
     return admission.free_requests(load_table(spark, root, "booking_requests"), load_table(spark, root, "bookings"))
 
 
 def double_bookings(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of pending or confirmed bookings of one car whose intervals overlap."""
     return admission.double_bookings(load_table(spark, root, "bookings"))
 
 
 def driver_double_assignments(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of pending or confirmed bookings that give one driver overlapping intervals."""
     return admission.driver_double_assignments(load_table(spark, root, "bookings"))
 
 
 def enrich_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Requests with the snapshot names and defaults an inserted booking would carry."""
     e = admission.enrich_requests(
         load_table(spark, root, "booking_requests"), load_table(spark, root, "cars"),
         load_table(spark, root, "car_types"), load_table(spark, root, "drivers"), load_table(spark, root, "users"))
@@ -45,6 +52,7 @@ def enrich_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def expand_recurrence(spark: SparkSession, root: str) -> DataFrame:
+    """Each request's base slot and weekly repeats over the following eight weeks."""
     return admission.expand_recurrence(load_table(spark, root, "booking_requests"))
 
 

@@ -12,14 +12,17 @@ from motorpool.sources import load_table
 
 
 def week_schedule(spark: SparkSession, root: str, week_start=WEEK_START) -> DataFrame:
+    """The public week: visible bookings overlapping the seven days, dates and times as display text."""
     return schedule.week_schedule(load_table(spark, root, "bookings"), week_start)
 
 
 def car_bookings(spark: SparkSession, root: str, car_id: int = CAR_ID, week_start=WEEK_START) -> DataFrame:
+    """One car's bookings that start within the seven days, any status."""
     return schedule.car_bookings(load_table(spark, root, "bookings"), car_id, week_start)
 
 
 def schedule_export_rows(spark: SparkSession, root: str, week_start=WEEK_START) -> DataFrame:
+    """Export rows: the week's visible bookings with the car's and the booking type's current names."""
     return schedule.schedule_export_rows(
         load_table(spark, root, "bookings"), load_table(spark, root, "cars"),
         load_table(spark, root, "car_types"), week_start,
@@ -27,6 +30,7 @@ def schedule_export_rows(spark: SparkSession, root: str, week_start=WEEK_START)
 
 
 def schedule_grid(spark: SparkSession, root: str, week_start=WEEK_START) -> DataFrame:
+    """The week as a grid: one row per visible booking with seven day cells."""
     return schedule.schedule_grid(load_table(spark, root, "bookings"), load_table(spark, root, "car_types"), week_start)
 
 

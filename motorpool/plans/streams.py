@@ -18,6 +18,7 @@ def _tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def quota_breaches_stream(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Quota breaches detected as a stream over the request log, late rows included."""
     folder = output_folder(spark, "quota-stream", out_dir)
     query = quota_stream.start_quota_breaches(spark, table_path(root, "request_log"), f"{folder}/sink",
                                               f"{folder}/checkpoint")
@@ -26,6 +27,7 @@ def quota_breaches_stream(spark: SparkSession, root: str, out_dir: str | None =
 
 
 def apply_status_changes_stream(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Status updates applied as a stream; returns the bookings' final status and counts."""
     folder = output_folder(spark, "status-stream", out_dir)
     bookings = load_table(spark, root, "bookings")
     query = status_stream.start_status_changes(spark, bookings, table_path(root, "status_changes"),
@@ -35,6 +37,7 @@ def apply_status_changes_stream(spark: SparkSession, root: str, out_dir: str | N
 
 
 def admit_bookings_stream(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Admission run as a stream over the request table; returns the final outcomes."""
     folder = output_folder(spark, "admission-stream", out_dir)
     query = admission_stream.start_admission(spark, _tables(spark, root), table_path(root, "booking_requests"),
                                              f"{folder}/sink", f"{folder}/checkpoint")
@@ -43,6 +46,7 @@ def admit_bookings_stream(spark: SparkSession, root: str, out_dir: str | None =
 
 
 def booking_notifications_stream(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The notification outbox kept current from request and status-change streams."""
     folder = output_folder(spark, "notification-stream", out_dir)
     tables = _tables(spark, root)
     requests = admission_stream.start_admission(spark, tables, table_path(root, "booking_requests"),

@@ -33,6 +33,7 @@ def apply_status_changes(spark: SparkSession, root: str, out_dir: str | None = N
 
 
 def patch_bookings(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Partial booking edits applied in sequence order; writes bookings and rejects, returns bookings."""
     bookings, rejects = upkeep.patch_bookings(
         load_table(spark, root, "bookings"), load_table(spark, root, "booking_patches"),
         load_table(spark, root, "cars"), load_table(spark, root, "drivers"))
@@ -42,6 +43,7 @@ def patch_bookings(spark: SparkSession, root: str, out_dir: str | None = None) -
 
 
 def apply_booking_changes(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Status updates and partial edits merged in event-time order; writes bookings and rejects."""
     bookings, rejects = upkeep.apply_booking_changes(
         load_table(spark, root, "bookings"), load_table(spark, root, "status_changes"),
         load_table(spark, root, "booking_patches"), load_table(spark, root, "cars"),
@@ -72,14 +74,17 @@ def import_roster(spark: SparkSession, root: str, as_of=AS_OF, out_dir: str | No
 
 
 def assign_trip_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Dense trip ids for every roster line, continuing after the highest trip id."""
     return dimensions.assign_trip_ids(load_table(spark, root, "trips"), load_table(spark, root, "trip_roster"))
 
 
 def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Every broken not-null, length, range, enum, date-order, unique and foreign-key rule."""
     names = ["car_types", "cars", "drivers", "users", "bookings", "trips"]
     return dimensions.constraint_violations({n: load_table(spark, root, n) for n in names})
 
 
 def unreferenced_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Car types, cars and drivers nothing references, the only ones that may be deleted."""
     return dimensions.unreferenced_rows(load_table(spark, root, "car_types"), load_table(spark, root, "cars"),
                                         load_table(spark, root, "drivers"), load_table(spark, root, "bookings"))
