@@ -49,11 +49,13 @@ def booking_notifications_stream(spark: SparkSession, root: str, out_dir: str |
     """The notification outbox kept current from request and status-change streams."""
     folder = output_folder(spark, "notification-stream", out_dir)
     tables = _tables(spark, root)
+    # The two streams are independent (status messages read only stored bookings), so they
+    # run side by side.
     requests = admission_stream.start_admission(spark, tables, table_path(root, "booking_requests"),
                                                 f"{folder}/sink", f"{folder}/checkpoint-requests",
                                                 outbox=f"{folder}/outbox")
-    requests.awaitTermination()
     changes = admission_stream.start_status_messages(spark, tables["bookings"], table_path(root, "status_changes"),
                                                      f"{folder}/outbox", f"{folder}/checkpoint-changes")
+    requests.awaitTermination()
     changes.awaitTermination()
     return admission_stream.read_outbox(spark, f"{folder}/outbox")

@@ -49,3 +49,16 @@ def test_weekly_export_rerun_replaces_weeks(spark, scratch):
     again = schedule_jobs.export_schedule_weeks(spark, root, out_dir=out)
     assert again.count() == first
     assert again.select("week_start", "id").distinct().count() == first
+
+
+def test_weekly_export_as_csv_reads_back(spark, scratch):
+    from motorpool.sources import load_table
+
+    root = table_folder("odd")
+    grids = schedule.weekly_grids(load_table(spark, root, "bookings"), load_table(spark, root, "car_types"),
+                                  dt.date(2024, 7, 1), dt.date(2026, 6, 29))
+    path = str(scratch / "weeks-csv")
+    schedule.export_schedule(grids, path, fmt="csv")
+    back = spark.read.schema(schedule_jobs.WEEKLY_GRID_SCHEMA).option("emptyValue", "").csv(path)
+    assert back.count() == grids.count()
+    assert back.select("week_start", "id").distinct().count() == grids.count()

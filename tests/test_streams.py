@@ -104,3 +104,19 @@ def test_admission_stream_equals_arrival_order_batch(spark, work):
     assert _rows(got, cols) == _rows(want, cols)
     added = admission_stream.read_added_bookings(spark, f"{work}/sink")
     assert added.count() == added.select("id").distinct().count()
+
+
+def test_notification_stream_equals_arrival_order_batch(spark, work):
+    from motorpool.operators import notifications
+    from motorpool.plans import streams
+
+    root = table_folder("sf0.01")
+    got = streams.booking_notifications_stream(spark, root, out_dir=work)
+    tables = {n: load_table(spark, root, n) for n in ("bookings", "cars", "car_types", "drivers", "users")}
+    requests = load_table(spark, root, "booking_requests")
+    result = admission.admit_bookings(requests, tables["bookings"], tables["cars"], tables["car_types"],
+                                      tables["drivers"], tables["users"], order_by="received_at")
+    want = notifications.new_booking_messages(requests, result.outcomes, result.rows).unionByName(
+        notifications.status_messages(load_table(spark, root, "status_changes"), tables["bookings"]))
+    cols = notifications.OUTBOX_COLUMNS
+    assert _rows(got, cols) == _rows(want, cols)
