@@ -225,3 +225,13 @@ def test_inverted_stored_booking_blocks_a_spanning_request(spark):
     outcomes, _ = _admit(spark, reqs, stored)
     assert outcomes == {1: "conflict", 2: "accepted"}
     assert admission.double_bookings(stored.unionByName(stored)).count() == 0
+
+
+def test_batch_with_nothing_accepted(spark):
+    reqs = _requests(spark, [dict(pickup_location=""), dict(car_id=None), dict(start_time="10:00", end_time="11:00")])
+    outcomes, result = _admit(spark, reqs, _stored(spark))
+    assert outcomes == {1: "missing_field", 2: "missing_field", 3: "conflict"}
+    assert result.rows.count() == 0
+    empty = reqs.limit(0)
+    outcomes, result = _admit(spark, empty, _stored(spark))
+    assert outcomes == {} and result.rows.count() == 0

@@ -50,3 +50,16 @@ def test_codes_and_clock_parsing(spark):
     assert [r["code"] for r in rows] == ["00007", "123456", "00042", "00001"]
     assert [r["day"] for r in rows] == [dt.date(2026, 5, 11), None, None, dt.date(2026, 5, 11)]
     assert [r["clock"] for r in rows] == ["09:00:00", None, "23:59:59", None]
+
+
+def test_empty_bookings(spark):
+    import datetime as _dt
+
+    from motorpool.operators import analytics
+
+    empty = load_table(spark, table_folder("sf0.001"), "bookings").limit(0)
+    as_of = _dt.datetime(2026, 6, 1, tzinfo=_dt.timezone.utc)
+    assert [tuple(r) for r in analytics.status_totals(empty).collect()] == [(0, 0, 0, 0, 0)]
+    for rows in (analytics.top_cars(empty, as_of), analytics.top_drivers(empty, as_of), analytics.peak_hours(empty, as_of),
+                 analytics.status_breakdown(empty, as_of), analytics.weekly_trend(empty, as_of)):
+        assert rows.count() == 0
