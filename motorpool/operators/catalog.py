@@ -70,18 +70,18 @@ def list_bookings(bookings: DataFrame, user_id: int | None = None) -> DataFrame:
     return bookings.dropDuplicates(["id"]).orderBy(F.desc("created_at"), F.desc("id"))
 
 
-def _camel(name: str) -> str:
+def camel_case(name: str) -> str:
     head, *rest = name.split("_")
     return head + "".join(part[:1].upper() + part[1:] for part in rest)
 
 
-def _snake(name: str) -> str:
+def snake_case(name: str) -> str:
     return re.sub(r"(?<!^)([A-Z])", lambda m: "_" + m.group(1).lower(), name)
 
 
 def rename_columns(df: DataFrame, style: str) -> DataFrame:
     """Rename every column to ``camel`` or ``snake`` case; the two styles round-trip."""
-    convert = {"camel": _camel, "snake": _snake}[style]
+    convert = {"camel": camel_case, "snake": snake_case}[style]
     return df.withColumnsRenamed({c: convert(c) for c in df.columns if convert(c) != c})
 
 

@@ -17,7 +17,6 @@ window and count, so a busy client's bursts spread over tasks and none is held i
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T

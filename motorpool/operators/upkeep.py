@@ -10,17 +10,12 @@ many changes does not pile up in one task.
 
 from __future__ import annotations
 
-import datetime as dt
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from motorpool.functions.clock import parse_iso_date, utc_instant
 from motorpool.functions.statuses import BOOKING_STATUSES
-from motorpool.functions.text import blank, or_default, or_empty
-from motorpool.operators.ids import assign_dense_ids, next_id_after
 from motorpool.session import cut_lineage
 
 BOOKING_COLUMNS = [

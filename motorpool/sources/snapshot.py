@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from motorpool.operators.catalog import _camel
+from motorpool.operators.catalog import camel_case
 from motorpool.sources import schemas
 
 # Document array -> (table, declared table schema, counter field).
@@ -28,7 +28,7 @@ LEGACY_ARRAYS = {
 
 
 def _camel_struct(schema: StructType) -> StructType:
-    return StructType([StructField(_camel(f.name), f.dataType, True) for f in schema.fields])
+    return StructType([StructField(camel_case(f.name), f.dataType, True) for f in schema.fields])
 
 
 LEGACY_SCHEMA = StructType(
@@ -53,7 +53,7 @@ def import_json_snapshot(spark: SparkSession, path: str) -> Snapshot:
     tables = {}
     for key, (name, schema, _) in LEGACY_ARRAYS.items():
         rows = docs.select(F.inline(key))
-        tables[name] = rows.select(*[F.col(_camel(f.name)).alias(f.name) for f in schema.fields])
+        tables[name] = rows.select(*[F.col(camel_case(f.name)).alias(f.name) for f in schema.fields])
     counters = docs.select(F.inline(F.array(*[
         F.struct(F.lit(name).alias("table_name"), F.col(counter).alias("next_id"))
         for _, (name, _, counter) in LEGACY_ARRAYS.items()

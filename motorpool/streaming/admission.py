@@ -11,7 +11,6 @@ separately into the same outbox.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType, IntegerType, LongType, StringType
 
