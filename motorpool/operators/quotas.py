@@ -9,10 +9,10 @@ gateway sending a large share of the traffic is combined map-side.
 The live limiters are order-dependent: a window opens at the first request that finds no
 open window, so window starts form a chain.  A pause of at least the longest window
 (15 minutes) between a client's API requests resets every limiter, so requests are cut
-into bursts at such pauses (found from per-bucket summaries, see ``burst_ids``); bursts
-are hash-partitioned, sorted,
-and replayed in one streaming pass per partition that holds only each limiter's open
-window and count, so a busy client's bursts spread over tasks and none is held in memory.
+into bursts at such pauses (found from per-bucket summaries, see ``burst_ids``).  Bursts
+are hash-partitioned, sorted and replayed in one streaming pass per partition that holds
+only each limiter's open window and count, so a busy client's bursts spread over tasks
+and none is held in memory.
 """
 
 from __future__ import annotations

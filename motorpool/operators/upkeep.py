@@ -1,11 +1,12 @@
-"""Batch table upkeep: single-row writes of the live system re-expressed as set operations.
-
-A snapshot and a change table go in; a new snapshot and a table of rejects with reasons
-come out.  Plain Parquet tables have no UPDATE, DELETE or MERGE, so every write is a join:
-``left_anti`` for deletes, a left join with ``when`` for updates, ``unionByName`` for
-inserts, and dense ids from ``assign_dense_ids``.  "Last change wins" is an aggregate
-(``max_by`` over the change order), which Spark combines map-side, so one hot booking with
-many changes does not pile up in one task.
+"""Booking changes: admin status updates and partial edits merged into the bookings table.
+
+A snapshot and change tables go in; a new snapshot and a table of rejects with reasons
+come out.  Plain Parquet tables have no UPDATE or MERGE, so an update is a left join with
+``when``.  "Last change wins" per column is an aggregate (``max_by`` over the change
+order), which Spark combines map-side, so one hot booking with many changes does not pile
+up in one task.  The only order-dependent rule, that an edit may not leave the end date
+before the start date, is decided by a streaming fold over the few bookings it can
+affect (see ``decide_date_order``).
 """
 
 from __future__ import annotations
