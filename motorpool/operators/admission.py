@@ -370,3 +370,19 @@ BOOKING_COLUMNS = [
 def as_booking_rows(rows: DataFrame) -> DataFrame:
     """Admitted slot rows in the bookings table's column order (``updated_at`` = ``created_at``)."""
     return rows.withColumn("updated_at", F.col("created_at")).select(*BOOKING_COLUMNS)
+
+
+def outcome_mix(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Requests per Monday week of request (UTC) and outcome, and each outcome's share of
+    the week, from an admission result.  The window is per week over a few outcome rows."""
+    from pyspark.sql import Window
+
+    from motorpool.functions.clock import monday_of
+
+    utc_day = F.date_from_unix_date(F.floor(F.unix_micros("requested_at") / F.lit(86_400_000_000)).cast("int"))
+    weeks = requests.select("request_id", "requested_at").distinct().select(
+        "request_id", monday_of(utc_day).alias("week_start"))
+    counts = outcomes.join(weeks, "request_id").groupBy("week_start", "outcome").agg(
+        F.count(F.lit(1)).alias("requests"))
+    week_total = F.sum("requests").over(Window.partitionBy("week_start"))
+    return counts.withColumn("share", F.round(F.col("requests") / week_total, 4))

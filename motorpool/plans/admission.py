@@ -95,3 +95,9 @@ def booking_notifications(spark: SparkSession, root: str, out_dir: str | None =
     folder = output_folder(spark, "notifications", out_dir)
     messages.write.mode("append").parquet(f"{folder}/outbox")
     return spark.read.schema(messages.schema).parquet(f"{folder}/outbox")
+
+
+def admission_outcome_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How the request batch fared: requests per week and outcome, with each outcome's share."""
+    result = _admit(spark, root)
+    return admission.outcome_mix(load_table(spark, root, "booking_requests"), result.outcomes)

@@ -235,3 +235,21 @@ def test_batch_with_nothing_accepted(spark):
     empty = reqs.limit(0)
     outcomes, result = _admit(spark, empty, _stored(spark))
     assert outcomes == {} and result.rows.count() == 0
+
+
+def test_outcome_mix_adds_up(spark):
+    from collections import Counter
+
+    root = table_folder("sf0.01")
+    result = admission_jobs._admit(spark, root)
+    mix = admission_jobs.admission_outcome_mix(spark, root).collect()
+    by_outcome = Counter()
+    for r in mix:
+        by_outcome[r["outcome"]] += r["requests"]
+    assert by_outcome == Counter(r["outcome"] for r in result.outcomes.collect())
+    weeks = {}
+    for r in mix:
+        weeks.setdefault(r["week_start"], 0.0)
+        weeks[r["week_start"]] += r["share"]
+    assert all(abs(total - 1.0) < 1e-3 for total in weeks.values())
+    assert all(w.weekday() == 0 for w in weeks)
