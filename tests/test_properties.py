@@ -66,3 +66,30 @@ def test_status_totals_parts_never_exceed_total(spark, statuses):
     assert totals["total_bookings"] == len(statuses)
     exact = sum(totals[s] for s in ("pending", "confirmed", "cancelled", "completed"))
     assert exact == sum(1 for s in statuses if s in ("pending", "confirmed", "cancelled", "completed"))
+
+
+interval = st.tuples(st.sampled_from([1, 2]), st.integers(min_value=0, max_value=6 * 48),
+                     st.integers(min_value=-96, max_value=200))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(interval, max_size=25), st.lists(interval, max_size=25), st.booleans())
+def test_bucketed_overlap_join_equals_brute_force(spark, left, right, literal):
+    from motorpool.operators.intervals import overlap_join
+
+    base = dt.datetime(2026, 5, 11)
+
+    def rows(items):
+        return [(i, key, base + dt.timedelta(minutes=30 * s), base + dt.timedelta(minutes=30 * (s + n)))
+                for i, (key, s, n) in enumerate(items)]
+
+    lrows = [r for r in rows(left) if r[3] > r[2]]  # left intervals are non-empty, as requests are
+    rrows = rows(right)
+    schema = "id long, car_id long, s timestamp_ntz, e timestamp_ntz"
+    ldf = spark.createDataFrame(lrows, schema).withColumnsRenamed({"id": "lid", "s": "ls", "e": "le"})
+    rdf = spark.createDataFrame(rrows, schema).withColumnsRenamed({"id": "rid", "s": "rs", "e": "re"})
+    got = sorted((r["lid"], r["rid"]) for r in overlap_join(ldf, rdf, "car_id", ("ls", "le"), ("rs", "re"),
+                                                            literal_right=literal).collect())
+    want = sorted((a[0], b[0]) for a in lrows for b in rrows
+                  if a[1] == b[1] and a[2] < b[3] and b[2] < a[3] and (literal or b[2] < b[3]))
+    assert got == want
