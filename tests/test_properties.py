@@ -93,3 +93,16 @@ def test_bucketed_overlap_join_equals_brute_force(spark, left, right, literal):
     want = sorted((a[0], b[0]) for a in lrows for b in rrows
                   if a[1] == b[1] and a[2] < b[3] and b[2] < a[3] and (literal or b[2] < b[3]))
     assert got == want
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.integers(min_value=0, max_value=5), st.integers(min_value=0, max_value=10**6)),
+                unique_by=lambda t: t[1], max_size=60),
+       st.integers(min_value=1, max_value=7), st.integers(min_value=0, max_value=10**9))
+def test_dense_ids_follow_the_order_without_gaps(spark, rows, partitions, start):
+    from motorpool.operators.ids import assign_dense_ids
+
+    df = spark.createDataFrame(rows, "group_key int, tie long").repartition(3)
+    out = assign_dense_ids(df, ["group_key", "tie"], start + 1, partitions=partitions).collect()
+    by_order = sorted(out, key=lambda r: (r["group_key"], r["tie"]))
+    assert [r["id"] for r in by_order] == list(range(start + 1, start + 1 + len(rows)))
