@@ -3,9 +3,9 @@
 The driver page matches a viewer to a trip when the trip's lower-cased driver name
 contains the first word of the viewer's lower-cased name.  Containment is not an
 equi-join, and a nested loop over viewers and trips grows as their product.  Instead the
-distinct trip names are cut into their substrings of every length that some token has,
-and those substrings are equi-joined to the distinct tokens; an empty token matches every
-name.  Per-viewer results are then reached by equi-joins on the token and the name, and
+distinct trip names are cut into their substrings of every length that some token has
+(the lengths come as one small array from a scalar subquery), and those substrings are
+equi-joined to the distinct tokens; an empty token matches every name.  Per-viewer results are then reached by equi-joins on the token and the name, and
 the calendar aggregates per token before it fans out to viewers.
 """
 
@@ -54,11 +54,14 @@ def matched_name(driver_name: Column) -> Column:
 def token_matches(tokens: DataFrame, names: DataFrame) -> DataFrame:
     """Pairs (``token``, ``name``) where ``name`` contains ``token``, from distinct tokens and names."""
     distinct_tokens = tokens.select("token").distinct()
-    lengths = distinct_tokens.select(F.length("token").alias("len")).filter(F.col("len") > 0).distinct()
+    # The distinct token lengths, as one array (at most the longest name's length entries).
+    lengths = distinct_tokens.select(
+        F.collect_set(F.when(F.length("token") > 0, F.length("token")))).scalar()
     distinct_names = names.select("name").distinct()
     # Every substring of each name whose length is some token's length.
     cut = (
-        distinct_names.join(F.broadcast(lengths), F.length("name") >= F.col("len"), "inner")
+        distinct_names.withColumn("len", F.explode(lengths))
+        .filter(F.length("name") >= F.col("len"))
         .withColumn("pos", F.explode(F.sequence(F.lit(1), F.length("name") - F.col("len") + 1)))
         .select("name", F.substring(F.col("name"), F.col("pos"), F.col("len")).alias("token"))
         .distinct()

@@ -40,3 +40,9 @@ def test_relational_jobs_run_without_python(spark, job):
 def test_order_dependent_folds_stream_partitions(spark):
     plan = _plan(quotas.quota_rejections(spark, table_folder("sf0.01")))
     assert "MapInPandas" in plan and "FlatMapGroupsInPandas" not in plan and "BatchEvalPython" not in plan
+
+
+@pytest.mark.parametrize("job", [roster.driver_trips, roster.driver_trip_calendar, roster.driver_week_counts])
+def test_driver_matching_has_no_nested_loop(spark, job):
+    plan = _plan(job(spark, table_folder("sf0.01")))
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
