@@ -67,6 +67,9 @@ def _compare_bytes(texts: DataFrame, keys: DataFrame, content_hash: Callable[[Co
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The documents without those that are copies of a kept one; columns stay as they are."""
+    """The documents without those that are copies of a kept one; columns stay as they are.
+
+    Rows without an id always stay.
+    """
     dropped = stored(exact_groups(docs).where("not kept").select("doc_id").distinct(), "dropped-copies")
     return docs.join(dropped, "doc_id", "left_anti")

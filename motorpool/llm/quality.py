@@ -142,6 +142,9 @@ def judge(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that pass the rules; columns stay as they are."""
+    """The documents that pass the rules; columns stay as they are.
+
+    Rows without an id always stay.
+    """
     rejected = stored(judge(docs).where("not kept").select("doc_id").distinct(), "rejected")
     return docs.join(rejected, "doc_id", "left_anti")

@@ -197,12 +197,11 @@ def masked(text: Column, spans: Column, mark: str = "[secret]") -> Column:
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
     """All documents, with secrets in their texts masked and ``n_chars`` following; columns stay as they are."""
-    found = find_secrets(docs).where(F.size("spans") > 0).dropDuplicates(["doc_id"])
-    spans = stored(found.withColumnRenamed("doc_id", "_id").withColumnRenamed("spans", "_spans"), "masked-spans")
-    clean = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(masked(F.col("text"), F.col("_spans")))
-    joined = docs.join(spans, docs["doc_id"].eqNullSafe(spans["_id"]), "left").withColumn("text", clean)
+    found = stored(find_secrets(docs).where(F.size("spans") > 0).dropDuplicates(["doc_id"]), "masked-spans")
+    spans = found["spans"]
+    joined = docs.join(found, docs["doc_id"].eqNullSafe(found["doc_id"]), "left")
+    new = {"text": F.when(spans.isNull(), docs["text"]).otherwise(masked(docs["text"], spans))}
     if "n_chars" in docs.columns:
-        kind = docs.schema["n_chars"].dataType
-        n = F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.length("text").cast(kind))
-        joined = joined.withColumn("n_chars", n)
-    return joined.select(*docs.columns)
+        n_chars = F.length(new["text"]).cast(docs.schema["n_chars"].dataType)
+        new["n_chars"] = F.when(spans.isNull(), docs["n_chars"]).otherwise(n_chars)
+    return joined.select(*[new.get(c, docs[c]).alias(c) for c in docs.columns])

@@ -204,6 +204,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 
 
 def keep_one_each(docs: DataFrame) -> DataFrame:
-    """The documents with the smallest id of each group of near-duplicates; columns stay as they are."""
+    """The documents with the smallest id of each group of near-duplicates; columns stay as they are.
+
+    Rows without an id always stay.
+    """
     dropped = stored(near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct(), "near-copies")
     return docs.join(dropped, "doc_id", "left_anti")
