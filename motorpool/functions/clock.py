@@ -12,10 +12,10 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Strict patterns: four-digit year, two-digit month and day; two-digit 24-hour clock.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-HMS_PATTERN = r"^([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])$"
-HM_OR_HMS_PATTERN = r"^([01][0-9]|2[0-3]):([0-5][0-9])(:([0-5][0-9]))?$"
+# Strict patterns, up to the very end of the text: four-digit year, two-digit month and day; two-digit 24-hour clock.
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+HMS_PATTERN = r"^([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])\z"
+HM_OR_HMS_PATTERN = r"^([01][0-9]|2[0-3]):([0-5][0-9])(:([0-5][0-9]))?\z"
 
 
 def parse_iso_date(text: Column) -> Column:
@@ -42,9 +42,9 @@ def instant(day: Column, hms: Column) -> Column:
         F.year(day),
         F.month(day),
         F.dayofmonth(day),
-        F.substring(hms, 1, 2).cast("int"),
-        F.substring(hms, 4, 2).cast("int"),
-        F.substring(hms, 7, 2).cast("int"),
+        F.substring(hms, 1, 2).try_cast("int"),
+        F.substring(hms, 4, 2).try_cast("int"),
+        F.substring(hms, 7, 2).try_cast("int"),
     )
 
 

@@ -139,9 +139,3 @@ def driver_trip_calendar(trips: DataFrame, viewers: DataFrame) -> DataFrame:
     tokens, named, matches = _matched(viewers, trips)
     per_token = _per_token_day(named, matches)
     return per_token.join(tokens, "token").select("viewer_id", "trip_date", F.col("cnt").cast("long"), "first_pickup")
-
-
-def week_calendar(anchors: DataFrame, column: str = "anchor", snap_to_monday: bool = False) -> DataFrame:
-    """Seven consecutive dates per anchor date, from the anchor or from its Monday."""
-    first = monday_of(F.col(column)) if snap_to_monday else F.col(column)
-    return anchors.withColumn("on_date", F.explode(F.sequence(first, F.date_add(first, 6))))

@@ -12,7 +12,6 @@ from motorpool.functions.clock import normalize_clock, parse_iso_date
 from motorpool.functions.text import booking_code
 from motorpool.operators.analytics import parse_range_days
 from motorpool.operators.catalog import BOOKING_RESPONSE_FIELDS, bookings_response, rename_columns
-from motorpool.operators.roster import week_calendar
 from motorpool.sources import load_table
 from tests.conftest import table_folder
 
@@ -33,14 +32,6 @@ def test_camel_case_round_trip(spark):
     assert Counter(back.collect()) == Counter(want.collect())
 
 
-def test_week_calendar_snaps_only_when_asked(spark):
-    anchors = spark.createDataFrame([(dt.date(2026, 5, 13),)], "anchor date")
-    plain = [r["on_date"] for r in week_calendar(anchors).orderBy("on_date").collect()]
-    snapped = [r["on_date"] for r in week_calendar(anchors, snap_to_monday=True).orderBy("on_date").collect()]
-    assert plain[0] == dt.date(2026, 5, 13) and plain[-1] == dt.date(2026, 5, 19)
-    assert snapped[0] == dt.date(2026, 5, 11) and snapped[-1] == dt.date(2026, 5, 17)
-
-
 def test_codes_and_clock_parsing(spark):
     df = spark.createDataFrame([(7, "2026-05-11", "09:00"), (123456, "2026/05/11", "9:00"),
                                 (42, "2026-02-30", "23:59:59"), (1, "2026-05-11", "24:00")],
@@ -63,3 +54,15 @@ def test_empty_bookings(spark):
     for rows in (analytics.top_cars(empty, as_of), analytics.top_drivers(empty, as_of), analytics.peak_hours(empty, as_of),
                  analytics.status_breakdown(empty, as_of), analytics.weekly_trend(empty, as_of)):
         assert rows.count() == 0
+
+
+def test_times_that_end_in_a_line_feed_do_not_parse(spark):
+    from motorpool.functions.clock import instant, normalize_clock, strict_hms
+
+    df = spark.createDataFrame([("09:00\n",), ("09:00:00\n",), ("xx:00:00",), ("09:00:00",)], "t string")
+    rows = df.select(normalize_clock(F.col("t")).alias("n"), strict_hms(F.col("t")).alias("s"),
+                     instant(F.lit(dt.date(2026, 5, 11)), F.col("t")).isNull().alias("none")).collect()
+    assert [(r["n"], r["s"]) for r in rows] == [(None, None)] * 3 + [("09:00:00", "09:00:00")]
+    assert [r["none"] for r in rows][2:] == [True, False]
+    days = spark.createDataFrame([("2026-05-11\n",)], "d string").select(parse_iso_date(F.col("d")).alias("d"))
+    assert days.first()["d"] is None
