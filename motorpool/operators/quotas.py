@@ -79,7 +79,7 @@ def quota_breaches(log: DataFrame) -> DataFrame:
 
 
 _REJECTION_SCHEMA = T.StructType([
-    T.StructField("client", T.StringType()), T.StructField("ts", T.TimestampType()),
+    T.StructField("client", T.StringType()), T.StructField("_ts_us", T.LongType()),
     T.StructField("method", T.StringType()), T.StructField("path", T.StringType()),
     T.StructField("limiter", T.StringType()),
 ])
@@ -118,7 +118,7 @@ def _replay(batches):
                 hits.append((i, AUTH_RULE[0]))
             if is_booking_row and booking.refuses(ts):
                 hits.append((i, BOOKING_RULE[0]))
-        picked = rows.iloc[[i for i, _ in hits]][["client", "ts", "method", "path"]].copy()
+        picked = rows.iloc[[i for i, _ in hits]][["client", "_ts_us", "method", "path"]].copy()
         picked["limiter"] = [name for _, name in hits]
         yield picked
 
@@ -144,14 +144,24 @@ def burst_ids(api: DataFrame, pause_us: int) -> DataFrame:
 
 
 def quota_rejections(log: DataFrame) -> DataFrame:
-    """Every request the live limiters would have refused, with the limiter that refused it."""
+    """Every request the live limiters would have refused, with the limiter that refused it.
+
+    Only bursts with more requests than some limiter allows are replayed.  Times travel as
+    microseconds, so no clock change shifts them.
+    """
     pause = AUTH_RULE[1] * 1_000_000
     api = log.dropDuplicates(LOG_COLUMNS).filter(is_api(F.col("path"))).select(
-        "client", "ts", "method", "path",
+        "client", "method", "path",
         is_auth(F.col("method"), F.col("path")).alias("_auth"),
         is_booking(F.col("method"), F.col("path")).alias("_booking"),
         F.unix_micros("ts").alias("_ts_us"),
     ).withColumn("_bucket", F.floor(F.col("_ts_us") / F.lit(pause)).cast("long"))
-    bursts = api.join(burst_ids(api, pause), ["client", "_bucket"])
+    counts = api.groupBy("client", "_bucket").agg(
+        F.count(F.lit(1)).alias("_n_api"), F.count_if("_auth").alias("_n_auth"), F.count_if("_booking").alias("_n_booking"))
+    whole = Window.partitionBy("client", "_burst")
+    over = [F.sum(f"_n_{name}").over(whole) > limit for name, _, limit in (API_LIMITER, AUTH_RULE, BOOKING_RULE)]
+    refusable = burst_ids(api, pause).join(counts, ["client", "_bucket"]).withColumn("_over", over[0] | over[1] | over[2]).filter("_over")
+    bursts = api.join(refusable.select("client", "_bucket", "_burst"), ["client", "_bucket"])
     ordered = bursts.repartition("client", "_burst").sortWithinPartitions("client", "_burst", "_ts_us", "method", "path")
-    return ordered.mapInPandas(_replay, _REJECTION_SCHEMA)
+    return ordered.mapInPandas(_replay, _REJECTION_SCHEMA).select(
+        "client", F.timestamp_micros("_ts_us").alias("ts"), "method", "path", "limiter")

@@ -85,3 +85,19 @@ def test_bursts_split_at_long_pauses_only(spark):
     ids = {r["_bucket"]: r["_burst"] for r in quotas.burst_ids(api, 900_000_000).collect()}
     by_request = [ids[(int(((t0 + dt.timedelta(seconds=g)).timestamp())) * 1_000_000) // 900_000_000] for g in gaps]
     assert by_request[:3] == [by_request[0]] * 3 and by_request[3] != by_request[0]
+
+
+def test_refused_requests_keep_their_time_across_a_clock_change(spark):
+    # Posts in the hour that New York repeats when its clocks go back.  Client made up for the test.
+    t0 = dt.datetime(2025, 11, 2, 5, 30, tzinfo=UTC)
+    rows = [("cl-c", t0 + dt.timedelta(seconds=i), "POST", "/api/bookings", 201) for i in range(12)]
+    log = spark.createDataFrame(rows, schemas.REQUEST_LOG)
+    from pyspark.sql import functions as F
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = [r[0] for r in quotas.quota_rejections(log).select(F.unix_seconds("ts")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert sorted(got) == [int(t0.timestamp()) + 10, int(t0.timestamp()) + 11]
