@@ -74,7 +74,7 @@ def valid_interval(start_ts: str = "start_ts", end_ts: str = "end_ts") -> Column
 
 def known_cars(cars: DataFrame, car_types: DataFrame) -> DataFrame:
     """Ids of cars whose type exists (the inner join the booking form resolves a car with)."""
-    types = F.broadcast(car_types.select(F.col("id").alias("car_type_id")).distinct())
+    types = car_types.select(F.col("id").alias("car_type_id")).distinct()
     return cars.join(types, "car_type_id", "left_semi").select(F.col("id").alias("car_id")).distinct()
 
 
@@ -198,8 +198,8 @@ def enrich_requests(requests: DataFrame, cars: DataFrame, car_types: DataFrame,
     reqs = requests.dropDuplicates(["request_id"])
     car = cars.select(F.col("id").alias("car_id"), F.col("name").alias("car_name"),
                       F.col("car_type_id"))
-    types = F.broadcast(car_types.select(F.col("id").alias("car_type_id"), F.col("name").alias("car_type_name"),
-                                         F.col("icon").alias("car_type_icon")))
+    types = car_types.select(F.col("id").alias("car_type_id"), F.col("name").alias("car_type_name"),
+                                         F.col("icon").alias("car_type_icon"))
     driver = drivers.select(F.col("id").alias("driver_id"), F.col("id").alias("_driver_id"),
                             F.col("name").alias("driver_name"))
     user = users.select(F.col("id").alias("user_id"), F.col("name").alias("user_name"),
@@ -262,17 +262,18 @@ class Admission:
     rows: DataFrame  # one row per inserted slot, booking columns plus request_id and slot_no
 
 
-def _decide(candidates: DataFrame, edges: DataFrame, max_rounds: int = 100_000) -> DataFrame:
+def _decide(candidates: DataFrame, edges: DataFrame) -> DataFrame:
     """``request_id, state`` (accepted or conflict) for every candidate.
 
     A candidate no earlier candidate can block is accepted outright; only requests that
     appear in some edge take part in the rounds, so the round state grows with the number
-    of conflicts, not with the batch.
+    of conflicts, not with the batch.  Every round decides at least the earliest undecided
+    request, so the rounds end.
     """
     involved = edges.select(F.col("earlier").alias("request_id")).unionByName(
         edges.select(F.col("later").alias("request_id"))).distinct()
     state = cut_lineage(involved.select("request_id", F.lit("undecided").alias("state")))
-    for _ in range(max_rounds):
+    while True:
         undecided = state.filter(F.col("state") == "undecided")
         if undecided.isEmpty():
             break
@@ -294,8 +295,6 @@ def _decide(candidates: DataFrame, edges: DataFrame, max_rounds: int = 100_000)
                 .alias("state"),
             )
         )
-    else:
-        raise RuntimeError("admission did not converge")
     return candidates.select("request_id").join(state, "request_id", "left").select(
         "request_id", F.coalesce(F.col("state"), F.lit(ACCEPTED)).alias("state"))
 

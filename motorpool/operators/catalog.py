@@ -1,7 +1,6 @@
 """Dimension lists, the car catalog, exact-key lookups and booking lists.
 
-Joins to ``car_types`` broadcast it explicitly: the table is a fixed, tiny dimension.
-Other joins leave the strategy to Catalyst, which broadcasts a side only when its
+Joins leave the strategy to Catalyst, which broadcasts a side only when its
 estimated size is under ``spark.sql.autoBroadcastJoinThreshold`` and otherwise shuffles.
 """
 
@@ -30,7 +29,7 @@ def car_catalog(cars: DataFrame, car_types: DataFrame, type_id: int | None = Non
     types = car_types.select(F.col("id").alias("_type_id"), F.col("name").alias("type_name"),
                              F.col("icon").alias("type_icon"))
     return (
-        cars.join(F.broadcast(types), F.col("car_type_id") == F.col("_type_id"), "inner")
+        cars.join(types, F.col("car_type_id") == F.col("_type_id"), "inner")
         .drop("_type_id")
         .orderBy("id")
     )
@@ -42,7 +41,7 @@ def fleet_roster(cars: DataFrame, car_types: DataFrame) -> DataFrame:
                              F.col("icon").alias("type_icon"))
     return (
         cars.select("id", "name", "seats", "description", "car_type_id")
-        .join(F.broadcast(types), F.col("car_type_id") == F.col("type_id"), "inner")
+        .join(types, F.col("car_type_id") == F.col("type_id"), "inner")
         .select("id", "name", "seats", "description", "type_id", "type_name", "type_icon")
         .orderBy(F.asc_nulls_last("type_name"), F.asc_nulls_last("name"), "id")
     )

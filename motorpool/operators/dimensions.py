@@ -33,11 +33,11 @@ class Write:
 def unreferenced_rows(car_types: DataFrame, cars: DataFrame, drivers: DataFrame, bookings: DataFrame) -> DataFrame:
     """Car types, cars and drivers nothing references (any booking status counts)."""
     type_refs = cars.select(F.col("car_type_id").alias("id")).unionByName(
-        bookings.select(F.col("car_type_id").alias("id"))).filter(F.col("id").isNotNull())
+        bookings.select(F.col("car_type_id").alias("id")).distinct()).filter(F.col("id").isNotNull())
     free_types = car_types.select("id").distinct().join(type_refs, "id", "left_anti")
-    free_cars = cars.select("id").distinct().join(bookings.select(F.col("car_id").alias("id")), "id", "left_anti")
+    free_cars = cars.select("id").distinct().join(bookings.select(F.col("car_id").alias("id")).distinct(), "id", "left_anti")
     free_drivers = drivers.select("id").distinct().join(
-        bookings.select(F.col("driver_id").alias("id")).filter(F.col("id").isNotNull()), "id", "left_anti")
+        bookings.select(F.col("driver_id").alias("id")).distinct().filter(F.col("id").isNotNull()), "id", "left_anti")
     return (
         free_types.select(F.lit("car_types").alias("table_name"), "id")
         .unionByName(free_cars.select(F.lit("cars").alias("table_name"), "id"))
@@ -137,7 +137,7 @@ def append_cars(cars: DataFrame, car_types: DataFrame, rows: DataFrame, as_of: d
     """Insert cars with name and type required; seats default to 4 when missing or zero, the
     description to empty, available to true.  Rejects: ``missing_field``, ``unknown_type``,
     ``bad_seats`` (outside 1..32767 after the default), ``too_long`` (name over 100)."""
-    types = F.broadcast(car_types.select(F.col("id").alias("car_type_id")).distinct().withColumn("_type_ok", F.lit(True)))
+    types = car_types.select(F.col("id").alias("car_type_id")).distinct().withColumn("_type_ok", F.lit(True))
     seats = F.when(F.col("seats").isNull() | (F.col("seats") == 0), F.lit(DEFAULT_SEATS)).otherwise(F.col("seats"))
     tagged = rows.join(types, "car_type_id", "left").withColumn("seats", seats.cast("int")).withColumn(
         "outcome",
@@ -161,7 +161,7 @@ def append_cars(cars: DataFrame, car_types: DataFrame, rows: DataFrame, as_of: d
 # ---------------------------------------------------------------- full-row edits
 
 def replace_rows(table: DataFrame, edits: DataFrame, editable: list[str], checks: list[tuple[str, Column]],
-                 as_of: dt.datetime | None, order_by: str | None = None) -> Write:
+                 as_of: dt.datetime | None, order_by: str) -> Write:
     """Overwrite every editable column by id; an omitted column arrives as null.  An edit
     breaking a check is rejected whole and leaves the row as it was; of several passing
     edits of one id the last (by ``order_by``) wins.  Unknown ids do nothing.  When the table
@@ -172,11 +172,9 @@ def replace_rows(table: DataFrame, edits: DataFrame, editable: list[str], checks
     known = edits.join(table.select("id").distinct(), "id", "left_semi")
     tagged = known.withColumn("reason", reason)
     passed = tagged.filter(F.col("reason").isNull())
-    if order_by:
-        order = F.col(order_by)
-        winners = passed.groupBy("id").agg(*[F.max_by(F.col(c), order).alias(f"_new_{c}") for c in editable])
-    else:
-        winners = passed.dropDuplicates(["id"]).select("id", *[F.col(c).alias(f"_new_{c}") for c in editable])
+    last = F.max_by(F.struct(*editable), F.col(order_by))
+    winners = passed.groupBy("id").agg(last.alias("_last")).select(
+        "id", *[F.col(f"_last.{c}").alias(f"_new_{c}") for c in editable])
     merged = table.join(winners.withColumn("_edited", F.lit(True)), "id", "left")
     cols = []
     for c in table.columns:
@@ -196,36 +194,41 @@ def _too_long(column: str, limit: int) -> Column:
     return F.length(F.col(column)) > limit
 
 
-def replace_car_types(car_types: DataFrame, edits: DataFrame) -> Write:
+def replace_car_types(car_types: DataFrame, edits: DataFrame, order_by: str) -> Write:
     """Full edits of car types: name required, at most 50 characters and unique; icon required
-    (at most 10 characters).  A name taken by another type, before or after the batch, is a duplicate."""
+    (at most 10 characters).  A name another type holds is a duplicate.  When edits of several
+    types want one new name, the first by ``order_by`` takes it; edits that fail for another
+    reason, or name no type, take nothing."""
     others = car_types.select(F.col("id").alias("_other_id"), F.col("name").alias("_other_name"))
     clash = edits.join(others, (F.col("name") == F.col("_other_name")) & (F.col("id") != F.col("_other_id")), "left_semi") \
         .select("id", "name").withColumn("_clash", F.lit(True))
-    same_batch = edits.groupBy("name").agg(F.count_distinct("id").alias("_ids")).filter(F.col("_ids") > 1) \
-        .select("name", F.lit(True).alias("_batch_clash"))
-    flagged = edits.join(clash, ["id", "name"], "left").join(same_batch, "name", "left")
+    missing = F.col("name").isNull() | F.col("icon").isNull()
+    too_long = _too_long("name", 50) | _too_long("icon", 10)
+    flagged = edits.join(clash.distinct(), ["id", "name"], "left").withColumn("_clash", F.coalesce("_clash", F.lit(False)))
+    takers = flagged.filter(~(missing | too_long | F.col("_clash"))).join(car_types.select("id"), "id", "left_semi") \
+        .groupBy("name").agg(F.min_by("id", order_by).alias("_taker"))
     checks = [
-        ("not_null", F.col("name").isNull() | F.col("icon").isNull()),
-        ("too_long", _too_long("name", 50) | _too_long("icon", 10)),
-        ("duplicate", F.coalesce(F.col("_clash"), F.lit(False)) | F.coalesce(F.col("_batch_clash"), F.lit(False))),
+        ("not_null", missing),
+        ("too_long", too_long),
+        ("duplicate", F.col("_clash") | (F.col("_taker") != F.col("id"))),
     ]
-    return replace_rows(car_types, flagged, ["name", "icon", "description"], checks, None)
+    return replace_rows(car_types, flagged.join(takers, "name", "left"), ["name", "icon", "description"], checks, None,
+                        order_by)
 
 
-def replace_drivers(drivers: DataFrame, edits: DataFrame, as_of: dt.datetime) -> Write:
+def replace_drivers(drivers: DataFrame, edits: DataFrame, as_of: dt.datetime, order_by: str) -> Write:
     """Full edits of drivers: name, phone and available are required; length limits apply."""
     checks = [
         ("not_null", F.col("name").isNull() | F.col("phone").isNull() | F.col("available").isNull()),
         ("too_long", _too_long("name", 100) | _too_long("phone", 20) | _too_long("license", 20)),
     ]
-    return replace_rows(drivers, edits, ["name", "phone", "license", "available", "note"], checks, as_of)
+    return replace_rows(drivers, edits, ["name", "phone", "license", "available", "note"], checks, as_of, order_by)
 
 
-def replace_cars(cars: DataFrame, car_types: DataFrame, edits: DataFrame, as_of: dt.datetime) -> Write:
+def replace_cars(cars: DataFrame, car_types: DataFrame, edits: DataFrame, as_of: dt.datetime, order_by: str) -> Write:
     """Full edits of cars: name, type, seats and available required; the type must exist and
     seats lie in 1..32767."""
-    types = F.broadcast(car_types.select(F.col("id").alias("car_type_id")).distinct().withColumn("_type_ok", F.lit(True)))
+    types = car_types.select(F.col("id").alias("car_type_id")).distinct().withColumn("_type_ok", F.lit(True))
     flagged = edits.join(types, "car_type_id", "left")
     checks = [
         ("not_null", F.col("name").isNull() | F.col("car_type_id").isNull() | F.col("seats").isNull()
@@ -234,16 +237,16 @@ def replace_cars(cars: DataFrame, car_types: DataFrame, edits: DataFrame, as_of:
         ("bad_seats", ~F.col("seats").between(*SEATS_RANGE)),
         ("unknown_type", F.col("_type_ok").isNull()),
     ]
-    return replace_rows(cars, flagged, ["name", "car_type_id", "seats", "available", "description"], checks, as_of)
+    return replace_rows(cars, flagged, ["name", "car_type_id", "seats", "available", "description"], checks, as_of, order_by)
 
 
-def replace_trips(trips: DataFrame, edits: DataFrame, as_of: dt.datetime) -> Write:
+def replace_trips(trips: DataFrame, edits: DataFrame, as_of: dt.datetime, order_by: str) -> Write:
     """Full edits of roster trips from ten text fields: the date must be a real ``yyyy-MM-dd``
     day and passenger, pickup and drop-off present (empty allowed); the six optional texts
     become empty when null; status resets to ``scheduled``; ``updated_at`` becomes ``as_of``."""
     parsed = edits.select(
         "id",
-        *([c for c in edits.columns if c == "_order"]),
+        F.col(order_by).alias("_order"),
         parse_iso_date(F.col("trip_date")).alias("trip_date"),
         F.col("trip_date").alias("_raw_date"),
         *[or_empty(F.col(c)).alias(c) for c in ["car_type_label", "driver_name", "registration_plate", "phone",
@@ -257,7 +260,7 @@ def replace_trips(trips: DataFrame, edits: DataFrame, as_of: dt.datetime) -> Wri
          | F.col("dropoff_location").isNull()),
     ]
     editable = ["trip_date", *[c for c in ROSTER_TEXT_COLUMNS if c != "trip_date"], "status"]
-    return replace_rows(trips, parsed, editable, checks, as_of, "_order" if "_order" in edits.columns else None)
+    return replace_rows(trips, parsed, editable, checks, as_of, "_order")
 
 
 # ---------------------------------------------------------------- roster import and reloads

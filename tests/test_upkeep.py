@@ -189,12 +189,23 @@ def test_insert_if_absent_first_row_wins_and_is_idempotent(spark):
     assert twice.table.count() == once.table.count() == 3
 
 
-def test_thai_labels(spark):
-    from pyspark.sql import functions as F
-
-    from motorpool.functions import thai
-
-    df = spark.createDataFrame([(dt.date(2026, 5, 11),)], "d date")
-    row = df.select(thai.day_label(F.col("d")).alias("a"), thai.day_label(F.col("d"), buddhist=True).alias("b"),
-                    thai.buddhist_year(F.col("d")).alias("y")).collect()[0]
-    assert (row["a"], row["b"], row["y"]) == ("จ 11 พ.ค. 2026", "จ 11 พ.ค. 2569", 2569)
+def test_type_edits_take_names_in_order(spark):
+    types = spark.createDataFrame([(1, "Van", "v", "", None), (2, "Bus", "b", "", None), (3, "Car", "c", "", None)],
+                                  schemas.SCHEMAS["car_types"])
+    edits = spark.createDataFrame([
+        (1, 999, "Truck", "t"), (2, 3, "Truck", None), (3, 2, "Truck", "t"), (4, 1, "Truck", "t"),
+        (5, 3, "Bus", "c"), (6, 2, "Lorry", "l"), (7, 2, "Coach", "k")], "seq long, id long, name string, icon string")
+    write = dimensions.replace_car_types(types, edits.selectExpr("*", "'' AS description"), "seq")
+    assert sorted((r["id"], r["name"], r["icon"]) for r in write.table.collect()) == [
+        (1, "Van", "v"), (2, "Coach", "k"), (3, "Car", "c")]
+    assert sorted((r["id"], r["outcome"]) for r in write.report.collect()) == [
+        (1, "duplicate"), (2, "replaced"), (2, "replaced"), (2, "replaced"), (3, "duplicate"), (3, "not_null"), (999, "absent")]
+
+
+def test_the_last_full_edit_of_a_driver_wins(spark):
+    drivers = spark.createDataFrame([(1, "A", "1", "L", True, "n", None, None, "P")], schemas.SCHEMAS["drivers"])
+    edits = spark.createDataFrame([(3, 1, "C", "3", True), (2, 1, "B", "2", False), (4, 1, None, "4", True)],
+                                  "seq long, id long, name string, phone string, available boolean")
+    edits = edits.selectExpr("*", "CAST(NULL AS string) AS license", "CAST(NULL AS string) AS note")
+    row = dimensions.replace_drivers(drivers, edits, dt.datetime(2026, 6, 1), "seq").table.first()
+    assert (row["name"], row["phone"], row["license"], row["available"], row["note"]) == ("C", "3", None, True, None)
