@@ -1,4 +1,4 @@
-"""Thai calendar labels for schedule headers and the driver page."""
+"""Thai calendar labels for schedule headers."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Short Thai weekday names, Sunday first.
-THAI_WEEKDAYS_SHORT = ["อา", "จ", "อ", "พ", "พฤ", "ศ", "ส"]
+THAI_WEEKDAYS_SHORT = ["อา.", "จ.", "อ.", "พ.", "พฤ.", "ศ.", "ส."]
 
 # Short Thai month names, January first.
 THAI_MONTHS_SHORT = ["ม.ค.", "ก.พ.", "มี.ค.", "เม.ย.", "พ.ค.", "มิ.ย.", "ก.ค.", "ส.ค.", "ก.ย.", "ต.ค.", "พ.ย.", "ธ.ค."]
@@ -27,7 +27,6 @@ def buddhist_year(day: Column) -> Column:
     return F.year(day) + F.lit(BUDDHIST_ERA_OFFSET)
 
 
-def day_label(day: Column, buddhist: bool = False) -> Column:
-    """``<weekday> <day> <month> <year>``, as the driver page heads a day."""
-    year = buddhist_year(day) if buddhist else F.year(day)
-    return F.concat_ws(" ", weekday_label(day), F.dayofmonth(day).cast("string"), month_label(day), year.cast("string"))
+def day_label(day: Column) -> Column:
+    """``<weekday> <day> <month>``, as a schedule sheet heads a day."""
+    return F.concat_ws(" ", weekday_label(day), F.dayofmonth(day).cast("string"), month_label(day))

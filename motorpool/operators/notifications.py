@@ -1,9 +1,10 @@
 """The notification outbox: one message per accepted booking request and one per applied
-status change of a stored booking.  Messages are rows, not text: delivery is not our job."""
+status change of a stored booking, and the text its recipients read.  Delivery is left to
+the chat service."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motorpool.functions.clock import iso_text
@@ -52,3 +53,25 @@ def status_messages(changes: DataFrame, bookings: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("end_text"), F.lit(None).cast("string").alias("pickup_location"),
         F.lit(None).cast("int").alias("repeat_count"),
     )
+
+
+# What the messages call each status.
+STATUS_LABELS = {"pending": "รอดำเนินการ", "confirmed": "✅ ยืนยันแล้ว", "cancelled": "❌ ยกเลิก", "completed": "✔️ เสร็จสิ้น"}
+
+
+def message_texts(outbox: DataFrame) -> DataFrame:
+    """``kind, event_id, message``: each outbox row worded for its chat; null values are left empty."""
+    def line(*parts: str) -> Column:
+        """A line feed and the parts; a part in braces is a column."""
+        return F.concat(F.lit("\n"), *[F.coalesce(p[1:-1], F.lit("")) if p[0] == "{" else F.lit(p) for p in parts])
+
+    driver = F.when(F.col("driver_name").isNotNull(), F.concat(F.lit(" / "), "driver_name")).otherwise("")
+    repeats = F.when(F.col("repeat_count").isNotNull(),
+                     F.concat(F.lit("\n🔁 Recurring ×"), F.col("repeat_count").cast("string"), F.lit(" ครั้ง"))).otherwise("")
+    new = F.concat(line("🚗 จองรถใหม่ #", "{code}"), line("👤 ", "{user_name}"), line("🚘 ", "{car_name}"), driver,
+                   line("📅 ", "{start_text}", " → ", "{end_text}"), line("📍 ", "{pickup_location}"), repeats)
+    labels = F.create_map(*[F.lit(x) for pair in STATUS_LABELS.items() for x in pair])
+    label = F.coalesce(F.try_element_at(labels, "status"), F.lit(""))
+    status = F.concat(line("📋 อัปเดตการจอง #", "{code}"), line("สถานะ: "), label,
+                      line("👤 ", "{user_name}", "  🚗 ", "{car_name}"), line("📅 ", "{start_text}"))
+    return outbox.select("kind", "event_id", F.when(F.col("kind") == "new", new).otherwise(status).alias("message"))

@@ -11,12 +11,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorpool.functions.clock import day_literal, hh_mm, iso_text, monday_of
 from motorpool.functions.statuses import VISIBLE
 from motorpool.functions.text import or_empty
+from motorpool.functions.thai import buddhist_year, day_label
 
 # Cell text for a day strictly inside a multi-day booking.
 THROUGH_MARK = "◄►"
@@ -56,7 +58,7 @@ def car_bookings(bookings: DataFrame, car_id: int, week_start: dt.date | None =
 
 
 def _type_names(car_types: DataFrame) -> DataFrame:
-    return F.broadcast(car_types.select(F.col("id").alias("_type_id"), F.col("name").alias("type_name")))
+    return car_types.select(F.col("id").alias("_type_id"), F.col("name").alias("type_name"))
 
 
 def schedule_export_rows(bookings: DataFrame, cars: DataFrame, car_types: DataFrame,
@@ -122,13 +124,17 @@ def weekly_grids(bookings: DataFrame, car_types: DataFrame, first_monday: dt.dat
     return exploded.select("week_start", *_grid_columns(F.col("week_start")))
 
 
-def export_schedule(grids: DataFrame, path: str, fmt: str = "parquet", partitions: int | None = None) -> None:
+def export_schedule(grids: DataFrame, path: str, fmt: str = "parquet", partitions: int | None = None,
+                    weeks: tuple[dt.date, dt.date] | None = None) -> None:
     """Write grids partitioned by week; a rerun replaces the weeks it writes, not others.
 
     Rows are range-partitioned on (week, id) before the write: each task writes a
     contiguous run of weeks, so the file count stays near the task count instead of tasks
-    times weeks, and a busy week is still split over several tasks by the id bound.
+    times weeks, and a busy week is still split over several tasks by the id bound.  With
+    ``weeks``, the first and last Monday of the export, a week in that range that has no rows
+    any more is overwritten with none.
     """
+    stale = _weeks_at(grids.sparkSession, path, fmt, weeks) - _weeks_in(grids) if weeks else set()
     n = partitions or int(grids.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
         grids.repartitionByRange(n, "week_start", "id")
@@ -138,3 +144,36 @@ def export_schedule(grids: DataFrame, path: str, fmt: str = "parquet", partition
         .format(fmt)
         .save(path)
     )
+    for week in sorted(stale):
+        grids.drop("week_start").limit(0).write.mode("overwrite").format(fmt).save(f"{path}/week_start={week}")
+
+
+def _weeks_in(grids: DataFrame) -> set[str]:
+    return {str(row.week_start) for row in grids.select("week_start").distinct().collect()}
+
+
+def _weeks_at(spark: SparkSession, path: str, fmt: str, weeks: tuple[dt.date, dt.date]) -> set[str]:
+    """The weeks within the given Mondays that the folder holds rows of."""
+    try:
+        held = spark.read.format(fmt).schema("week_start date").load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return set()
+    return _weeks_in(held.filter(F.col("week_start").between(*map(day_literal, weeks))))
+
+
+# "Weekly car schedule", the title of every exported sheet.
+SHEET_TITLE = "ตารางรถประจำสัปดาห์"
+
+
+def schedule_headers(bookings: DataFrame, first_monday: dt.date, last_monday: dt.date) -> DataFrame:
+    """Title and day headings of every exported week that has a visible booking."""
+    lo, hi = monday_of(F.col("start_date")), monday_of(F.col("end_date"))
+    spans = bookings.filter(F.col("status").isin(*VISIBLE) & (lo <= hi)).select(lo.alias("lo"), hi.alias("hi")).distinct()
+    weeks = spans.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 7 DAYS"))).alias("week_start")).distinct().filter(
+        F.col("week_start").between(day_literal(first_monday), day_literal(last_monday)))
+    days = {f"day_{k}": day_label(F.date_add("week_start", k)) for k in range(7)}
+    title = F.concat(F.lit(f"{SHEET_TITLE}  "), days["day_0"], F.lit(" – "), days["day_6"], F.lit(" "),
+                     buddhist_year(F.col("week_start")).cast("string"))
+    return weeks.select("week_start", title.alias("title"), *[label.alias(name) for name, label in days.items()])

@@ -97,6 +97,13 @@ def booking_notifications(spark: SparkSession, root: str, out_dir: str | None =
     return spark.read.schema(messages.schema).parquet(f"{folder}/outbox")
 
 
+def notification_messages(spark: SparkSession, root: str) -> DataFrame:
+    """The chat messages for new bookings and status updates, as their recipients read them."""
+    from motorpool.operators import notifications
+
+    return notifications.message_texts(booking_notifications(spark, root))
+
+
 def admission_outcome_mix(spark: SparkSession, root: str) -> DataFrame:
     """How the request batch fared: requests per week and outcome, with each outcome's share."""
     result = _admit(spark, root)

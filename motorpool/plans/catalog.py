@@ -41,9 +41,8 @@ def lookup_users_by_email(spark: SparkSession, root: str) -> DataFrame:
 
 def lookup_bookings_by_id(spark: SparkSession, root: str) -> DataFrame:
     """The stored bookings named by status updates, once per id."""
-    bookings = load_table(spark, root, "bookings").dropDuplicates(["id"])
-    found = catalog.lookup(bookings, "id", load_table(spark, root, "status_changes"))
-    return found.select("id", "user_name", "car_name", "start_date", "start_time", "status")
+    found = catalog.lookup(load_table(spark, root, "bookings"), "id", load_table(spark, root, "status_changes"))
+    return found.dropDuplicates(["id"]).select("id", "user_name", "car_name", "start_date", "start_time", "status")
 
 
 def list_user_bookings(spark: SparkSession, root: str, user_id: int = USER_ID) -> DataFrame:

@@ -51,6 +51,12 @@ def export_schedule_weeks(spark: SparkSession, root: str, first_monday=EXPORT_FI
     grids = schedule.weekly_grids(load_table(spark, root, "bookings"), load_table(spark, root, "car_types"),
                                   first_monday, last_monday)
     path = output_folder(spark, "schedule-weeks", out_dir)
-    schedule.export_schedule(grids, path)
+    schedule.export_schedule(grids, path, weeks=(first_monday, last_monday))
     back = spark.read.schema(WEEKLY_GRID_SCHEMA).parquet(path)
     return back.select("week_start", *GRID_COLUMNS)
+
+
+def schedule_headers(spark: SparkSession, root: str, first_monday=EXPORT_FIRST_MONDAY,
+                     last_monday=EXPORT_LAST_MONDAY) -> DataFrame:
+    """Thai title and day headings for the sheet of every exported week."""
+    return schedule.schedule_headers(load_table(spark, root, "bookings"), first_monday, last_monday)

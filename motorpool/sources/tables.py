@@ -64,9 +64,11 @@ def load_jdbc_table(spark: SparkSession, url: str, name: str, properties: dict[s
     for key, value in (properties or {}).items():
         reader = reader.option(key, value)
     if partition_column:
-        lower, upper = bounds if bounds else (0, 0)
+        if bounds is None or partitions is None:
+            raise ValueError("a partitioned read needs the column's bounds and a number of partitions")
+        lower, upper = bounds
         reader = (reader.option("partitionColumn", partition_column).option("lowerBound", lower)
-                  .option("upperBound", upper).option("numPartitions", partitions or 8))
+                  .option("upperBound", upper).option("numPartitions", partitions))
     df = reader.load()
     check_schema(name, df.schema, declared)
     return df.select(*declared.fieldNames())

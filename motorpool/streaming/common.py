@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.errors import AnalysisException
 
 
-def source_path(path: str) -> str:
+def source_path(spark: SparkSession, path: str) -> str:
     """A file stream reads a folder of arriving files; a single stored table file is read
     through a one-name glob, since the file source needs a folder as its base."""
     trimmed = path.rstrip("/")
-    if os.path.isfile(trimmed):
-        folder, name = os.path.split(trimmed)
+    stored = spark._jvm.org.apache.hadoop.fs.Path(trimmed)
+    store = stored.getFileSystem(spark._jsc.hadoopConfiguration())
+    if store.exists(stored) and store.getFileStatus(stored).isFile():
+        folder, name = trimmed.rsplit("/", 1)
         return f"{folder}/{{{name}}}"
     return trimmed
 
@@ -24,7 +24,7 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, max_files_pe
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_path(path))
+    return reader.parquet(source_path(spark, path))
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
@@ -37,7 +37,9 @@ def read_batches(spark: SparkSession, folder: str, schema: StructType, before: i
     full = StructType(list(schema.fields) + [StructField("batch", LongType())])
     try:
         rows = spark.read.schema(full).parquet(folder)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], full)
     if before is not None:
         rows = rows.filter(F.col("batch") < F.lit(before))

@@ -62,3 +62,29 @@ def test_weekly_export_as_csv_reads_back(spark, scratch):
     back = spark.read.schema(schedule_jobs.WEEKLY_GRID_SCHEMA).option("emptyValue", "").csv(path)
     assert back.count() == grids.count()
     assert back.select("week_start", "id").distinct().count() == grids.count()
+
+
+def test_weekly_export_forgets_weeks_without_bookings(spark, scratch):
+    from motorpool.sources import load_table
+
+    root, path = table_folder("sf0.01"), str(scratch / "weeks-gone")
+    bookings, types = load_table(spark, root, "bookings"), load_table(spark, root, "car_types")
+    weeks = dt.date(2026, 5, 4), dt.date(2026, 5, 11)
+    grids = lambda rows, last: schedule.weekly_grids(rows, types, weeks[0], last)
+    schedule.export_schedule(grids(bookings, dt.date(2026, 5, 18)), path, weeks=(weeks[0], dt.date(2026, 5, 18)))
+    outside = grids(bookings, dt.date(2026, 5, 18)).filter("week_start = '2026-05-18'").count()
+    left = grids(bookings.filter("end_date < '2026-05-11'"), weeks[1])
+    schedule.export_schedule(left, path, weeks=weeks)
+    back = spark.read.schema(schedule_jobs.WEEKLY_GRID_SCHEMA).parquet(path)
+    counts = {str(r["week_start"]): r["count"] for r in back.groupBy("week_start").count().collect()}
+    assert counts == {"2026-05-04": left.count(), "2026-05-18": outside} and outside
+
+
+def test_headers_name_every_exported_week(spark):
+    root = table_folder("sf0.01")
+    rows = {str(r["week_start"]): r for r in schedule_jobs.schedule_headers(spark, root).collect()}
+    weeks = schedule_jobs.export_schedule_weeks(spark, root).select("week_start").distinct().collect()
+    assert set(rows) == {str(r["week_start"]) for r in weeks}
+    row = rows["2026-05-11"]
+    assert (row["day_0"], row["day_6"]) == ("จ. 11 พ.ค.", "อา. 17 พ.ค.")
+    assert row["title"] == "ตารางรถประจำสัปดาห์  จ. 11 พ.ค. – อา. 17 พ.ค. 2569"

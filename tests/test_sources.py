@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
 from motorpool.sources import load_table
@@ -29,3 +30,30 @@ def test_retyped_column_fails(spark, scratch):
     cars.withColumn("seats", F.col("seats").cast("string")).write.parquet(f"{root}/cars.parquet")
     with pytest.raises(SchemaMismatch, match="seats is string"):
         load_table(spark, root, "cars")
+
+
+def test_only_a_missing_folder_of_batches_is_empty(spark, scratch):
+    from pyspark.errors import AnalysisException
+
+    from motorpool.streaming.common import read_batches
+
+    schema = T.StructType([T.StructField("id", T.LongType())])
+    assert read_batches(spark, str(scratch / "no-batches"), schema).count() == 0
+    spark.range(3).write.parquet(str(scratch / "batches" / "batch=0"))
+    assert read_batches(spark, str(scratch / "batches"), schema).count() == 3
+    with pytest.raises(AnalysisException):
+        read_batches(spark, str(scratch / "batches"), T.StructType([T.StructField("id", T.LongType())] * 2))
+
+
+def test_messages_read_as_sent(spark):
+    from motorpool.operators import notifications
+
+    outbox = spark.createDataFrame([
+        ("new", 1, "#BK1", None, "Ann", "Van", None, "2026-05-11 09:00", "2026-05-11 10:00", "Gate", 3),
+        ("status", 2, "BK2", "confirmed", "Bo", "Bus", None, "2026-05-12 09:00:00", None, None, None),
+    ], "kind string, event_id long, code string, status string, user_name string, car_name string, driver_name string, "
+       "start_text string, end_text string, pickup_location string, repeat_count int")
+    texts = {r["kind"]: r["message"] for r in notifications.message_texts(outbox).collect()}
+    assert texts["new"].split("\n") == ["", "🚗 จองรถใหม่ ##BK1", "👤 Ann", "🚘 Van", "📅 2026-05-11 09:00 → 2026-05-11 10:00",
+                                       "📍 Gate", "🔁 Recurring ×3 ครั้ง"]
+    assert texts["status"].split("\n") == ["", "📋 อัปเดตการจอง #BK2", "สถานะ: ✅ ยืนยันแล้ว", "👤 Bo  🚗 Bus", "📅 2026-05-12 09:00:00"]
