@@ -26,12 +26,7 @@ _WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\
 _ONLY_SPLIT = "\x1c\x1d\x1e\x1f"
 _NEVER = np.iinfo(np.int32).max
 _WORDS_AT_ONCE = 16_384  # words merged together; their arrays then stay in the processor's cache
-_MOST_WORDS = 600_000  # words remembered at once; others are encoded again when they return
-
-
-def read_vocabulary(path: str) -> str:
-    """The tokenizer file's text, read where the job starts so that tasks need no such file."""
-    return Path(path).read_text(encoding="utf-8")
+_MOST_WORDS = 400_000  # words remembered at once; others are encoded again when they return
 
 
 def _byte_letters() -> list[str]:
@@ -41,32 +36,37 @@ def _byte_letters() -> list[str]:
     return [chr(b if b in visible else next(free)) for b in range(256)]
 
 
+def read_vocabulary(path: str) -> dict:
+    """The tokenizer file as sorted tables, built once where the job starts and shared by all tasks."""
+    spec = json.loads(Path(path).read_text(encoding="utf-8"))
+    model, added = spec["model"], spec["added_tokens"]
+    ids, end, letters = model["vocab"], model["end_of_word_suffix"] or "", _byte_letters()
+    size = max(max(ids.values()), *(t["id"] for t in added)) + 1
+    tokens = [""] * size
+    for token, i in [*ids.items(), *((t["content"], t["id"]) for t in added)]:
+        tokens[i] = token
+    merges = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
+    pairs = np.array([ids[a] * size + ids[b] for a, b in merges], np.int64)
+    order = np.argsort(pairs, kind="stable")
+    return {
+        "size": size, "tokens": pa.array(tokens), "special": {t["content"]: t["id"] for t in added},
+        "inner": np.array([ids[x] for x in letters]), "final": np.array([ids[x + end] for x in letters]),
+        "pairs": pairs[order], "ranks": order.astype(np.int32),
+        "made": np.array([ids[a + b] for a, b in merges], np.int64)[order],
+        "split": spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"],
+    }
+
+
 class WordEncoder:
     """Encodes and decodes with a word-level BPE file: lower case, byte letters, marked word ends."""
 
-    def __init__(self, vocabulary: str):
+    def __init__(self, vocabulary: dict):
         import regex
 
-        spec = json.loads(vocabulary)
-        model = spec["model"]
-        ids = model["vocab"]
-        self.size = max(max(ids.values()), *(t["id"] for t in spec["added_tokens"])) + 1
-        self.tokens = [""] * self.size
-        for token, i in ids.items():
-            self.tokens[i] = token
-        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        for token, i in self.special.items():
-            self.tokens[i] = token
-        end = model["end_of_word_suffix"] or ""
-        letters = _byte_letters()
-        self.inner = np.array([ids[x] for x in letters])
-        self.final = np.array([ids[x + end] for x in letters])
-        merges = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
-        pairs = np.array([ids[a] * self.size + ids[b] for a, b in merges], np.int64)
-        order = np.argsort(pairs, kind="stable")
-        self.pairs, self.ranks = pairs[order], order.astype(np.int32)
-        self.made = np.array([ids[a + b] for a, b in merges], np.int64)[order]
-        split = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"].replace("\\s", _WHITE)
+        self.size, self.tokens, self.special = (vocabulary[k] for k in ("size", "tokens", "special"))
+        self.inner, self.final = vocabulary["inner"], vocabulary["final"]
+        self.pairs, self.ranks, self.made = (vocabulary[k] for k in ("pairs", "ranks", "made"))
+        split = vocabulary["split"].replace("\\s", _WHITE)
         self.pieces = regex.compile(f"\n|{split}").findall
         self.marks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split
         self.words_of = regex.compile(f"[^{_WHITE}]+").findall
@@ -103,7 +103,7 @@ class WordEncoder:
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The texts of the tokens, joined by spaces, as the file names no decoder."""
-        tokens = pa.array(self.tokens).take(ids.values)
+        tokens = self.tokens.take(ids.values)
         return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, tokens), " ")
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
