@@ -48,6 +48,12 @@ def instant(day: Column, hms: Column) -> Column:
     )
 
 
+def wall_seconds(day: Column, hms: Column) -> Column:
+    """Wall-clock seconds from 1970-01-01 to a date and a valid ``HH:mm:ss`` text."""
+    part = [F.substring(hms, first, 2).try_cast("long") for first in (1, 4, 7)]
+    return F.unix_date(day).cast("long") * 86_400 + part[0] * 3600 + part[1] * 60 + part[2]
+
+
 def started_days(start_ts: Column, end_ts: Column) -> Column:
     """Number of started 24-hour periods of [start, end), at least 1."""
     seconds = F.timestamp_diff("SECOND", start_ts, end_ts)

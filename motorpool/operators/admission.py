@@ -3,19 +3,13 @@ order-dependent acceptance of a whole batch of requests.
 
 Acceptance depends on order: a request conflicts with stored blocking bookings and with
 every slot (base and weekly repeats) of *earlier accepted* requests of the same car.  If A
-blocks B and B blocks C, A and C are accepted, so a plain self-join would be wrong.  The
-batch is decided in rounds of joins instead of one sequential pass per car:
+blocks B and B blocks C, A and C are accepted, so a plain self-join would be wrong.
 
 1. Validation and the stored-booking conflict are order-free: a ``when`` chain and a
    bucketed interval semi-join.
-2. The remaining candidates form a graph with an edge e -> r when e comes first and some
-   slot of e overlaps r's base slot (again a bucketed interval join).
-3. Each round accepts every undecided candidate whose predecessors are all rejected, and
-   rejects every undecided candidate with an accepted predecessor.  The earliest undecided
-   candidate always resolves, so every round makes progress; the round count is the
-   longest chain of mutually blocking requests, not the batch size.  The small state table
-   is checkpointed each round to keep the lineage short.
-4. Accepted slots get dense ids in judging order then slot order.
+2. The remaining requests are judged in order, car by car and week by week (see
+   ``first_come``).
+3. Accepted slots get dense ids in judging order then slot order.
 
 No step gathers a car's requests into one task or group.
 """
@@ -33,13 +27,16 @@ from motorpool.functions.clock import (
     parse_iso_date,
     started_days,
     strict_hms,
+    wall_seconds,
     weekday_sunday0,
 )
 from motorpool.functions.statuses import BLOCKING
 from motorpool.functions.text import blank, or_default
+from motorpool.operators.first_come import first_come
 from motorpool.operators.ids import assign_dense_ids, next_id_after
-from motorpool.operators.intervals import overlap_join
-from motorpool.session import checkpoint_dir, cut_lineage
+from motorpool.operators.intervals import overlap_join, overlapping
+from motorpool.session import cut_lineage
+from motorpool.sources.schemas import BOOKINGS
 
 RECURRENCE_WEEKS = 8
 
@@ -157,8 +154,15 @@ def booking_conflicts(requests: DataFrame, bookings: DataFrame) -> DataFrame:
 
 def free_requests(requests: DataFrame, bookings: DataFrame) -> DataFrame:
     """Checkable requests that no stored blocking booking of their car overlaps."""
-    conflicted = booking_conflicts(requests, bookings).select("request_id")
-    return checkable_requests(requests).join(conflicted, "request_id", "left_anti").select("request_id", "car_id")
+    checkable = checkable_requests(requests)
+    return checkable.join(_taken(checkable, requests, bookings), "request_id", "left_anti").select("request_id", "car_id")
+
+
+def _taken(checkable: DataFrame, requests: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Ids of the checkable requests that some stored blocking booking overlaps."""
+    stored = blocking_intervals(within_envelope(bookings, requests))
+    return overlapping(checkable, stored, "car_id", ("r_start", "r_end"), ("b_start", "b_end"),
+                       literal_right=True).select("request_id").distinct()
 
 
 def double_bookings(bookings: DataFrame) -> DataFrame:
@@ -262,74 +266,30 @@ class Admission:
     rows: DataFrame  # one row per inserted slot, booking columns plus request_id and slot_no
 
 
-def _decide(candidates: DataFrame, edges: DataFrame) -> DataFrame:
-    """``request_id, state`` (accepted or conflict) for every candidate.
-
-    A candidate no earlier candidate can block is accepted outright; only requests that
-    appear in some edge take part in the rounds, so the round state grows with the number
-    of conflicts, not with the batch.  Every round decides at least the earliest undecided
-    request, so the rounds end.
-    """
-    involved = edges.select(F.col("earlier").alias("request_id")).unionByName(
-        edges.select(F.col("later").alias("request_id"))).distinct()
-    state = cut_lineage(involved.select("request_id", F.lit("undecided").alias("state")))
-    while True:
-        undecided = state.filter(F.col("state") == "undecided")
-        if undecided.isEmpty():
-            break
-        preds = (
-            edges.join(undecided.select(F.col("request_id").alias("later")), "later", "left_semi")
-            .join(state.select(F.col("request_id").alias("earlier"), F.col("state").alias("pred_state")), "earlier")
-            .groupBy("later")
-            .agg(F.max(F.col("pred_state") == ACCEPTED).alias("blocked"),
-                 F.max(F.col("pred_state") == "undecided").alias("waiting"))
-        )
-        state = cut_lineage(
-            state.join(preds.withColumnRenamed("later", "request_id"), "request_id", "left")
-            .select(
-                "request_id",
-                F.when(F.col("state") != "undecided", F.col("state"))
-                .when(F.coalesce(F.col("blocked"), F.lit(False)), F.lit(CONFLICT))
-                .when(F.coalesce(F.col("waiting"), F.lit(False)), F.lit("undecided"))
-                .otherwise(F.lit(ACCEPTED))
-                .alias("state"),
-            )
-        )
-    return candidates.select("request_id").join(state, "request_id", "left").select(
-        "request_id", F.coalesce(F.col("state"), F.lit(ACCEPTED)).alias("state"))
+def judge_requests(requests: DataFrame, bookings: DataFrame, cars: DataFrame, car_types: DataFrame,
+                   users: DataFrame, order_by: str = "requested_at") -> DataFrame:
+    """Every distinct request with its parsed interval and its ``outcome``, judged in
+    ``(order_by, request_id)`` order against stored and newly accepted bookings."""
+    validated = cut_lineage(validate_requests(requests, cars, car_types, users))
+    valid = validated.filter(F.col("failure").isNull())
+    checkable = valid.select("request_id", "car_id", F.col("start_ts").alias("r_start"), F.col("end_ts").alias("r_end"))
+    slots = expand_slots(valid.join(_taken(checkable, requests, bookings), "request_id", "left_anti"))
+    decided = first_come(slots.select(
+        F.col("car_id").alias("resource"), "request_id", F.col(order_by).alias("judged_at"),
+        (F.col("slot_no") > 0).alias("repeat"), wall_seconds(F.col("slot_start"), F.col("st")).alias("start"),
+        wall_seconds(F.col("slot_end"), F.col("et")).alias("end")))
+    outcome = F.coalesce(F.col("failure"), F.when(F.col("granted"), F.lit(ACCEPTED)).otherwise(F.lit(CONFLICT)))
+    return validated.join(decided, "request_id", "left").withColumn("outcome", outcome).drop("failure", "granted")
 
 
 def admit_bookings(requests: DataFrame, bookings: DataFrame, cars: DataFrame, car_types: DataFrame,
                    drivers: DataFrame, users: DataFrame, order_by: str = "requested_at",
                    first_id: Column | int | None = None) -> Admission:
-    """Judge every distinct request in ``(order_by, request_id)`` order against stored and
-    newly accepted bookings; accepted requests insert their slots as pending bookings."""
-    checkpoint_dir(requests.sparkSession)
-    validated = cut_lineage(validate_requests(requests, cars, car_types, users))
-    valid = validated.filter(F.col("failure").isNull())
-    stored = blocking_intervals(within_envelope(bookings, requests))
-    against_stored = overlap_join(
-        valid.select("request_id", "car_id", F.col("start_ts").alias("r_start"), F.col("end_ts").alias("r_end")),
-        stored, "car_id", ("r_start", "r_end"), ("b_start", "b_end"), literal_right=True,
-    ).select("request_id").distinct()
-    candidates = cut_lineage(valid.join(against_stored, "request_id", "left_anti").withColumn(
-        "_order", F.struct(F.col(order_by), F.col("request_id"))))
-
-    slots = expand_slots(candidates).withColumn("s_start", instant(F.col("slot_start"), F.col("st"))) \
-        .withColumn("s_end", instant(F.col("slot_end"), F.col("et")))
-    earlier = slots.select(F.col("request_id").alias("earlier"), "car_id", F.col("_order").alias("e_order"),
-                           "s_start", "s_end")
-    later = candidates.select(F.col("request_id").alias("later"), "car_id", F.col("_order").alias("l_order"),
-                              F.col("start_ts").alias("l_start"), F.col("end_ts").alias("l_end"))
-    edges = overlap_join(earlier, later, "car_id", ("s_start", "s_end"), ("l_start", "l_end"),
-                         extra=F.col("e_order") < F.col("l_order")).select("earlier", "later").distinct()
-    edges = cut_lineage(edges)
-    decided = _decide(candidates, edges)
-
-    accepted = candidates.join(decided.filter(F.col("state") == ACCEPTED).select("request_id"), "request_id", "left_semi")
-    enriched = enrich_requests(accepted.select(*requests.columns, "sd", "ed", "st", "et", "start_ts", "end_ts"),
-                               cars, car_types, drivers, users)
-    accepted_slots = expand_slots(enriched)
+    """Judge every distinct request (see ``judge_requests``); accepted ones insert their slots
+    as pending bookings."""
+    judged = cut_lineage(judge_requests(requests, bookings, cars, car_types, users, order_by))
+    accepted = judged.filter(F.col("outcome") == ACCEPTED).drop("outcome")
+    accepted_slots = expand_slots(enrich_requests(accepted, cars, car_types, drivers, users))
     start = first_id if first_id is not None else next_id_after(bookings)
     numbered = assign_dense_ids(accepted_slots, [order_by, "request_id", "slot_no"], start)
     rows = numbered.select(
@@ -343,15 +303,7 @@ def admit_bookings(requests: DataFrame, bookings: DataFrame, cars: DataFrame, ca
     )
 
     first_ids = rows.filter(F.col("slot_no") == 0).select("request_id", F.col("id").alias("first_booking_id"))
-    outcome = (
-        validated.select("request_id", "failure", "recurring", "recurring_days")
-        .join(against_stored.withColumn("_stored_conflict", F.lit(True)), "request_id", "left")
-        .join(decided, "request_id", "left")
-        .join(first_ids, "request_id", "left")
-        .withColumn("outcome", F.coalesce(F.col("failure"), F.when(F.col("_stored_conflict"), F.lit(CONFLICT)),
-                                          F.col("state")))
-    )
-    outcomes = outcome.select(
+    outcomes = judged.join(first_ids, "request_id", "left").select(
         "request_id", "outcome", "first_booking_id",
         F.when(F.col("outcome") == ACCEPTED, slot_count(F.col("recurring"), F.col("recurring_days")))
         .otherwise(0).cast("int").alias("slots"),
@@ -359,16 +311,9 @@ def admit_bookings(requests: DataFrame, bookings: DataFrame, cars: DataFrame, ca
     return Admission(outcomes=outcomes, rows=rows)
 
 
-BOOKING_COLUMNS = [
-    "id", "car_id", "car_name", "car_type_id", "car_type_name", "car_type_icon", "driver_id", "driver_name",
-    "user_id", "user_name", "user_email", "start_date", "start_time", "end_date", "end_time", "days",
-    "pickup_location", "dropoff_location", "notes", "status", "created_at", "updated_at",
-]
-
-
 def as_booking_rows(rows: DataFrame) -> DataFrame:
     """Admitted slot rows in the bookings table's column order (``updated_at`` = ``created_at``)."""
-    return rows.withColumn("updated_at", F.col("created_at")).select(*BOOKING_COLUMNS)
+    return rows.withColumn("updated_at", F.col("created_at")).select(*BOOKINGS.names)
 
 
 def outcome_mix(requests: DataFrame, outcomes: DataFrame) -> DataFrame:

@@ -56,3 +56,16 @@ def overlap_join(left: DataFrame, right: DataFrame, key: str, left_span: tuple[s
     if extra is not None:
         cond = cond & extra
     return lb.join(rb, [key, "_bucket"], "inner").filter(cond).drop("_bucket")
+
+
+def overlapping(left: DataFrame, right: DataFrame, key: str, left_span: tuple[str, str],
+                right_span: tuple[str, str], bucket_days: int = 1, literal_right: bool = False) -> DataFrame:
+    """Rows of ``left`` that some row of ``right`` with equal ``key`` overlaps, by the rule of
+    ``overlap_join`` but without its pairs; a row appears once per bucket of such an overlap."""
+    ls, le = left_span
+    rs, re = right_span
+    lb = with_buckets(left, ls, le, bucket_days)
+    rb = with_buckets(right, rs, re, bucket_days, literal=literal_right).select(
+        F.col(key).alias("_key"), F.col("_bucket").alias("_other"), rs, re)
+    same = (F.col(key) == F.col("_key")) & (F.col("_bucket") == F.col("_other"))
+    return lb.join(rb, same & (F.col(ls) < F.col(re)) & (F.col(rs) < F.col(le)), "left_semi").drop("_bucket")

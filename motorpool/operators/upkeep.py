@@ -18,12 +18,9 @@ from pyspark.sql import types as T
 
 from motorpool.functions.statuses import BOOKING_STATUSES
 from motorpool.session import cut_lineage
+from motorpool.sources.schemas import BOOKINGS
 
-BOOKING_COLUMNS = [
-    "id", "car_id", "car_name", "car_type_id", "car_type_name", "car_type_icon", "driver_id", "driver_name",
-    "user_id", "user_name", "user_email", "start_date", "start_time", "end_date", "end_time", "days",
-    "pickup_location", "dropoff_location", "notes", "status", "created_at", "updated_at",
-]
+BOOKING_COLUMNS = BOOKINGS.names
 
 # Booking columns a partial edit may set; the ones that may be set to null.
 PATCHABLE = ["car_id", "driver_id", "driver_name", "start_date", "start_time", "end_date", "end_time",

@@ -106,5 +106,8 @@ def notification_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def admission_outcome_mix(spark: SparkSession, root: str) -> DataFrame:
     """How the request batch fared: requests per week and outcome, with each outcome's share."""
-    result = _admit(spark, root)
-    return admission.outcome_mix(load_table(spark, root, "booking_requests"), result.outcomes)
+    requests = load_table(spark, root, "booking_requests")
+    judged = admission.judge_requests(
+        requests, load_table(spark, root, "bookings"), load_table(spark, root, "cars"),
+        load_table(spark, root, "car_types"), load_table(spark, root, "users"))
+    return admission.outcome_mix(requests, judged.select("request_id", "outcome"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from motorpool.operators import admission
 from motorpool.plans import admission as admission_jobs
+from motorpool.session import cut_lineage
 from motorpool.sources import load_table
 from motorpool.sources import schemas
 from tests.conftest import table_folder
@@ -141,6 +142,44 @@ def test_chain_in_one_batch_accepts_first_and_third(spark):
     assert ids == {1: 2, 2: None, 3: 3}
 
 
+def test_long_chain_takes_few_rounds(spark, monkeypatch):
+    # Each request overlaps the next, so every second one is accepted.
+    from motorpool.operators import first_come
+
+    rounds = []
+    monkeypatch.setattr(first_come, "cut_lineage", lambda df: rounds.append(1) or cut_lineage(df))
+    rows = [(1, i, i, False, i * 3000, i * 3000 + 3600) for i in range(200)]
+    slots = spark.createDataFrame(rows, "resource long, request_id long, judged_at long, repeat boolean, start long, end long")
+    got = {r["request_id"]: r["granted"] for r in first_come.first_come(slots).collect()}
+    assert got == {i: i % 2 == 0 for i in range(200)}
+    assert len(rounds) <= 5
+
+
+def test_first_come_equals_one_by_one_judging(spark):
+    import random
+
+    from motorpool.operators.first_come import BLOCK_SECONDS, first_come
+
+    pick = random.Random(5)
+    rows = []
+    for rid in range(1500):
+        car, start = pick.choice([1, 1, 1, 2, 3]), pick.randrange(12 * BLOCK_SECONDS)
+        length = pick.choice([600, 7200, 86_400, BLOCK_SECONDS, 3 * BLOCK_SECONDS]) if rid % 5 == 0 else 3600
+        length = 250_000_000_000 if rid == 1400 else length  # ends thousands of years later
+        shifts = [0, *(w * BLOCK_SECONDS + 86_400 for w in range(1, 9))] if rid % 3 == 0 else [0]
+        rows += [(car, rid, rid // 4, n > 0, start + s, start + s + length) for n, s in enumerate(shifts)]
+    want, taken = {}, {1: [], 2: [], 3: []}
+    for rid in range(1500):
+        mine = [r for r in rows if r[1] == rid]
+        car, start, end = mine[0][0], mine[0][4], mine[0][5]
+        want[rid] = not any(s < end and start < e for s, e in taken[car])
+        if want[rid]:
+            taken[car] += [(r[4], r[5]) for r in mine]
+    pick.shuffle(rows)
+    slots = spark.createDataFrame(rows, "resource long, request_id long, judged_at long, repeat boolean, start long, end long")
+    assert {r["request_id"]: r["granted"] for r in first_come(slots).collect()} == want
+
+
 def test_validation_order_and_unknown_driver(spark):
     reqs = _requests(spark, [dict(end_time="09:00"),
                              dict(pickup_location="", driver_id=None),
