@@ -39,7 +39,7 @@ def apply_status_changes_stream(spark: SparkSession, root: str, out_dir: str | N
 def admit_bookings_stream(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Admission run as a stream over the request table; returns the final outcomes."""
     folder = output_folder(spark, "admission-stream", out_dir)
-    query = admission_stream.start_admission(spark, _tables(spark, root), table_path(root, "booking_requests"),
+    query = admission_stream.start_admission(spark, lambda: _tables(spark, root), table_path(root, "booking_requests"),
                                              f"{folder}/sink", f"{folder}/checkpoint")
     query.awaitTermination()
     return admission_stream.read_outcomes(spark, f"{folder}/sink")
@@ -48,13 +48,12 @@ def admit_bookings_stream(spark: SparkSession, root: str, out_dir: str | None =
 def booking_notifications_stream(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The notification outbox kept current from request and status-change streams."""
     folder = output_folder(spark, "notification-stream", out_dir)
-    tables = _tables(spark, root)
     # The two streams are independent (status messages read only stored bookings), so they
     # run side by side.
-    requests = admission_stream.start_admission(spark, tables, table_path(root, "booking_requests"),
+    requests = admission_stream.start_admission(spark, lambda: _tables(spark, root), table_path(root, "booking_requests"),
                                                 f"{folder}/sink", f"{folder}/checkpoint-requests",
                                                 outbox=f"{folder}/outbox")
-    changes = admission_stream.start_status_messages(spark, tables["bookings"], table_path(root, "status_changes"),
+    changes = admission_stream.start_status_messages(spark, load_table(spark, root, "bookings"), table_path(root, "status_changes"),
                                                      f"{folder}/outbox", f"{folder}/checkpoint-changes")
     requests.awaitTermination()
     changes.awaitTermination()

@@ -8,6 +8,7 @@ read; they return the rows read back from what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from motorpool.operators import dimensions, upkeep
 from motorpool.plans.params import AS_OF
@@ -21,15 +22,17 @@ def _write(df: DataFrame, path: str) -> DataFrame:
 
 
 def apply_status_changes(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Merge admin status updates: writes ``bookings`` and ``rejects``; returns id, status,
-    updated_at and the number of applied changes per booking."""
-    bookings, rejects = upkeep.apply_status_changes(load_table(spark, root, "bookings"),
-                                                    load_table(spark, root, "status_changes"))
+    """Merge admin status updates: writes ``bookings``, ``rejects`` and ``applied_changes`` (the
+    number per changed booking); returns id, status, updated_at and that number per booking."""
+    stored, changes = load_table(spark, root, "bookings"), load_table(spark, root, "status_changes")
+    bookings, rejects = upkeep.apply_status_changes(stored, changes)
+    valid, _ = upkeep.valid_status_changes(stored, changes)
     folder = output_folder(spark, "status-changes", out_dir)
     _write(rejects, f"{folder}/rejects")
-    merged = _write(bookings, f"{folder}/bookings_with_counts")
-    merged.drop("applied_changes").write.parquet(f"{folder}/bookings")
-    return merged.select("id", "status", "updated_at", "applied_changes")
+    counts = _write(upkeep.latest_status(valid).select("id", "applied_changes"), f"{folder}/applied_changes")
+    merged = _write(bookings.drop("applied_changes"), f"{folder}/bookings")
+    return merged.join(counts, "id", "left").select(
+        "id", "status", "updated_at", F.coalesce("applied_changes", F.lit(0).cast("long")).alias("applied_changes"))
 
 
 def patch_bookings(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

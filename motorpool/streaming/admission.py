@@ -10,19 +10,23 @@ separately into the same outbox.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType, IntegerType, LongType, StringType
 
 from motorpool.operators import admission, notifications
 from motorpool.session import cut_lineage
 from motorpool.sources.schemas import BOOKING_REQUESTS, BOOKINGS, STATUS_CHANGES
-from motorpool.streaming.common import read_batches, read_stream, write_batch
+from motorpool.streaming.common import kept, read_batches, read_stream, write_batch
 
 OUTCOME_SCHEMA = StructType([
     StructField("request_id", LongType()), StructField("outcome", StringType()),
     StructField("first_booking_id", LongType()), StructField("slots", IntegerType()),
 ])
+NEXT_ID_SCHEMA = StructType([StructField("next_id", LongType())])
 OUTBOX_SCHEMA = StructType([
     StructField("kind", StringType()), StructField("event_id", LongType()), StructField("booking_id", LongType()),
     StructField("code", StringType()), StructField("status", StringType()), StructField("user_name", StringType()),
@@ -32,20 +36,31 @@ OUTBOX_SCHEMA = StructType([
 ])
 
 
-def start_admission(spark: SparkSession, tables: dict[str, DataFrame], source: str, sink: str, checkpoint: str,
-                    max_files_per_trigger: int | None = None, available_now: bool = True,
+def start_admission(spark: SparkSession, tables: Callable[[], dict[str, DataFrame]], source: str, sink: str,
+                    checkpoint: str, max_files_per_trigger: int | None = None, available_now: bool = True,
                     outbox: str | None = None) -> StreamingQuery:
-    """``tables`` holds bookings, cars, car_types, drivers and users."""
+    """``tables`` loads bookings, cars, car_types, drivers and users; each batch calls it, so a
+    stream that runs for long sees cancellations and new cars.  Only this stream may add bookings:
+    every batch stores the next free id, and the bookings are searched for it just once."""
     requests = read_stream(spark, source, BOOKING_REQUESTS, max_files_per_trigger).dropDuplicates(["request_id"])
-    stored = tables["bookings"]
 
     def admit_batch(batch: DataFrame, batch_id: int) -> None:
+        with kept(batch):
+            admit_kept(batch, batch_id)
+
+    def admit_kept(batch: DataFrame, batch_id: int) -> None:
+        current = tables()
         added = read_batches(spark, f"{sink}/bookings", BOOKINGS, before=batch_id).drop("batch")
-        current = stored.unionByName(added)
-        result = admission.admit_bookings(batch, current, tables["cars"], tables["car_types"], tables["drivers"],
-                                          tables["users"], order_by="received_at")
+        first_id = read_batches(spark, f"{sink}/next_id", NEXT_ID_SCHEMA, before=batch_id).agg(F.max("next_id")).first()[0]
+        if first_id is None:
+            first_id = (current["bookings"].agg(F.max("id")).first()[0] or 0) + 1
+        result = admission.admit_bookings(
+            batch, current["bookings"].unionByName(added), current["cars"], current["car_types"], current["drivers"],
+            current["users"], order_by="received_at", first_id=first_id)
         rows = cut_lineage(result.rows)
         write_batch(admission.as_booking_rows(rows), f"{sink}/bookings", batch_id)
+        write_batch(rows.agg(F.coalesce(F.max("id") + 1, F.lit(first_id)).cast("long").alias("next_id")),
+                    f"{sink}/next_id", batch_id)
         write_batch(result.outcomes, f"{sink}/outcomes", batch_id)
         if outbox:
             write_batch(notifications.new_booking_messages(batch, result.outcomes, rows), f"{outbox}/new", batch_id)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -27,6 +30,16 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, max_files_pe
     return reader.parquet(source_path(spark, path))
 
 
+@contextmanager
+def kept(batch: DataFrame) -> Iterator[None]:
+    """Keep a micro-batch while its outputs are written, so its source is read only once."""
+    batch.persist()
+    try:
+        yield
+    finally:
+        batch.unpersist()
+
+
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     """Write one micro-batch's rows; a re-run of the same batch replaces them."""
     df.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")

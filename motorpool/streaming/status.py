@@ -17,7 +17,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from motorpool.operators.upkeep import valid_status_changes
 from motorpool.sources.schemas import STATUS_CHANGES
-from motorpool.streaming.common import read_batches, read_stream, write_batch
+from motorpool.streaming.common import kept, read_batches, read_stream, write_batch
 
 UPSERT_SCHEMA = StructType([
     StructField("id", LongType()), StructField("last_seq", LongType()), StructField("status", StringType()),
@@ -32,10 +32,14 @@ REJECT_SCHEMA = StructType([
 def start_status_changes(spark: SparkSession, bookings: DataFrame, source: str, sink: str, checkpoint: str,
                          max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     changes = read_stream(spark, source, STATUS_CHANGES, max_files_per_trigger).dropDuplicates(["seq"])
-    stored_ids = bookings.select("id").distinct()
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        valid, rejects = valid_status_changes(stored_ids, batch)
+        with kept(batch):
+            apply_kept(batch, batch_id)
+
+    def apply_kept(batch: DataFrame, batch_id: int) -> None:
+        named = bookings.select("id").join(batch.select("id"), "id", "left_semi")
+        valid, rejects = valid_status_changes(named, batch)
         write_batch(rejects.select("id", "seq", "status", "changed_at", "reason"), f"{sink}/rejects", batch_id)
         fresh = valid.groupBy("id").agg(
             F.max("seq").alias("last_seq"), F.max_by("status", "seq").alias("status"),

@@ -8,12 +8,14 @@ import time
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from motorpool.operators import admission, quotas, upkeep
 from motorpool.sources import load_table, table_path
 from motorpool.streaming import admission as admission_stream
 from motorpool.streaming import quotas as quota_stream
 from motorpool.streaming import status as status_stream
+from motorpool.streaming.common import write_batch
 from tests.conftest import normal, table_folder
 
 PARTS = 4
@@ -94,7 +96,7 @@ def test_admission_stream_equals_arrival_order_batch(spark, work):
     paths = _split(root, "booking_requests", os.path.join(work, "parts"))
     source = os.path.join(work, "source")
     _run_in_two_halves(lambda: admission_stream.start_admission(
-        spark, tables, source, f"{work}/sink", f"{work}/ck", max_files_per_trigger=1), paths, source)
+        spark, lambda: tables, source, f"{work}/sink", f"{work}/ck", max_files_per_trigger=1), paths, source)
     got = admission_stream.read_outcomes(spark, f"{work}/sink")
     # Later batches are judged after earlier ones, so the batch form in arrival order
     # gives the same outcomes.
@@ -106,6 +108,35 @@ def test_admission_stream_equals_arrival_order_batch(spark, work):
     assert added.count() == added.select("id").distinct().count()
 
 
+def test_admission_stream_stopped_between_its_writes(spark, work, monkeypatch):
+    root = table_folder("sf0.001")
+    tables = {n: load_table(spark, root, n) for n in ("bookings", "cars", "car_types", "drivers", "users")}
+    paths = _split(root, "booking_requests", os.path.join(work, "parts"))
+    source = os.path.join(work, "source")
+    _feed(paths, source, PARTS)
+
+    def start():
+        return admission_stream.start_admission(spark, lambda: tables, source, f"{work}/sink", f"{work}/ck",
+                                                max_files_per_trigger=2)
+
+    def stop_before_outcomes(df, folder, batch_id):
+        if batch_id == 1 and folder.endswith("outcomes"):
+            raise RuntimeError("stopped")
+        write_batch(df, folder, batch_id)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(admission_stream, "write_batch", stop_before_outcomes)
+        with pytest.raises(StreamingQueryException):
+            start().awaitTermination()
+    start().awaitTermination()
+    want = admission.admit_bookings(load_table(spark, root, "booking_requests"), tables["bookings"], tables["cars"],
+                                    tables["car_types"], tables["drivers"], tables["users"], order_by="received_at")
+    cols = ["request_id", "outcome", "first_booking_id", "slots"]
+    assert _rows(admission_stream.read_outcomes(spark, f"{work}/sink"), cols) == _rows(want.outcomes, cols)
+    added = admission_stream.read_added_bookings(spark, f"{work}/sink")
+    assert _rows(added, ["id"]) == _rows(want.rows, ["id"])
+
+
 def test_notification_stream_equals_arrival_order_batch(spark, work):
     from motorpool.operators import notifications
     from motorpool.plans import streams
