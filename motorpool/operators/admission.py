@@ -10,8 +10,6 @@ blocks B and B blocks C, A and C are accepted, so a plain self-join would be wro
 2. The remaining requests are judged in order, car by car and week by week (see
    ``first_come``).
 3. Accepted slots get dense ids in judging order then slot order.
-
-No step gathers a car's requests into one task or group.
 """
 
 from __future__ import annotations
