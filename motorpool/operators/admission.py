@@ -153,10 +153,10 @@ def booking_conflicts(requests: DataFrame, bookings: DataFrame) -> DataFrame:
 def free_requests(requests: DataFrame, bookings: DataFrame) -> DataFrame:
     """Checkable requests that no stored blocking booking of their car overlaps."""
     checkable = checkable_requests(requests)
-    return checkable.join(_taken(checkable, requests, bookings), "request_id", "left_anti").select("request_id", "car_id")
+    return checkable.join(taken_requests(checkable, requests, bookings), "request_id", "left_anti").select("request_id", "car_id")
 
 
-def _taken(checkable: DataFrame, requests: DataFrame, bookings: DataFrame) -> DataFrame:
+def taken_requests(checkable: DataFrame, requests: DataFrame, bookings: DataFrame) -> DataFrame:
     """Ids of the checkable requests that some stored blocking booking overlaps."""
     stored = blocking_intervals(within_envelope(bookings, requests))
     return overlapping(checkable, stored, "car_id", ("r_start", "r_end"), ("b_start", "b_end"),
@@ -271,7 +271,7 @@ def judge_requests(requests: DataFrame, bookings: DataFrame, cars: DataFrame, ca
     validated = cut_lineage(validate_requests(requests, cars, car_types, users))
     valid = validated.filter(F.col("failure").isNull())
     checkable = valid.select("request_id", "car_id", F.col("start_ts").alias("r_start"), F.col("end_ts").alias("r_end"))
-    slots = expand_slots(valid.join(_taken(checkable, requests, bookings), "request_id", "left_anti"))
+    slots = expand_slots(valid.join(taken_requests(checkable, requests, bookings), "request_id", "left_anti"))
     decided = first_come(slots.select(
         F.col("car_id").alias("resource"), "request_id", F.col(order_by).alias("judged_at"),
         (F.col("slot_no") > 0).alias("repeat"), wall_seconds(F.col("slot_start"), F.col("st")).alias("start"),

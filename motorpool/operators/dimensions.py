@@ -385,6 +385,17 @@ FOREIGN_KEYS = {
 }
 
 
+def broken_row_rules(table: str) -> Column:
+    """Array of the rules a row of ``table`` breaks by itself: not null, length, range, enum, date order."""
+    rules = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in REQUIRED.get(table, [])]
+    rules += [F.when(F.length(c) > limit, F.lit(f"max_length:{c}")) for c, limit in MAX_LENGTH.get(table, {}).items()]
+    rules += [F.when(~F.col(c).between(lo, hi), F.lit(f"range:{c}")) for c, (lo, hi) in RANGES.get(table, {}).items()]
+    rules += [F.when(~F.col(c).isin(*values), F.lit(f"enum:{c}")) for c, values in ENUMS.get(table, {}).items()]
+    if table == "bookings":
+        rules.append(F.when(F.col("end_date") < F.col("start_date"), F.lit("date_order:end_date")))
+    return F.filter(F.array(*rules), lambda r: r.isNotNull())
+
+
 def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """``(table_name, id, rule)`` for every broken schema rule, ``rule`` being ``kind:column``.
 
@@ -393,18 +404,7 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """
     parts = []
     for name, df in tables.items():
-        rules = []
-        for c in REQUIRED.get(name, []):
-            rules.append(F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")))
-        for c, limit in MAX_LENGTH.get(name, {}).items():
-            rules.append(F.when(F.length(c) > limit, F.lit(f"max_length:{c}")))
-        for c, (lo, hi) in RANGES.get(name, {}).items():
-            rules.append(F.when(~F.col(c).between(lo, hi), F.lit(f"range:{c}")))
-        for c, values in ENUMS.get(name, {}).items():
-            rules.append(F.when(~F.col(c).isin(*values), F.lit(f"enum:{c}")))
-        if name == "bookings":
-            rules.append(F.when(F.col("end_date") < F.col("start_date"), F.lit("date_order:end_date")))
-        broken = df.select("id", F.filter(F.array(*rules), lambda r: r.isNotNull()).alias("_rules"))
+        broken = df.select("id", broken_row_rules(name).alias("_rules"))
         parts.append(broken.select(F.lit(name).alias("table_name"), "id", F.explode("_rules").alias("rule")))
         if name in UNIQUE:
             col = UNIQUE[name]

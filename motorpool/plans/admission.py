@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from motorpool.operators import admission
+from motorpool.operators import admission, free_time
+from motorpool.plans.params import AS_OF
 from motorpool.session import cut_lineage, output_folder
-from motorpool.sources import load_table
+from motorpool.sources import load_table, request_bodies
 
 
 def validate_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -81,7 +82,6 @@ def admitted_booking_rows(spark: SparkSession, root: str) -> DataFrame:
     return _admit(spark, root).rows
 
 
-
 def booking_notifications(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The outbox for one batch: messages for accepted requests and applied status changes,
     appended to ``outbox`` under the output folder; returns the messages written."""
@@ -111,3 +111,27 @@ def admission_outcome_mix(spark: SparkSession, root: str) -> DataFrame:
         requests, load_table(spark, root, "bookings"), load_table(spark, root, "cars"),
         load_table(spark, root, "car_types"), load_table(spark, root, "users"))
     return admission.outcome_mix(requests, judged.select("request_id", "outcome"))
+
+
+def decode_booking_bodies(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Booking form posts as typed requests: writes ``requests`` and, with their text, the
+    ``quarantine`` of broken bodies; returns every body's fields and problem."""
+    bodies = load_table(spark, root, "booking_bodies")
+    folder = output_folder(spark, "request-bodies", out_dir)
+    decoded = request_bodies.decode_booking_bodies(bodies)
+    decoded.write.mode("errorifexists").parquet(f"{folder}/requests")
+    decoded = spark.read.schema(decoded.schema).parquet(f"{folder}/requests")
+    request_bodies.broken_bodies(bodies, decoded).write.mode("errorifexists").parquet(f"{folder}/quarantine")
+    return decoded
+
+
+def offer_free_cars(spark: SparkSession, root: str) -> DataFrame:
+    """For each valid request whose car is taken, the first free car of the same type."""
+    return free_time.offer_free_cars(
+        load_table(spark, root, "booking_requests"), load_table(spark, root, "bookings"),
+        load_table(spark, root, "cars"), load_table(spark, root, "car_types"), load_table(spark, root, "users"))
+
+
+def assign_drivers(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """A free driver for every upcoming booking that lacks one."""
+    return free_time.assign_drivers(load_table(spark, root, "bookings"), load_table(spark, root, "drivers"), as_of)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from motorpool.operators import roster
+from motorpool.operators import roster, trip_drivers
 from motorpool.plans.params import AGENDA_DATE, DRIVER_SEARCH, TRIP_DATE, TRIP_SEARCH_WEEK, WEEK_START
 from motorpool.sources import load_table
 
@@ -37,3 +37,8 @@ def driver_week_counts(spark: SparkSession, root: str, date=AGENDA_DATE) -> Data
 def driver_trip_calendar(spark: SparkSession, root: str) -> DataFrame:
     """Matched trips per driver and date over the whole roster, with the first pickup time."""
     return roster.driver_trip_calendar(load_table(spark, root, "trips"), load_table(spark, root, "drivers"))
+
+
+def link_trip_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """The driver record each roster trip means by its free-text driver name."""
+    return trip_drivers.link_trip_drivers(load_table(spark, root, "trips"), load_table(spark, root, "drivers"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorpool.operators import dimensions, upkeep
+from motorpool.operators import dimensions, restore, upkeep
 from motorpool.plans.params import AS_OF
 from motorpool.session import output_folder
 from motorpool.sources import load_table
@@ -91,3 +91,13 @@ def unreferenced_rows(spark: SparkSession, root: str) -> DataFrame:
     """Car types, cars and drivers nothing references, the only ones that may be deleted."""
     return dimensions.unreferenced_rows(load_table(spark, root, "car_types"), load_table(spark, root, "cars"),
                                         load_table(spark, root, "drivers"), load_table(spark, root, "bookings"))
+
+
+def restore_snapshot(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Load the six tables into an empty schema with all constraints: writes the loaded tables
+    and ``refused``; returns the refused rows, each with its cause."""
+    loaded, refused = restore.restore_snapshot({name: load_table(spark, root, name) for name in restore.LOAD_ORDER})
+    folder = output_folder(spark, "restore", out_dir)
+    for name, rows in loaded.items():
+        _write(rows, f"{folder}/{name}")
+    return _write(refused, f"{folder}/refused")

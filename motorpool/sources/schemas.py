@@ -76,6 +76,15 @@ REQUEST_LOG = _schema(("client", S), ("ts", TS), ("method", S), ("path", S), ("s
 
 REGISTRATIONS = _schema(("attempt_id", L), ("requested_at", TS), ("name", S), ("email", S), ("phone", S))
 
+BOOKING_BODIES = _schema(("body_id", L), ("received_at", TS), ("user_id", L), ("body", S))
+
+FLEET_EDITS = _schema(
+    ("seq", L), ("edited_at", TS), ("form", S), ("car_id", L), ("driver_id", L), ("car_type_id", L), ("name", S),
+    ("seats", I), ("available", B), ("description", S), ("phone", S), ("license", S), ("note", S), ("icon", S),
+)
+
+LEGACY_STORE = _schema(("store_id", L), ("exported_at", TS), ("document", S))
+
 SCHEMAS: dict[str, StructType] = {
     "car_types": CAR_TYPES,
     "cars": CARS,
@@ -89,4 +98,7 @@ SCHEMAS: dict[str, StructType] = {
     "booking_patches": BOOKING_PATCHES,
     "request_log": REQUEST_LOG,
     "registrations": REGISTRATIONS,
+    "booking_bodies": BOOKING_BODIES,
+    "fleet_edits": FLEET_EDITS,
+    "legacy_store": LEGACY_STORE,
 }

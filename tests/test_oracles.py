@@ -40,6 +40,7 @@ JOBS = {
     "driver_day_agenda": roster.driver_day_agenda,
     "driver_week_counts": roster.driver_week_counts,
     "driver_trip_calendar": roster.driver_trip_calendar,
+    "link_trip_drivers": roster.link_trip_drivers,
     "validate_requests": admission.validate_requests,
     "with_duration": admission.with_duration,
     "booking_conflicts": admission.booking_conflicts,
