@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorpool.operators import dimensions, restore, upkeep
+from motorpool.operators import dimensions, fleet_edits, restore, upkeep
 from motorpool.plans.params import AS_OF
 from motorpool.session import output_folder
 from motorpool.sources import load_table
@@ -101,3 +101,14 @@ def restore_snapshot(spark: SparkSession, root: str, out_dir: str | None = None)
     for name, rows in loaded.items():
         _write(rows, f"{folder}/{name}")
     return _write(refused, f"{folder}/refused")
+
+
+def apply_fleet_edits(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Console edits of the fleet in the order they were made: writes ``cars``, ``drivers``,
+    ``car_types`` and ``outcomes``; returns every edit's outcome."""
+    names = ["fleet_edits", "cars", "drivers", "car_types"]
+    tables, report = fleet_edits.apply_fleet_edits(*[load_table(spark, root, name) for name in names])
+    folder = output_folder(spark, "fleet-edits", out_dir)
+    for name, rows in tables.items():
+        _write(rows, f"{folder}/{name}")
+    return _write(report, f"{folder}/outcomes")
