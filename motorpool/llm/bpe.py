@@ -26,7 +26,7 @@ _WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\
 _ONLY_SPLIT = "\x1c\x1d\x1e\x1f"
 _NEVER = np.iinfo(np.int32).max
 _WORDS_AT_ONCE = 16_384  # words merged together; their arrays then stay in the processor's cache
-_MOST_WORDS = 400_000  # words remembered at once; others are encoded again when they return
+_MOST_WORDS = 150_000  # words remembered at once; others are encoded again when they return
 
 
 def _byte_letters() -> list[str]:

@@ -25,6 +25,7 @@ SEQUENCE_TOKENS = 4096
 END_TOKEN = 1
 NEARLY_FULL = 63 / 64
 ITEMS_PER_TASK = 50_000
+TEXTS_AT_ONCE = 250  # texts whose words a task holds together
 
 _MEMBER = "struct<doc_id:{id},piece:int,start:bigint,length:bigint,ids_crc32:bigint,offset:bigint>"
 
@@ -32,8 +33,8 @@ _MEMBER = "struct<doc_id:{id},piece:int,start:bigint,length:bigint,ids_crc32:big
 def _piece_batches(batches: Iterator[pa.RecordBatch], vocabulary, tokens: int, end: int) -> Iterator[pa.RecordBatch]:
     encoder = WordEncoder(vocabulary.value)
     for whole_batch in batches:
-        for first in range(0, whole_batch.num_rows, 1000):
-            batch = whole_batch.slice(first, 1000)
+        for first in range(0, whole_batch.num_rows, TEXTS_AT_ONCE):
+            batch = whole_batch.slice(first, TEXTS_AT_ONCE)
             encoded = encoder.encode(batch.column("text").to_pylist())
             values, stops = encoded.values.to_numpy(), encoded.offsets.to_numpy()
             row, piece, start, length, crc = [], [], [], [], []
