@@ -86,7 +86,7 @@ def _suffix_batches(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[p
 
 
 def _shared(rows: pa.Table, words: int) -> pa.RecordBatch:
-    """Stretches of passages that suffixes of another document with an equal beginning also hold."""
+    """Runs of passages that other documents also hold, each with one smallest holder."""
     key = rows.column("key").to_numpy()
     equal = key[1:] == key[:-1]
     near = np.flatnonzero(np.append(False, equal) | np.append(equal, False))
@@ -115,12 +115,12 @@ def _shared(rows: pa.Table, words: int) -> pa.RecordBatch:
     at = np.flatnonzero(shared)
     if not len(at):
         return pa.RecordBatch.from_arrays([pa.array([], pa.int64())] * 4, names)
-    new = np.flatnonzero(np.append(True, (np.diff(at) != 1) | (row[at][1:] != row[at][:-1])))
+    holder = other[at]
+    new = np.flatnonzero(np.append(True, (np.diff(at) != 1) | (row[at][1:] != row[at][:-1]) | (holder[1:] != holder[:-1])))
     last = np.append(new[1:], len(at)) - 1
     start = first[row] + nth
     return pa.RecordBatch.from_arrays(
-        [pa.array(x.astype(np.int64)) for x in (doc[row[at[new]]], start[at[new]], start[at[last]] + words,
-                                                np.minimum.reduceat(other[at], new))], names)
+        [pa.array(x.astype(np.int64)) for x in (doc[row[at[new]]], start[at[new]], start[at[last]] + words, holder[new])], names)
 
 
 def _match_batches(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -145,7 +145,8 @@ def shared_passages(docs: DataFrame, words: int = PASSAGE_WORDS) -> DataFrame:
     """One row per stretch of a document that consists of passages other documents hold too.
 
     Columns: ``doc_id``, ``start_word`` (from 0), ``n_words`` and ``first_id``, the smallest id
-    of a document that holds part of the stretch.  A passage is ``words`` words in a row, at
+    of a document that holds each shared passage of the stretch.  Where that id changes, a new
+    stretch begins, which may overlap the one before.  A passage is ``words`` words in a row, at
     least 4; white space between words and repeats within one document do not count.  Null
     and short texts have no passages.  Ids must be whole numbers; rows without one are left out.
     """
@@ -155,10 +156,11 @@ def shared_passages(docs: DataFrame, words: int = PASSAGE_WORDS) -> DataFrame:
                                 "key bigint, doc_id bigint, first int, ahead int, passages binary")
     matches = suffixes.repartition("key").sortWithinPartitions("key").mapInArrow(
         partial(_match_batches, words=words), "doc_id bigint, start bigint, end bigint, first_id bigint")
-    earlier = Window.partitionBy("doc_id").orderBy("start", "end")
+    earlier = Window.partitionBy("doc_id").orderBy("start", "end", "first_id")
     before = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        matches.withColumn("new", F.coalesce(F.col("start") > before, F.lit(True)).cast("int"))
+        matches.withColumn("new", F.coalesce((F.col("start") > before) | (F.col("first_id") != F.lag("first_id").over(earlier)),
+                                             F.lit(True)).cast("int"))
         .withColumn("stretch", F.sum("new").over(earlier.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("doc_id", "stretch")
         .agg(F.min("start").alias("start_word"), (F.max("end") - F.min("start")).alias("n_words"),
