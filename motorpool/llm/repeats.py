@@ -47,22 +47,22 @@ def _runs_of(hashes: np.ndarray, words: int) -> np.ndarray:
 def selected_suffixes(hashes: np.ndarray, words: int) -> tuple[np.ndarray, ...]:
     """The selected places of one text, given its words' hashes.
 
-    Returns, per place, the hash of its first half-passage of words, the distance from the
-    first passage that selects it, that passage's start, and the number of passages; then
-    the hashes of all passages in order.
+    Returns, per place, the hash of its first half-passage of words, the start of the first
+    passage that selects it, and the number of passages; then the 64-bit hashes of all
+    passages in order.
     """
     half = words // 2
     around = words - half + 1
     if len(hashes) < words:
         none = np.zeros(0, np.int64)
-        return none.view(np.uint64), none, none, none, none.astype(np.uint32)
+        return none.view(np.uint64), none, none, none.view(np.uint64)
     begin = _mixed(_runs_of(hashes, half))
     views = np.lib.stride_tricks.as_strided(begin, (len(begin) - around + 1, around), begin.strides * 2, writeable=False)
     place = views.argmin(axis=1) + np.arange(len(views))
-    passages = (_mixed(begin[:len(views)] * _FACTOR + begin[half:half + len(views)]
-                       + (hashes[words - 1:] if words % 2 else np.uint64(0))) >> np.uint64(32)).astype(np.uint32)
+    passages = _mixed(begin[:len(views)] * _FACTOR + begin[half:half + len(views)]
+                      + (hashes[words - 1:] if words % 2 else np.uint64(0)))
     first = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
-    return begin[place[first]], place[first] - first, first, np.diff(np.append(first, len(place))), passages
+    return begin[place[first]], first, np.diff(np.append(first, len(place))), passages
 
 
 def _suffix_batches(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -75,14 +75,14 @@ def _suffix_batches(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[p
             for text in batch.column("text").to_pylist():
                 found = text.split()
                 parts.append(selected_suffixes(np.fromiter(map(xxh3_64_intdigest, found), np.uint64, len(found)), words))
-            key, ahead, first, count, passages = map(np.concatenate, zip(*parts, strict=True))
+            key, first, count, passages = map(np.concatenate, zip(*parts, strict=True))
             row = np.repeat(np.arange(len(parts)), [len(p[0]) for p in parts])
-            offsets = np.append(0, 4 * np.cumsum(count)).astype(np.int32)
+            offsets = np.append(0, 8 * np.cumsum(count)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(key.view(np.int64)), batch.column("doc_id").take(pa.array(row)),
-                 pa.array(first.astype(np.int32)), pa.array(ahead.astype(np.int32)),
+                 pa.array(first.astype(np.int32)),
                  pa.BinaryArray.from_buffers(pa.binary(), len(key), [None, pa.py_buffer(offsets), pa.py_buffer(passages)])],
-                ["key", "doc_id", "first", "ahead", "passages"])
+                ["key", "doc_id", "first", "passages"])
 
 
 def _shared(rows: pa.Table, words: int) -> pa.RecordBatch:
@@ -94,17 +94,17 @@ def _shared(rows: pa.Table, words: int) -> pa.RecordBatch:
     names = ["doc_id", "start", "end", "first_id"]
     if not len(near):
         return pa.RecordBatch.from_arrays([pa.array([], pa.int64())] * 4, names)
-    key, doc, first, ahead = (rows.column(c).to_numpy() for c in ("key", "doc_id", "first", "ahead"))
+    key, doc, first = (rows.column(c).to_numpy() for c in ("key", "doc_id", "first"))
     passages = pa.concat_arrays(rows.column("passages").chunks)
-    offsets = np.frombuffer(passages.buffers()[1], np.int32)[:len(passages) + 1] // 4
-    values = np.frombuffer(passages.buffers()[2], np.uint32)[offsets[0]:offsets[-1]].astype(np.int64)
+    offsets = np.frombuffer(passages.buffers()[1], np.int32)[:len(passages) + 1] // 8
+    values = np.frombuffer(passages.buffers()[2], np.uint64)[offsets[0]:offsets[-1]]
     count = np.diff(offsets)
     row = np.repeat(np.arange(len(count)), count)
     nth = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
     group = np.cumsum(np.append(False, key[1:] != key[:-1]))
-    code = group[row] << 38 | (ahead[row] - nth) << 32 | values
-    order = np.argsort(code, kind="stable")
-    begin = np.flatnonzero(np.append(True, np.diff(code[order]) != 0))
+    order = np.argsort(values, kind="stable")  # rows with equal hashes stay in the order of their groups
+    value, inside = values[order], group[row[order]]
+    begin = np.flatnonzero(np.append(True, (value[1:] != value[:-1]) | (inside[1:] != inside[:-1])))
     size = np.diff(np.append(begin, len(order)))
     lowest = np.minimum.reduceat(doc[row[order]], begin)
     highest = np.maximum.reduceat(doc[row[order]], begin)
@@ -153,7 +153,7 @@ def shared_passages(docs: DataFrame, words: int = PASSAGE_WORDS) -> DataFrame:
     texts = docs.where("doc_id is not null").select(
         F.col("doc_id").cast("bigint").alias("doc_id"), whole("text").cast("binary").alias("text"))
     suffixes = texts.mapInArrow(partial(_suffix_batches, words=words),
-                                "key bigint, doc_id bigint, first int, ahead int, passages binary")
+                                "key bigint, doc_id bigint, first int, passages binary")
     matches = suffixes.repartition("key").sortWithinPartitions("key").mapInArrow(
         partial(_match_batches, words=words), "doc_id bigint, start bigint, end bigint, first_id bigint")
     earlier = Window.partitionBy("doc_id").orderBy("start", "end", "first_id")
