@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motorpool.llm.texts import stored, whole, without_spaces
+from motorpool.llm.texts import kept_once, row_key, stored, whole, without_spaces
 
 
 def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -67,9 +67,9 @@ def _compare_bytes(texts: DataFrame, keys: DataFrame, content_hash: Callable[[Co
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The documents without those that are copies of a kept one; columns stay as they are.
+    """One document of each group of equal texts; columns stay as they are.
 
-    Rows without an id always stay.
+    Ids may repeat or be null: rows are told apart by all their columns, and of identical
+    rows one stays.
     """
-    dropped = stored(exact_groups(docs).where("not kept").select("doc_id").distinct(), "dropped-copies")
-    return docs.join(dropped, "doc_id", "left_anti")
+    return kept_once(docs, exact_groups(docs.select(row_key(docs).alias("doc_id"), "text")), "dropped-copies")

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motorpool.llm.texts import stored, whole, without_spaces, words_of
+from motorpool.llm.texts import row_key, stored, whole, without_rows, without_spaces, words_of
 
 SYMBOLS = "[#*$%&|<>]+"
 
@@ -142,9 +142,6 @@ def judge(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that pass the rules; columns stay as they are.
-
-    Rows without an id always stay.
-    """
-    rejected = stored(judge(docs).where("not kept").select("doc_id").distinct(), "rejected")
-    return docs.join(rejected, "doc_id", "left_anti")
+    """The documents that pass the rules; columns stay as they are, and ids may repeat or be null."""
+    judged = judge(docs.withColumn("doc_id", row_key(docs)))
+    return without_rows(docs, stored(judged.where("not kept").select("doc_id").distinct(), "rejected"))

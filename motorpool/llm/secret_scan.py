@@ -17,7 +17,7 @@ from re import _parser as regex_parser
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motorpool.llm.texts import stored, whole
+from motorpool.llm.texts import row_key, stored, whole
 
 
 @dataclass(frozen=True)
@@ -196,10 +196,14 @@ def masked(text: Column, spans: Column, mark: str = "[secret]") -> Column:
 
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
-    """All documents, with secrets in their texts masked and ``n_chars`` following; columns stay as they are."""
-    found = stored(find_secrets(docs).where(F.size("spans") > 0).dropDuplicates(["doc_id"]), "masked-spans")
+    """All documents, with secrets in their texts masked and ``n_chars`` following; columns stay as they are.
+
+    Ids may repeat or be null: each row is masked at the places of its own text.
+    """
+    secrets = find_secrets(docs.select(row_key(docs).alias("doc_id"), "text")).where(F.size("spans") > 0)
+    found = stored(secrets.dropDuplicates(["doc_id"]), "masked-spans")
     spans = found["spans"]
-    joined = docs.join(found, docs["doc_id"].eqNullSafe(found["doc_id"]), "left")
+    joined = docs.join(found, row_key(docs) == found["doc_id"], "left")
     new = {"text": F.when(spans.isNull(), docs["text"]).otherwise(masked(docs["text"], spans))}
     if "n_chars" in docs.columns:
         n_chars = F.length(new["text"]).cast(docs.schema["n_chars"].dataType)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorpool.llm.components import components
-from motorpool.llm.texts import stored, whole
+from motorpool.llm.texts import kept_once, row_key, stored, whole
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -204,9 +204,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 
 
 def keep_one_each(docs: DataFrame) -> DataFrame:
-    """The documents with the smallest id of each group of near-duplicates; columns stay as they are.
+    """The document with the smallest id of each group of near-duplicates; columns stay as they are.
 
-    Rows without an id always stay.
+    Ids may repeat or be null, which sorts first: groups are linked by fingerprint alone, and
+    of identical rows one stays.
     """
-    dropped = stored(near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct(), "near-copies")
-    return docs.join(dropped, "doc_id", "left_anti")
+    prints = stored(fingerprints(docs.select(row_key(docs).alias("doc_id"), "text")), "fingerprints")
+    firsts = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "print-nodes")
+    found = components(near_links(firsts.select(F.col("fingerprint").alias("node"), "fingerprint")))
+    groups = stored(firsts.join(found.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")), "print-classes")
+    keep = groups.groupBy("component").agg(F.min("first").alias("keep"))
+    judged = prints.join(groups.join(keep, "component").select("fingerprint", "keep"), "fingerprint")
+    return kept_once(docs, judged.select("doc_id", (F.col("doc_id") == F.col("keep")).alias("kept")), "near-copies")

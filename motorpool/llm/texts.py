@@ -30,6 +30,30 @@ def words_of(text: Column) -> Column:
     return F.when(inner == "", F.array().cast("array<string>")).otherwise(F.split(inner, SPACES_PATTERN))
 
 
+def row_key(docs: DataFrame) -> Column:
+    """What tells a document's row from others even if ids repeat or lack: its id and a hash of all columns."""
+    return F.struct(docs["doc_id"], F.xxhash64(*[docs[c] for c in docs.columns]).alias("row_hash"))
+
+
+def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows whose keys are not in ``dropped``, a table with the keys as ``doc_id``."""
+    keys = dropped.select(F.col("doc_id").alias("_key"))
+    return docs.withColumn("_row", row_key(docs)).join(keys, F.col("_row") == F.col("_key"), "left_anti").drop("_row")
+
+
+def kept_once(docs: DataFrame, judged: DataFrame, purpose: str) -> DataFrame:
+    """The rows that ``judged`` keeps, and only one of several identical rows.
+
+    ``judged`` has the key of each row as ``doc_id``, and ``kept``.
+    """
+    special = stored(judged.groupBy("doc_id").agg(F.bool_and("kept").alias("kept"), F.count(F.lit(1)).alias("n"))
+                     .where("not kept or n > 1").select("doc_id", "kept"), purpose)
+    repeated = special.where("kept").select(F.col("doc_id").alias("_key"))
+    once = (docs.withColumn("_row", row_key(docs)).join(repeated, F.col("_row") == F.col("_key"), "left_semi")
+            .dropDuplicates(["_row"]).drop("_row"))
+    return without_rows(docs, special).unionByName(once)
+
+
 def stored(table: DataFrame, purpose: str) -> DataFrame:
     """Write ``table`` under the session's checkpoint folder and return it read back.
 
