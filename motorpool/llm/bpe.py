@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from motorpool.llm.texts import whole
+from motorpool.llm.texts import byte_letters, whole
 
 # The characters Unicode calls white space.
 _WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
@@ -29,18 +29,11 @@ _WORDS_AT_ONCE = 16_384  # words merged together; their arrays then stay in the
 _MOST_WORDS = 150_000  # words remembered at once; others are encoded again when they return
 
 
-def _byte_letters() -> list[str]:
-    """The printable letter that stands for each byte: itself if visible, else the next free one."""
-    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    free = iter(range(0x100, 0x200))
-    return [chr(b if b in visible else next(free)) for b in range(256)]
-
-
 def read_vocabulary(path: str) -> dict:
     """The tokenizer file as sorted tables, built once where the job starts and shared by all tasks."""
     spec = json.loads(Path(path).read_text(encoding="utf-8"))
     model, added = spec["model"], spec["added_tokens"]
-    ids, end, letters = model["vocab"], model["end_of_word_suffix"] or "", _byte_letters()
+    ids, end, letters = model["vocab"], model["end_of_word_suffix"] or "", byte_letters()
     size = max(max(ids.values()), *(t["id"] for t in added)) + 1
     tokens = [""] * size
     for token, i in [*ids.items(), *((t["content"], t["id"]) for t in added)]:

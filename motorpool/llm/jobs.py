@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorpool.llm import bpe, exact_dedup, html_blocks, packing, quality, repeats, secret_scan, sharding, simhash, suffix_tree
+from motorpool.llm import (
+    bpe, exact_dedup, html_blocks, packing, periodic_runs, quality, repeats, secret_scan, sharding, simhash, spellings,
+    suffix_tree, token_counts,
+)
 from motorpool.sources.tables import table_path
 
 
@@ -84,3 +87,32 @@ def main_texts(spark: SparkSession, root: str) -> DataFrame:
     """Every page's main text and its length in characters."""
     pages = spark.read.parquet(table_path(root, "pages"))
     return html_blocks.main_texts(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def text_token_counts(spark: SparkSession, root: str, tokenizer_dir: str | None = None, limit: int = 512) -> DataFrame:
+    """Every document's size in bytes and byte-level tokens, and whether it has more tokens than the limit."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return token_counts.count_tokens(_documents(spark, root), path).withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def spelling_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Frequent words of all documents, each with the more frequent word it may be a variant of."""
+    return spellings.group_spellings(_documents(spark, root))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document: the number of periodic runs, the one with most periods, and digests of all runs
+    and of the text without their repeats."""
+    found = periodic_runs.collapse_runs(docs)
+    most = lambda best, run: F.when(best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"]), run).otherwise(best)
+    none = F.lit(None).cast(found.schema["runs"].dataType.elementType)
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.withColumn("best", F.reduce("runs", none, most)).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def repeated_stretches(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's periodic runs in figures and digests."""
+    return run_digests(_documents(spark, root))

@@ -30,6 +30,13 @@ def words_of(text: Column) -> Column:
     return F.when(inner == "", F.array().cast("array<string>")).otherwise(F.split(inner, SPACES_PATTERN))
 
 
+def byte_letters() -> list[str]:
+    """The printable letter that stands for each byte: itself if visible, else the next free one."""
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    free = iter(range(0x100, 0x200))
+    return [chr(b if b in visible else next(free)) for b in range(256)]
+
+
 def row_key(docs: DataFrame) -> Column:
     """What tells a document's row from others even if ids repeat or lack: its id and a hash of all columns."""
     return F.struct(docs["doc_id"], F.xxhash64(*[docs[c] for c in docs.columns]).alias("row_hash"))
