@@ -106,3 +106,17 @@ def test_dense_ids_follow_the_order_without_gaps(spark, rows, partitions, start)
     out = assign_dense_ids(df, ["group_key", "tie"], start + 1, partitions=partitions).collect()
     by_order = sorted(out, key=lambda r: (r["group_key"], r["tie"]))
     assert [r["id"] for r in by_order] == list(range(start + 1, start + 1 + len(rows)))
+
+
+def test_long_intervals_take_few_rows(spark):
+    from motorpool.operators.intervals import _laid, _looked_up, overlap_join
+
+    day = lambda year, month=1: dt.datetime(year, month, 1)
+    spans = [(1, day(2026), day(9999)), (2, day(2026, 3), day(2026, 4)), (3, day(1950), day(2026, 2)),
+             (4, day(9998), day(9998, 2)), (5, day(1), day(9999))]
+    left = spark.createDataFrame([(1, *s) for s in spans], "car_id long, lid long, ls timestamp_ntz, le timestamp_ntz")
+    right = left.withColumnsRenamed({"lid": "rid", "ls": "rs", "le": "re"})
+    got = {(r.lid, r.rid) for r in overlap_join(left, right, "car_id", ("ls", "le"), ("rs", "re")).collect()}
+    assert got == {(a, b) for a, s, e in spans for b, t, f in spans if s < f and t < e}
+    laid = _laid(left, "ls", "le")
+    assert laid.count() + _looked_up(right, "rs", laid).count() < 10 * len(spans)
