@@ -14,6 +14,7 @@ blocks B and B blocks C, A and C are accepted, so a plain self-join would be wro
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -108,12 +109,13 @@ def with_duration(bookings: DataFrame) -> DataFrame:
     )
 
 
-def blocking_intervals(bookings: DataFrame) -> DataFrame:
-    """Distinct pending or confirmed bookings with parseable instants: ``id, car_id, b_start, b_end``."""
+def blocking_intervals(bookings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Distinct pending or confirmed bookings with parseable instants: ``id, car_id, b_start, b_end``
+    and the columns to ``keep``."""
     rows = bookings.filter(F.col("status").isin(*BLOCKING)).select(
-        "id", "car_id", "start_date", "start_time", "end_date", "end_time").distinct()
+        "id", "car_id", "start_date", "start_time", "end_date", "end_time", *keep).distinct()
     return rows.select(
-        "id", "car_id",
+        "id", "car_id", *keep,
         instant(F.col("start_date"), strict_hms(F.col("start_time"))).alias("b_start"),
         instant(F.col("end_date"), strict_hms(F.col("end_time"))).alias("b_end"),
     ).filter(F.col("b_start").isNotNull() & F.col("b_end").isNotNull())
@@ -157,9 +159,18 @@ def free_requests(requests: DataFrame, bookings: DataFrame) -> DataFrame:
 
 
 def taken_requests(checkable: DataFrame, requests: DataFrame, bookings: DataFrame) -> DataFrame:
-    """Ids of the checkable requests that some stored blocking booking overlaps."""
-    stored = blocking_intervals(within_envelope(bookings, requests))
-    return overlapping(checkable, stored, "car_id", ("r_start", "r_end"), ("b_start", "b_end"),
+    """Ids of the checkable requests that some stored blocking booking overlaps.
+
+    If ``bookings`` holds versions, each valid from ``valid_from`` up to ``valid_to`` (null: open),
+    a request only meets those of the moment ``asked_at`` it was made.
+    """
+    near = within_envelope(bookings, requests)
+    valid = None
+    if "valid_from" in bookings.columns:
+        valid = ((F.col("valid_from").isNull() | (F.col("valid_from") <= F.col("asked_at")))
+                 & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("asked_at"))))
+    stored = blocking_intervals(near, ["valid_from", "valid_to"] if valid is not None else [])
+    return overlapping(checkable, stored, "car_id", ("r_start", "r_end"), ("b_start", "b_end"), extra=valid,
                        literal_right=True).select("request_id").distinct()
 
 
@@ -267,10 +278,14 @@ class Admission:
 def judge_requests(requests: DataFrame, bookings: DataFrame, cars: DataFrame, car_types: DataFrame,
                    users: DataFrame, order_by: str = "requested_at") -> DataFrame:
     """Every distinct request with its parsed interval and its ``outcome``, judged in
-    ``(order_by, request_id)`` order against stored and newly accepted bookings."""
+    ``(order_by, request_id)`` order against stored and newly accepted bookings.
+
+    ``bookings`` may hold the versions each booking went through (see ``taken_requests``).
+    """
     validated = cut_lineage(validate_requests(requests, cars, car_types, users))
     valid = validated.filter(F.col("failure").isNull())
-    checkable = valid.select("request_id", "car_id", F.col("start_ts").alias("r_start"), F.col("end_ts").alias("r_end"))
+    checkable = valid.select("request_id", "car_id", F.col("start_ts").alias("r_start"), F.col("end_ts").alias("r_end"),
+                             F.col(order_by).alias("asked_at"))
     slots = expand_slots(valid.join(taken_requests(checkable, requests, bookings), "request_id", "left_anti"))
     decided = first_come(slots.select(
         F.col("car_id").alias("resource"), "request_id", F.col(order_by).alias("judged_at"),
@@ -284,7 +299,7 @@ def admit_bookings(requests: DataFrame, bookings: DataFrame, cars: DataFrame, ca
                    drivers: DataFrame, users: DataFrame, order_by: str = "requested_at",
                    first_id: Column | int | None = None) -> Admission:
     """Judge every distinct request (see ``judge_requests``); accepted ones insert their slots
-    as pending bookings."""
+    as pending bookings, with ids from ``first_id`` or after the highest of ``bookings``."""
     judged = cut_lineage(judge_requests(requests, bookings, cars, car_types, users, order_by))
     accepted = judged.filter(F.col("outcome") == ACCEPTED).drop("outcome")
     accepted_slots = expand_slots(enrich_requests(accepted, cars, car_types, drivers, users))

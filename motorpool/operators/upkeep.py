@@ -197,15 +197,15 @@ def _patch_changes(patches: DataFrame, order: Column) -> DataFrame:
     return patches.select(*cols)
 
 
-def _apply_changes(bookings: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Status changes never move dates, so only partial edits go through the date fold;
-    the edits it refuses are removed and every other change is applied column-wise."""
+def _refuse_bad_dates(bookings: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The changes left when edits that would put the end before the start are removed, and those
+    edits (``id, seq, reason``).  Status changes never move dates, so only edits are checked."""
     # The decisions (one small row per edit) feed both the new table and the rejects, so
     # they are materialized once rather than folded again for each output.
     decisions = cut_lineage(decide_date_order(changes.filter(F.col("_check")), bookings))
     refused = decisions.filter(~F.col("accepted")).select("id", "_key")
-    accepted = changes.join(refused, ["id", "_key"], "left_anti")
-    return last_writer_wins(bookings, accepted, PATCHABLE), decisions
+    seq = F.split_part("_key", F.lit(":"), F.lit(2)).cast("long").alias("seq")
+    return changes.join(refused, ["id", "_key"], "left_anti"), refused.select("id", seq, F.lit("bad_dates").alias("reason"))
 
 
 def patch_bookings(bookings: DataFrame, patches: DataFrame, cars: DataFrame, drivers: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -216,14 +216,13 @@ def patch_bookings(bookings: DataFrame, patches: DataFrame, cars: DataFrame, dri
     known = screened.join(unique.select("id"), "id", "left_semi")
     passed = known.filter(F.col("reason").isNull())
     changes = _patch_changes(passed, change_order(F.timestamp_seconds(F.lit(0)), 1, F.col("seq")))
-    result, decisions = _apply_changes(unique, changes)
+    accepted, bad_dates = _refuse_bad_dates(unique, changes)
     rejects = (
         screened.join(unique.select("id"), "id", "left_anti").select("id", "seq", F.lit("unknown_booking").alias("reason"))
         .unionByName(known.filter(F.col("reason").isNotNull()).select("id", "seq", "reason"))
-        .unionByName(decisions.filter(~F.col("accepted")).select(
-            "id", F.split_part("_key", F.lit(":"), F.lit(2)).cast("long").alias("seq"), F.lit("bad_dates").alias("reason")))
+        .unionByName(bad_dates)
     )
-    return result, rejects
+    return last_writer_wins(unique, accepted, PATCHABLE), rejects
 
 
 def apply_booking_changes(bookings: DataFrame, status_changes: DataFrame, patches: DataFrame, cars: DataFrame,
@@ -232,6 +231,13 @@ def apply_booking_changes(bookings: DataFrame, status_changes: DataFrame, patche
     change first at equal times, then lower seq); returns bookings and rejects
     (``source, id, seq, reason``)."""
     unique = bookings.dropDuplicates(["id"])
+    accepted, rejects = judge_changes(unique, status_changes, patches, cars, drivers)
+    return last_writer_wins(unique, accepted, PATCHABLE), rejects
+
+
+def judge_changes(unique: DataFrame, status_changes: DataFrame, patches: DataFrame, cars: DataFrame,
+                  drivers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The changes that distinct bookings accept, as ``last_writer_wins`` takes them, and the rejects."""
     valid_status, status_rejects = valid_status_changes(unique, status_changes)
     screened = screen_patches(patches.dropDuplicates(["seq"]), cars, drivers)
     known = screened.join(unique.select("id"), "id", "left_semi")
@@ -249,16 +255,13 @@ def apply_booking_changes(bookings: DataFrame, status_changes: DataFrame, patche
         status_cols.append(F.lit(is_status).alias(f"_set_{c}"))
         status_cols.append((F.col("status") if is_status else F.lit(None)).cast(patches.schema[c].dataType).alias(f"_val_{c}"))
     status_part = valid_status.select(*status_cols)
-    changes = status_part.unionByName(patch_part)
-    result, decisions = _apply_changes(unique, changes)
+    accepted, bad_dates = _refuse_bad_dates(unique, status_part.unionByName(patch_part))
     rejects = (
         status_rejects.select(F.lit("status_changes").alias("source"), "id", "seq", "reason")
         .unionByName(screened.join(unique.select("id"), "id", "left_anti")
                      .select(F.lit("booking_patches").alias("source"), "id", "seq", F.lit("unknown_booking").alias("reason")))
         .unionByName(known.filter(F.col("reason").isNotNull())
                      .select(F.lit("booking_patches").alias("source"), "id", "seq", "reason"))
-        .unionByName(decisions.filter(~F.col("accepted")).select(
-            F.lit("booking_patches").alias("source"), "id",
-            F.split_part("_key", F.lit(":"), F.lit(2)).cast("long").alias("seq"), F.lit("bad_dates").alias("reason")))
+        .unionByName(bad_dates.select(F.lit("booking_patches").alias("source"), "id", "seq", "reason"))
     )
-    return result, rejects
+    return accepted, rejects

@@ -83,6 +83,8 @@ FLEET_EDITS = _schema(
     ("seats", I), ("available", B), ("description", S), ("phone", S), ("license", S), ("note", S), ("icon", S),
 )
 
+DELETIONS = _schema(("seq", L), ("deleted_at", TS), ("booking_id", L), ("trip_id", L))
+
 LEGACY_STORE = _schema(("store_id", L), ("exported_at", TS), ("document", S))
 
 SCHEMAS: dict[str, StructType] = {
@@ -100,5 +102,6 @@ SCHEMAS: dict[str, StructType] = {
     "registrations": REGISTRATIONS,
     "booking_bodies": BOOKING_BODIES,
     "fleet_edits": FLEET_EDITS,
+    "deletions": DELETIONS,
     "legacy_store": LEGACY_STORE,
 }

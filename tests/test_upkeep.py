@@ -15,6 +15,32 @@ from tests.conftest import normal, table_folder
 UTC = dt.timezone.utc
 
 
+def apply_change(row: dict, kind: str, ch: dict, cars: set, drivers: set) -> bool:
+    """Apply one change to a plain booking row, as the live service did; false if it is refused."""
+    if kind == "status":
+        if ch["status"] not in BOOKING_STATUSES:
+            return False
+        row["status"], row["updated_at"] = ch["status"], ch["changed_at"]
+        return True
+    named = list(ch["set_columns"] or [])
+    if any(c not in upkeep.PATCHABLE for c in named):
+        return False
+    if any(ch[c] is None for c in named if c not in upkeep.NULLABLE_PATCH):
+        return False
+    if "status" in named and ch["status"] not in BOOKING_STATUSES:
+        return False
+    if "car_id" in named and ch["car_id"] not in cars:
+        return False
+    if "driver_id" in named and ch["driver_id"] is not None and ch["driver_id"] not in drivers:
+        return False
+    start = ch["start_date"] if "start_date" in named else row["start_date"]
+    end = ch["end_date"] if "end_date" in named else row["end_date"]
+    if end < start:
+        return False
+    row.update({c: ch[c] for c in named}, updated_at=ch["patched_at"])
+    return True
+
+
 def _replay(spark, root, with_status: bool):
     """Apply every change one at a time to plain Python rows."""
     bookings = {r["id"]: r.asDict() for r in load_table(spark, root, "bookings").dropDuplicates(["id"]).collect()}
@@ -29,31 +55,8 @@ def _replay(spark, root, with_status: bool):
             events.append((c["id"], (c["changed_at"], 0, c["seq"]), "status", c.asDict()))
     events.sort(key=lambda e: (e[0], e[1]))
     for bid, _, kind, ch in events:
-        row = bookings.get(bid)
-        if row is None:
-            continue
-        if kind == "status":
-            if ch["status"] in BOOKING_STATUSES:
-                row["status"], row["updated_at"] = ch["status"], ch["changed_at"]
-            continue
-        named = list(ch["set_columns"] or [])
-        if any(c not in upkeep.PATCHABLE for c in named):
-            continue
-        if any(ch[c] is None for c in named if c not in upkeep.NULLABLE_PATCH):
-            continue
-        if "status" in named and ch["status"] not in BOOKING_STATUSES:
-            continue
-        if "car_id" in named and ch["car_id"] not in cars:
-            continue
-        if "driver_id" in named and ch["driver_id"] is not None and ch["driver_id"] not in drivers:
-            continue
-        start = ch["start_date"] if "start_date" in named else row["start_date"]
-        end = ch["end_date"] if "end_date" in named else row["end_date"]
-        if end < start:
-            continue
-        for c in named:
-            row[c] = ch[c]
-        row["updated_at"] = ch["patched_at"]
+        if bid in bookings:
+            apply_change(bookings[bid], kind, ch, cars, drivers)
     return {bid: tuple(normal(row[c]) for c in upkeep.BOOKING_COLUMNS) for bid, row in bookings.items()}
 
 
