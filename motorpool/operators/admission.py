@@ -324,9 +324,10 @@ def admit_bookings(requests: DataFrame, bookings: DataFrame, cars: DataFrame, ca
     return Admission(outcomes=outcomes, rows=rows)
 
 
-def as_booking_rows(rows: DataFrame) -> DataFrame:
-    """Admitted slot rows in the bookings table's column order (``updated_at`` = ``created_at``)."""
-    return rows.withColumn("updated_at", F.col("created_at")).select(*BOOKINGS.names)
+def as_booking_rows(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Admitted slot rows in the bookings table's column order (``updated_at`` = ``created_at``),
+    followed by the columns to ``keep``."""
+    return rows.withColumn("updated_at", F.col("created_at")).select(*BOOKINGS.names, *keep)
 
 
 def outcome_mix(requests: DataFrame, outcomes: DataFrame) -> DataFrame:

@@ -57,4 +57,4 @@ def booking_notifications_stream(spark: SparkSession, root: str, out_dir: str |
                                                      f"{folder}/outbox", f"{folder}/checkpoint-changes")
     requests.awaitTermination()
     changes.awaitTermination()
-    return admission_stream.read_outbox(spark, f"{folder}/outbox")
+    return admission_stream.read_outbox(spark, f"{folder}/sink", f"{folder}/outbox")

@@ -17,7 +17,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from motorpool.operators.upkeep import valid_status_changes
 from motorpool.sources.schemas import STATUS_CHANGES
-from motorpool.streaming.common import kept, read_batches, read_stream, write_batch
+from motorpool.streaming.common import BatchStore, kept, read_stream
 
 UPSERT_SCHEMA = StructType([
     StructField("id", LongType()), StructField("last_seq", LongType()), StructField("status", StringType()),
@@ -29,9 +29,20 @@ REJECT_SCHEMA = StructType([
 ])
 
 
+def _upserts(spark: SparkSession, sink: str) -> BatchStore:
+    return BatchStore(spark, f"{sink}/upserts", UPSERT_SCHEMA, fold=_latest)
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    """The last upsert of each booking."""
+    return rows.groupBy("id").agg(F.max_by(F.struct(*UPSERT_SCHEMA.names[1:]), "batch").alias("u"), F.max("batch").alias("batch")).select(
+        "id", "u.*", "batch")
+
+
 def start_status_changes(spark: SparkSession, bookings: DataFrame, source: str, sink: str, checkpoint: str,
                          max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     changes = read_stream(spark, source, STATUS_CHANGES, max_files_per_trigger).dropDuplicates(["seq"])
+    upserts, refused = _upserts(spark, sink), BatchStore(spark, f"{sink}/rejects", REJECT_SCHEMA)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with kept(batch):
@@ -40,11 +51,11 @@ def start_status_changes(spark: SparkSession, bookings: DataFrame, source: str,
     def apply_kept(batch: DataFrame, batch_id: int) -> None:
         named = bookings.select("id").join(batch.select("id"), "id", "left_semi")
         valid, rejects = valid_status_changes(named, batch)
-        write_batch(rejects.select("id", "seq", "status", "changed_at", "reason"), f"{sink}/rejects", batch_id)
+        refused.write(rejects.select("id", "seq", "status", "changed_at", "reason"), batch_id)
         fresh = valid.groupBy("id").agg(
             F.max("seq").alias("last_seq"), F.max_by("status", "seq").alias("status"),
             F.max_by("changed_at", "seq").alias("changed_at"), F.count(F.lit(1)).alias("applied_changes"))
-        earlier = read_batches(spark, f"{sink}/upserts", UPSERT_SCHEMA, before=batch_id)
+        earlier = upserts.read(before=batch_id)
         previous = earlier.join(fresh.select("id"), "id", "left_semi").groupBy("id").agg(
             F.max_by(F.struct("last_seq", "status", "changed_at", "applied_changes"), "batch").alias("p"))
         merged = fresh.join(previous, "id", "left").select(
@@ -55,7 +66,7 @@ def start_status_changes(spark: SparkSession, bookings: DataFrame, source: str,
             .alias("changed_at"),
             (F.col("applied_changes") + F.coalesce(F.col("p.applied_changes"), F.lit(0))).alias("applied_changes"),
         )
-        write_batch(merged, f"{sink}/upserts", batch_id)
+        upserts.write(merged, batch_id)
 
     writer = changes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -64,8 +75,7 @@ def start_status_changes(spark: SparkSession, bookings: DataFrame, source: str,
 
 def read_status_view(spark: SparkSession, bookings: DataFrame, sink: str) -> DataFrame:
     """Bookings with the latest upsert per id applied: ``id, status, updated_at, applied_changes``."""
-    upserts = read_batches(spark, f"{sink}/upserts", UPSERT_SCHEMA).groupBy("id").agg(
-        F.max_by(F.struct("status", "changed_at", "applied_changes"), "batch").alias("u"))
+    upserts = _latest(_upserts(spark, sink).read()).select("id", F.struct("status", "changed_at", "applied_changes").alias("u"))
     return bookings.dropDuplicates(["id"]).join(upserts, "id", "left").select(
         "id", F.coalesce(F.col("u.status"), F.col("status")).alias("status"),
         F.coalesce(F.col("u.changed_at"), F.col("updated_at")).alias("updated_at"),

@@ -32,19 +32,6 @@ def test_retyped_column_fails(spark, scratch):
         load_table(spark, root, "cars")
 
 
-def test_only_a_missing_folder_of_batches_is_empty(spark, scratch):
-    from pyspark.errors import AnalysisException
-
-    from motorpool.streaming.common import read_batches
-
-    schema = T.StructType([T.StructField("id", T.LongType())])
-    assert read_batches(spark, str(scratch / "no-batches"), schema).count() == 0
-    spark.range(3).write.parquet(str(scratch / "batches" / "batch=0"))
-    assert read_batches(spark, str(scratch / "batches"), schema).count() == 3
-    with pytest.raises(AnalysisException):
-        read_batches(spark, str(scratch / "batches"), T.StructType([T.StructField("id", T.LongType())] * 2))
-
-
 def test_messages_read_as_sent(spark):
     from motorpool.operators import notifications
 

@@ -15,7 +15,7 @@ from motorpool.sources import load_table, table_path
 from motorpool.streaming import admission as admission_stream
 from motorpool.streaming import quotas as quota_stream
 from motorpool.streaming import status as status_stream
-from motorpool.streaming.common import write_batch
+from motorpool.streaming.common import BatchStore
 from tests.conftest import normal, table_folder
 
 PARTS = 4
@@ -60,9 +60,7 @@ def work():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
 
-# The quota stream drops rows that arrive later than its watermark allows, so it is fed a
-# table stored in arrival order (rows at most ten minutes late), as the log is promised.
-@pytest.mark.parametrize("scale", ["sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_quota_stream_equals_batch(spark, scale, work):
     root = table_folder(scale)
     paths = _split(root, "request_log", os.path.join(work, "parts"))
@@ -89,8 +87,9 @@ def test_status_stream_equals_batch(spark, scale, work):
     assert _rows(got, cols) == _rows(want, cols)
 
 
-def test_admission_stream_equals_arrival_order_batch(spark, work):
-    root = table_folder("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_admission_stream_equals_arrival_order_batch(spark, scale, work):
+    root = table_folder(scale)
     tables = {n: load_table(spark, root, n) for n in ("bookings", "cars", "car_types", "drivers", "users")}
     requests = load_table(spark, root, "booking_requests")
     paths = _split(root, "booking_requests", os.path.join(work, "parts"))
@@ -98,8 +97,7 @@ def test_admission_stream_equals_arrival_order_batch(spark, work):
     _run_in_two_halves(lambda: admission_stream.start_admission(
         spark, lambda: tables, source, f"{work}/sink", f"{work}/ck", max_files_per_trigger=1), paths, source)
     got = admission_stream.read_outcomes(spark, f"{work}/sink")
-    # Later batches are judged after earlier ones, so the batch form in arrival order
-    # gives the same outcomes.
+    # The odd requests are not stored in the order they were received.
     want = admission.admit_bookings(requests, tables["bookings"], tables["cars"], tables["car_types"],
                                     tables["drivers"], tables["users"], order_by="received_at").outcomes
     cols = ["request_id", "outcome", "first_booking_id", "slots"]
@@ -119,13 +117,15 @@ def test_admission_stream_stopped_between_its_writes(spark, work, monkeypatch):
         return admission_stream.start_admission(spark, lambda: tables, source, f"{work}/sink", f"{work}/ck",
                                                 max_files_per_trigger=2)
 
-    def stop_before_outcomes(df, folder, batch_id):
-        if batch_id == 1 and folder.endswith("outcomes"):
+    write = BatchStore.write
+
+    def stop_before_outcomes(store, rows, batch_id):
+        if batch_id == 1 and store.folder.endswith("outcomes"):
             raise RuntimeError("stopped")
-        write_batch(df, folder, batch_id)
+        write(store, rows, batch_id)
 
     with monkeypatch.context() as patched:
-        patched.setattr(admission_stream, "write_batch", stop_before_outcomes)
+        patched.setattr(BatchStore, "write", stop_before_outcomes)
         with pytest.raises(StreamingQueryException):
             start().awaitTermination()
     start().awaitTermination()
@@ -139,11 +139,16 @@ def test_admission_stream_stopped_between_its_writes(spark, work, monkeypatch):
 
 def test_notification_stream_equals_arrival_order_batch(spark, work):
     from motorpool.operators import notifications
-    from motorpool.plans import streams
 
-    root = table_folder("sf0.01")
-    got = streams.booking_notifications_stream(spark, root, out_dir=work)
+    root = table_folder("odd")
     tables = {n: load_table(spark, root, n) for n in ("bookings", "cars", "car_types", "drivers", "users")}
+    for name in ("booking_requests", "status_changes"):
+        _feed(_split(root, name, f"{work}/{name}-parts"), f"{work}/{name}", PARTS)
+    admission_stream.start_admission(spark, lambda: tables, f"{work}/booking_requests", f"{work}/sink", f"{work}/ck-requests",
+                                     max_files_per_trigger=2, outbox=f"{work}/outbox").awaitTermination()
+    admission_stream.start_status_messages(spark, tables["bookings"], f"{work}/status_changes", f"{work}/outbox",
+                                           f"{work}/ck-changes", max_files_per_trigger=2).awaitTermination()
+    got = admission_stream.read_outbox(spark, f"{work}/sink", f"{work}/outbox")
     requests = load_table(spark, root, "booking_requests")
     result = admission.admit_bookings(requests, tables["bookings"], tables["cars"], tables["car_types"],
                                       tables["drivers"], tables["users"], order_by="received_at")
@@ -151,3 +156,33 @@ def test_notification_stream_equals_arrival_order_batch(spark, work):
         notifications.status_messages(load_table(spark, root, "status_changes"), tables["bookings"]))
     cols = notifications.OUTBOX_COLUMNS
     assert _rows(got, cols) == _rows(want, cols)
+
+
+def test_batch_store_folds_its_folders(spark, work, monkeypatch):
+    from pyspark.sql import functions as F
+
+    monkeypatch.setattr(BatchStore, "FOLD", 3)
+    schema = spark.range(0).selectExpr("id", "id % 2 as half").schema
+    newest = lambda rows: rows.groupBy("half").agg(F.max("id").alias("id"), F.max("batch").alias("batch"))
+    plain, folding = BatchStore(spark, f"{work}/plain", schema, by="half"), BatchStore(spark, f"{work}/newest", schema, fold=newest)
+    assert plain.read().count() == 0
+
+    def batch(i):
+        return spark.range(2 * i, 2 * i + 2).selectExpr("id", "id % 2 as half")
+
+    def stop(rows):
+        raise RuntimeError("stopped")
+
+    for i in range(14):
+        if i == 9:  # a stop while folding; the batch then runs again
+            stopped = BatchStore(spark, f"{work}/plain", schema, by="half", fold=stop)
+            with pytest.raises(RuntimeError):
+                stopped.write(batch(i), i)
+        for store in (plain, folding):
+            store.write(batch(i), i)
+            store.write(batch(i), i)
+    assert plain.folders(0, 13) == [(0, 9), (9, 3), (12, 1)]
+    assert sorted((r.id, r.batch) for r in plain.read(before=13).collect()) == [(n, n // 2) for n in range(26)]
+    assert sorted(r.id for r in plain.read().filter("half = 1").collect()) == list(range(1, 28, 2))
+    assert {(r.half, r.id) for r in newest(folding.read()).collect()} == {(0, 26), (1, 27)}
+    assert folding.read().count() == 8
