@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorpool.operators import dimensions, fleet_edits, restore, upkeep
+from motorpool.operators import dimensions, fleet_edits, migration, restore, upkeep
 from motorpool.plans.params import AS_OF
 from motorpool.session import output_folder
 from motorpool.sources import load_table
@@ -112,3 +112,15 @@ def apply_fleet_edits(spark: SparkSession, root: str, out_dir: str | None = None
     for name, rows in tables.items():
         _write(rows, f"{folder}/{name}")
     return _write(report, f"{folder}/outcomes")
+
+
+def migrate_legacy_stores(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The JSON stores of old sites merged into the current tables: writes the five extended tables,
+    the ``outcomes`` of all entries and the ``unreadable`` documents; returns the outcomes."""
+    names = ["legacy_store", "car_types", "drivers", "cars", "users", "bookings"]
+    merged = migration.migrate_stores(*[load_table(spark, root, name) for name in names])
+    folder = output_folder(spark, "legacy-stores", out_dir)
+    for name, rows in merged.tables.items():
+        _write(rows, f"{folder}/{name}")
+    _write(merged.unreadable, f"{folder}/unreadable")
+    return _write(merged.report, f"{folder}/outcomes")
