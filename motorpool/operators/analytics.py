@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorpool.functions.clock import day_literal, monday_of, utc_instant
@@ -150,37 +150,44 @@ def fleet_availability(cars: DataFrame, drivers: DataFrame, car_types: DataFrame
     )
 
 
-def usage_analytics(bookings: DataFrame, as_of: dt.datetime, range_param: str | int | None = None) -> dict[str, DataFrame]:
-    """The dashboard bundle: five lazy plans over one bookings snapshot, plus the parsed range."""
+def usage_analytics(bookings: DataFrame, as_of: dt.datetime, range_param: str | int | None = None,
+                    k: int = TOP_K) -> DataFrame:
+    """The dashboard's five parts from one pass over the bookings: ``part``, ``label``, ``value``,
+    ``extra`` and ``range_days``.
+
+    The parts are those of ``top_cars`` (with the booked days as ``extra``), ``top_drivers``,
+    ``peak_hours``, ``status_breakdown`` and ``weekly_trend``.  Each booking is turned into the
+    entries it counts for, and a single aggregate counts the entries of all parts.
+    """
     days = parse_range_days(range_param)
-    return {
-        "top_cars": top_cars(bookings, as_of, days),
-        "top_drivers": top_drivers(bookings, as_of, days),
-        "peak_hours": peak_hours(bookings, as_of, days),
-        "status_breakdown": status_breakdown(bookings, as_of, days),
-        "weekly_trend": weekly_trend(bookings, as_of),
-        "range_days": days,
-    }
-
-
-def usage_analytics_rows(bundle: dict) -> DataFrame:
-    """The bundle as one long table: ``part``, ``label``, ``value``, ``extra``, ``range_days``."""
-    def part(name, label, value, extra=None):
-        return bundle[name].select(
-            F.lit(name).alias("part"),
-            label.cast("string").alias("label"),
-            value.cast("long").alias("value"),
-            (extra.cast("long") if extra is not None else F.lit(None).cast("long")).alias("extra"),
-        )
+    today = as_of.astimezone(dt.timezone.utc).date() if as_of.tzinfo else as_of.date()
+    recent = F.col("created_at") >= utc_instant(as_of - dt.timedelta(days=days))
+    used = recent & F.col("status").isin(*USED)
+    hour = F.split_part(F.col("start_time"), F.lit(":"), F.lit(1)).try_cast("int")
 
-    rows = (
-        part("top_cars", F.col("car_name"), F.col("bookings"), F.col("total_days"))
-        .unionByName(part("top_drivers", F.col("driver_name"), F.col("trips")))
-        .unionByName(part("peak_hours", F.col("hour"), F.col("cnt")))
-        .unionByName(part("status_breakdown", F.col("status"), F.col("cnt")))
-        .unionByName(part("weekly_trend", F.date_format("week_start", "yyyy-MM-dd"), F.col("cnt")))
+    def entry(part: str, counts: Column, label: Column, extra: Column | None = None) -> Column:
+        extra = F.lit(None) if extra is None else extra
+        return F.when(counts, F.struct(F.lit(part).alias("part"), label.cast("string").alias("label"),
+                                       extra.cast("long").alias("extra")))
+
+    entries = F.array(
+        entry("top_cars", used, F.col("car_name"), F.col("days")),
+        entry("top_drivers", used & F.col("driver_name").isNotNull(), F.col("driver_name")),
+        entry("peak_hours", recent & F.col("start_time").isNotNull(), hour),
+        entry("status_breakdown", recent, F.col("status")),
+        entry("weekly_trend", F.col("start_date") >= day_literal(today - dt.timedelta(days=TREND_DAYS)),
+              F.date_format(monday_of(F.col("start_date")), "yyyy-MM-dd")),
+    )
+    counted = (
+        bookings.select("id", "car_name", "driver_name", "days", "start_date", "start_time", "status", "created_at").distinct()
+        .select(F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("e"))
+        .groupBy("e.part", "e.label").agg(F.count(F.lit(1)).alias("value"), F.sum("e.extra").alias("extra"))
     )
-    return rows.withColumn("range_days", F.lit(bundle["range_days"]))
+    # Only the labels are ranked: names, hours, statuses and weeks, not bookings.
+    place = F.row_number().over(Window.partitionBy("part").orderBy(F.desc("value"), "label"))
+    return (counted.withColumn("_place", place)
+            .filter((F.col("_place") <= k) | ~F.col("part").isin("top_cars", "top_drivers")).drop("_place")
+            .withColumn("range_days", F.lit(days)))
 
 
 WEEK_HOURS = 7 * 24

@@ -365,11 +365,11 @@ MAX_LENGTH = {
     "car_types": {"name": 50, "icon": 10},
     "cars": {"name": 100, "registration_plate": 60},
     "drivers": {"name": 100, "phone": 20, "license": 20, "registration_plate": 60},
-    "users": {"name": 100, "email": 150, "phone": 20},
+    "users": {"name": 100, "email": 150, "phone": 20, "role": 10},
     "bookings": {"car_name": 100, "car_type_name": 50, "car_type_icon": 10, "driver_name": 100, "user_name": 100,
-                 "user_email": 150},
+                 "user_email": 150, "status": 20},
     "trips": {"car_type_label": 100, "driver_name": 100, "registration_plate": 60, "phone": 20,
-              "passenger_name": 200, "pickup_time": 20},
+              "passenger_name": 200, "pickup_time": 20, "status": 20},
 }
 
 RANGES = {"cars": {"seats": SEATS_RANGE}, "bookings": {"days": DAYS_RANGE}}

@@ -49,3 +49,15 @@ def assign_dense_ids(rows: DataFrame, order_by: list[str], first_id: Column | in
         .withColumn(id_col, (first + F.col("_offset") + local).cast("long"))
         .drop("_part", "_pos", "_offset")
     )
+
+
+def rank_within(rows: DataFrame, group: str, order_by: list[str], rank_col: str) -> DataFrame:
+    """Number the rows of each group from 1 in ascending ``order_by`` order, which must be total.
+
+    It equals a ``row_number`` over the group, but a group that holds most rows is sorted and
+    numbered by many tasks.
+    """
+    numbered = assign_dense_ids(rows, [group, *order_by], 1, id_col="_place")
+    first = numbered.groupBy(group).agg(F.min("_place").alias("_first"))
+    return numbered.join(first, group).withColumn(rank_col, (F.col("_place") - F.col("_first") + 1).cast("int")).drop(
+        "_place", "_first")

@@ -13,10 +13,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motorpool.functions.clock import day_literal, monday_of
+from motorpool.operators.ids import rank_within
 
 TRIP_COLUMNS = [
     "id", "trip_date", "car_type_label", "driver_name", "registration_plate", "phone",
@@ -101,9 +102,10 @@ def driver_day_agenda(trips: DataFrame, viewers: DataFrame, date: dt.date) -> Da
         named.select(F.col("id").alias("trip_id"), "name", "pickup_time")
         .join(matches, "name")
         .join(tokens, "token")
+        .select("viewer_id", "trip_id", "pickup_time", F.coalesce(F.col("pickup_time"), F.lit("")).alias("_time"))
     )
-    order = Window.partitionBy("viewer_id").orderBy(F.coalesce(F.col("pickup_time"), F.lit("")), "trip_id")
-    return pairs.select("viewer_id", "trip_id", F.row_number().over(order).alias("agenda_rank"), "pickup_time")
+    ranked = rank_within(pairs, "viewer_id", ["_time", "trip_id"], "agenda_rank")
+    return ranked.select("viewer_id", "trip_id", "agenda_rank", "pickup_time")
 
 
 def _per_token_day(named: DataFrame, matches: DataFrame) -> DataFrame:

@@ -62,9 +62,8 @@ def fleet_availability(spark: SparkSession, root: str) -> DataFrame:
 
 
 def usage_analytics(spark: SparkSession, root: str, as_of=AS_OF, range_param: str = "30") -> DataFrame:
-    """The five dashboard parts over one snapshot as one long table (see ``usage_analytics_rows``)."""
-    bundle = analytics.usage_analytics(load_table(spark, root, "bookings"), as_of, range_param)
-    return analytics.usage_analytics_rows(bundle)
+    """The five dashboard parts over one snapshot as one long table."""
+    return analytics.usage_analytics(load_table(spark, root, "bookings"), as_of, range_param)
 
 
 def car_utilization(spark: SparkSession, root: str, first_monday=EXPORT_FIRST_MONDAY,

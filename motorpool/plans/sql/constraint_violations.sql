@@ -69,6 +69,8 @@ SELECT 'users', id, 'max_length:email' FROM users WHERE length(email) > 150
 UNION ALL
 SELECT 'users', id, 'max_length:phone' FROM users WHERE length(phone) > 20
 UNION ALL
+SELECT 'users', id, 'max_length:role' FROM users WHERE length(role) > 10
+UNION ALL
 SELECT 'users', id, 'enum:role' FROM users WHERE role NOT IN ('user', 'admin')
 UNION ALL
 SELECT 'users', id, 'unique:email' FROM users WHERE email IN (SELECT email FROM users GROUP BY email HAVING count(DISTINCT id) > 1)
@@ -117,6 +119,8 @@ SELECT 'bookings', id, 'max_length:user_name' FROM bookings WHERE length(user_na
 UNION ALL
 SELECT 'bookings', id, 'max_length:user_email' FROM bookings WHERE length(user_email) > 150
 UNION ALL
+SELECT 'bookings', id, 'max_length:status' FROM bookings WHERE length(status) > 20
+UNION ALL
 SELECT 'bookings', id, 'range:days' FROM bookings WHERE days NOT BETWEEN 1 AND 32767
 UNION ALL
 SELECT 'bookings', id, 'enum:status' FROM bookings WHERE status NOT IN ('pending', 'confirmed', 'cancelled', 'completed')
@@ -151,6 +155,8 @@ SELECT 'trips', id, 'max_length:passenger_name' FROM trips WHERE length(passenge
 UNION ALL
 SELECT 'trips', id, 'max_length:pickup_time' FROM trips WHERE length(pickup_time) > 20
 UNION ALL
+SELECT 'trips', id, 'max_length:status' FROM trips WHERE length(status) > 20
+UNION ALL
 SELECT 'trips', id, 'enum:status' FROM trips WHERE status NOT IN ('scheduled', 'completed', 'cancelled')
 UNION ALL
 SELECT 'bookings', id, 'date_order:end_date' FROM bookings WHERE end_date < start_date

@@ -7,10 +7,12 @@ read; they return the rows read back from what they wrote.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorpool.operators import dimensions, fleet_edits, migration, restore, upkeep
+from motorpool.operators import dimensions, fleet_edits, migration, reload, restore, upkeep
 from motorpool.plans.params import AS_OF
 from motorpool.session import output_folder
 from motorpool.sources import load_table
@@ -124,3 +126,21 @@ def migrate_legacy_stores(spark: SparkSession, root: str, out_dir: str | None =
         _write(rows, f"{folder}/{name}")
     _write(merged.unreadable, f"{folder}/unreadable")
     return _write(merged.report, f"{folder}/outcomes")
+
+
+def reload_tables(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Each of the six tables replaced by its own rows, renumbered, in turn: writes the reloaded table
+    and those it empties under a folder per reload; returns what became of every table."""
+    tables = {name: load_table(spark, root, name) for name in restore.LOAD_ORDER}
+    folder = output_folder(spark, "reload", out_dir)
+    kept = {name: reload.describe(table) for name, table in tables.items()}
+    report = []
+    for name, table in tables.items():
+        changed = {changed: _write(rows, f"{folder}/{name}/{changed}")
+                   for changed, rows in reload.reload_table(tables, name, table).items()}
+        for other in tables:
+            outcome = "reloaded" if other == name else "emptied" if other in changed else "kept"
+            size = reload.describe(changed[other]) if other in changed else kept[other]
+            report.append(size.select(F.lit(name).alias("reloaded"), F.lit(other).alias("table_name"),
+                                      F.lit(outcome).alias("outcome"), "row_count", "max_id"))
+    return _write(reduce(DataFrame.unionByName, report), f"{folder}/report")
