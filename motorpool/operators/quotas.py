@@ -7,21 +7,25 @@ booking, overall), its epoch-aligned window start is computed arithmetically, an
 gateway sending a large share of the traffic is combined map-side.
 
 The live limiters are order-dependent: a window opens at the first request that finds no
-open window, so window starts form a chain.  A pause of at least the longest window
-(15 minutes) between a client's API requests resets every limiter, so requests are cut
-into bursts at such pauses (found from per-bucket summaries, see ``burst_ids``).  Bursts
-are hash-partitioned, sorted and replayed in one streaming pass per partition that holds
-only each limiter's open window and count, so a busy client's bursts spread over tasks
-and none is held in memory.
+open window, so window starts form a chain through all of a client's requests.  Time is cut into
+stretches of many windows, and each stretch is first summed up on its own: for every request that
+could open its first window, where the last one opens.  Chains soon meet, so a few steps say it
+all.  Following these steps from stretch to stretch gives the window that is open where each
+stretch begins, and then all stretches are cut into windows at once.  So a client that never
+pauses spreads over many tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from motorpool.functions.text import path_only
+from motorpool.session import cut_lineage
 
 # Quota rules: name, window length in seconds, most requests allowed per window.
 AUTH_RULE = ("auth", 15 * 60, 20)
@@ -78,90 +82,124 @@ def quota_breaches(log: DataFrame) -> DataFrame:
     )
 
 
-_REJECTION_SCHEMA = T.StructType([
-    T.StructField("client", T.StringType()), T.StructField("_ts_us", T.LongType()),
-    T.StructField("method", T.StringType()), T.StructField("path", T.StringType()),
-    T.StructField("limiter", T.StringType()),
-])
-
-
-class _Limiter:
-    """A fixed window opened by the first request that finds none open; every request that
-    reaches it counts, refused ones included."""
-
-    def __init__(self, seconds: int, limit: int):
-        self.span, self.limit = seconds * 1_000_000, limit
-        self.opened, self.count = None, 0
-
-    def refuses(self, ts: int) -> bool:
-        if self.opened is None or ts >= self.opened + self.span:
-            self.opened, self.count = ts, 0
-        self.count += 1
-        return self.count > self.limit
-
-
-def _replay(batches):
-    """Rows sorted by (client, burst, ts, method, path), streamed batch by batch; the three
-    limiters restart at each burst, so only their open window and count are held."""
-    key, api, auth, booking = None, None, None, None
-    for rows in batches:
-        hits = []
-        for i, (client, burst, ts, is_auth_row, is_booking_row) in enumerate(zip(
-                rows["client"], rows["_burst"], rows["_ts_us"], rows["_auth"], rows["_booking"])):
-            if (client, burst) != key:
-                key = (client, burst)
-                api, auth, booking = _Limiter(*API_LIMITER[1:]), _Limiter(*AUTH_RULE[1:]), _Limiter(*BOOKING_RULE[1:])
-            if api.refuses(ts):
-                hits.append((i, API_LIMITER[0]))
-                continue
-            if is_auth_row and auth.refuses(ts):
-                hits.append((i, AUTH_RULE[0]))
-            if is_booking_row and booking.refuses(ts):
-                hits.append((i, BOOKING_RULE[0]))
-        picked = rows.iloc[[i for i, _ in hits]][["client", "_ts_us", "method", "path"]].copy()
-        picked["limiter"] = [name for _, name in hits]
-        yield picked
-
-
-def burst_ids(api: DataFrame, pause_us: int) -> DataFrame:
-    """``client, _bucket, _burst`` for every pause-length time bucket holding requests.
-
-    A burst ends at a pause of at least ``pause_us``.  Inside one bucket no pause is that
-    long, so bursts are runs of consecutive non-empty buckets whose boundary gap (first
-    request of a bucket minus last request of the previous one) is shorter.  The ordered
-    window therefore runs over a per-bucket summary (a partial aggregate, at most one row
-    per client per bucket), never over a client's individual requests.
-    """
-    per_bucket = api.groupBy("client", "_bucket").agg(F.min("_ts_us").alias("_first"), F.max("_ts_us").alias("_last"))
-    by_client = Window.partitionBy("client").orderBy("_bucket")
-    prev_bucket = F.lag("_bucket").over(by_client)
-    prev_last = F.lag("_last").over(by_client)
-    starts = (prev_bucket.isNull() | (prev_bucket != F.col("_bucket") - 1)
-              | (F.col("_first") - prev_last >= F.lit(pause_us)))
-    return per_bucket.withColumn("_start", F.when(starts, 1).otherwise(0)).select(
-        "client", "_bucket",
-        F.sum("_start").over(by_client.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_burst"))
+STRETCH = 64  # windows in a stretch of time, at least
+NONE_OPEN = -(1 << 62)  # earlier than any window
+
+
+def _groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """The rows of each key in turn, from batches sorted by the keys."""
+    held = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        held = batch if held is None else pd.concat([held, batch], ignore_index=True)
+        same = np.logical_and.reduce([held[key].to_numpy()[1:] == held[key].to_numpy()[:-1] for key in keys])
+        cuts = [0, *(np.flatnonzero(~same) + 1).tolist()]
+        for start, end in zip(cuts, cuts[1:]):
+            yield held.iloc[start:end]
+        held = held.iloc[cuts[-1]:]
+    if held is not None:
+        yield held
+
+
+def _sum_up(span: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """For each stretch, steps ``upto, last``: if the first window opens by ``upto``, and no earlier
+    step holds, the last one opens at ``last``."""
+    def steps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = []
+        for rows in _groups(batches, ["client", "stretch"]):
+            times = rows["ts_us"].to_numpy()
+            follow = np.searchsorted(times, times + span)  # the request that opens the next window
+            last = np.where(follow < len(times), follow, np.arange(len(times)))
+            while (last[last] != last).any():
+                last = last[last]
+            # The window before ends within one span of the stretch, so no later request can be first.
+            first = times[:np.searchsorted(times, rows["stretch"].iat[0] * STRETCH * span + span) + 1]
+            opens = times[last[:len(first)]]
+            ends = np.append(opens[1:] != opens[:-1], True)
+            found.append(pd.DataFrame({"client": rows["client"].iat[0], "stretch": rows["stretch"].iat[0],
+                                       "upto": first[ends], "last": opens[ends]}))
+            if len(found) == 1000:
+                yield pd.concat(found)
+                found = []
+        if found:
+            yield pd.concat(found)
+    return steps
+
+
+def _follow(span: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """The window open at the beginning of each stretch, from steps in order, or ``NONE_OPEN``."""
+    def entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        client, stretch, opened, after = None, None, NONE_OPEN, NONE_OPEN
+        for rows in batches:
+            found = []
+            for who, when, upto, last in zip(rows["client"], rows["stretch"], rows["upto"], rows["last"]):
+                if (who, when) != (client, stretch):
+                    opened = after if who == client else NONE_OPEN
+                    client, stretch, after = who, when, opened
+                    found.append((who, when, opened))
+                if after == opened and upto >= opened + span:
+                    after = last
+            yield pd.DataFrame(found, columns=["client", "stretch", "opened"])
+    return entries
+
+
+def _cut(span: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """The window of each moment, from moments in order with the window open before their stretch."""
+    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        place, current = None, NONE_OPEN
+        for rows in batches:
+            found = []
+            for who, when, ts, opened in zip(rows["client"], rows["stretch"], rows["ts_us"], rows["opened"]):
+                if (who, when) != place:
+                    place, current = (who, when), opened
+                if ts >= current + span:
+                    current = ts
+                found.append(current)
+            yield rows[["client", "ts_us"]].assign(opened=found)
+    return windows
+
+
+def limiter_windows(requests: DataFrame, seconds: int) -> DataFrame:
+    """``client, ts_us, opened``: when the window opened that each moment with a request falls into."""
+    span = seconds * 1_000_000
+    moments = requests.select("client", "ts_us").distinct().withColumn(
+        "stretch", F.floor(F.col("ts_us") / F.lit(STRETCH * span)).cast("long"))
+    keys = ["client", "stretch"]
+    steps = moments.repartition(*keys).sortWithinPartitions(*keys, "ts_us").mapInPandas(
+        _sum_up(span), "client string, stretch long, upto long, last long")
+    entries = steps.repartition("client").sortWithinPartitions(*keys, "upto").mapInPandas(
+        _follow(span), "client string, stretch long, opened long")
+    return moments.join(entries, keys).repartition(*keys).sortWithinPartitions(*keys, "ts_us").mapInPandas(
+        _cut(span), "client string, ts_us long, opened long")
+
+
+def over_limit(requests: DataFrame, rule: tuple[str, int, int]) -> DataFrame:
+    """The requests, each with a unique ``request``, that a live limiter refuses; it counts every
+    request that reaches it, refused ones included."""
+    name, seconds, limit = rule
+    # More than the limit in one window is more than half of it in one of two clock-aligned ones.
+    aligned = F.floor(F.col("ts_us") / F.lit(seconds * 1_000_000))
+    busy = requests.groupBy("client", aligned).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > limit / 2).select("client").distinct()
+    asked = requests.join(busy, "client", "left_semi")
+    placed = asked.join(limiter_windows(asked, seconds), ["client", "ts_us"])
+    full = placed.groupBy("client", "opened").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > limit).drop("n")
+    place = F.row_number().over(Window.partitionBy("client", "opened").orderBy("ts_us", "method", "path"))
+    return (placed.join(full, ["client", "opened"]).withColumn("_place", place).filter(F.col("_place") > limit)
+            .select("request", "client", "ts_us", "method", "path", F.lit(name).alias("limiter")))
 
 
 def quota_rejections(log: DataFrame) -> DataFrame:
     """Every request the live limiters would have refused, with the limiter that refused it.
 
-    Only bursts with more requests than some limiter allows are replayed.  Times travel as
-    microseconds, so no clock change shifts them.
+    The API-wide limiter sees every request first; only what it lets through reaches the others.
+    Times travel as microseconds, so no clock change shifts them.
     """
-    pause = AUTH_RULE[1] * 1_000_000
-    api = log.dropDuplicates(LOG_COLUMNS).filter(is_api(F.col("path"))).select(
-        "client", "method", "path",
-        is_auth(F.col("method"), F.col("path")).alias("_auth"),
-        is_booking(F.col("method"), F.col("path")).alias("_booking"),
-        F.unix_micros("ts").alias("_ts_us"),
-    ).withColumn("_bucket", F.floor(F.col("_ts_us") / F.lit(pause)).cast("long"))
-    counts = api.groupBy("client", "_bucket").agg(
-        F.count(F.lit(1)).alias("_n_api"), F.count_if("_auth").alias("_n_auth"), F.count_if("_booking").alias("_n_booking"))
-    whole = Window.partitionBy("client", "_burst")
-    over = [F.sum(f"_n_{name}").over(whole) > limit for name, _, limit in (API_LIMITER, AUTH_RULE, BOOKING_RULE)]
-    refusable = burst_ids(api, pause).join(counts, ["client", "_bucket"]).withColumn("_over", over[0] | over[1] | over[2]).filter("_over")
-    bursts = api.join(refusable.select("client", "_bucket", "_burst"), ["client", "_bucket"])
-    ordered = bursts.repartition("client", "_burst").sortWithinPartitions("client", "_burst", "_ts_us", "method", "path")
-    return ordered.mapInPandas(_replay, _REJECTION_SCHEMA).select(
-        "client", F.timestamp_micros("_ts_us").alias("ts"), "method", "path", "limiter")
+    api = cut_lineage(log.dropDuplicates(LOG_COLUMNS).filter(is_api(F.col("path"))).select(
+        "client", "method", "path", F.unix_micros("ts").alias("ts_us"), F.monotonically_increasing_id().alias("request")))
+    refused = cut_lineage(over_limit(api, API_LIMITER))
+    passed = api.join(refused, "request", "left_anti")
+    method, path = F.col("method"), F.col("path")
+    for rule, counts in ((AUTH_RULE, is_auth(method, path)), (BOOKING_RULE, is_booking(method, path))):
+        refused = refused.unionByName(over_limit(passed.filter(counts), rule))
+    return refused.select("client", F.timestamp_micros("ts_us").alias("ts"), "method", "path", "limiter")

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from motorpool.operators import quotas
 from motorpool.plans import quotas as quota_jobs
@@ -71,20 +73,26 @@ def test_burst_limits_and_window_edges(spark):
     assert [(b["rule"], b["requests"]) for b in breaches] == [("booking", 12)]
 
 
-def test_bursts_split_at_long_pauses_only(spark):
-    # Requests at 0, 14m59s, 29m58s (gaps under 15 minutes, across bucket edges) form one
-    # burst; a request 15 minutes after the last starts a new one.  Client made up for the test.
-    t0 = dt.datetime(2026, 5, 11, 8, 10, tzinfo=UTC)
-    gaps = [0, 899, 1798, 2698]
-    rows = [("cl-b", t0 + dt.timedelta(seconds=g), "GET", "/api/cars", 200) for g in gaps]
+def test_a_client_that_never_pauses(spark):
+    # Hours of requests of one client, made up for the test; its windows run on through them all.
+    pick = random.Random(4)
+    t0, rows, second = dt.datetime(2026, 5, 11, 8, tzinfo=UTC), [], 0.0
+    for i in range(20_000):
+        second += pick.choice([0, 0.1, 0.2, 0.6, 1.3])
+        path = pick.choice(["/api/cars", "/api/cars", "/api/login", "/api/bookings"])
+        rows.append(("cl-x", t0 + dt.timedelta(seconds=second), "POST", f"{path}?n={i}", 200))
     log = spark.createDataFrame(rows, schemas.REQUEST_LOG)
-    from pyspark.sql import functions as F
+    got = {tuple(normal(v) for v in r) for r in quotas.quota_rejections(log).collect()}
+    assert got == simulate(log.toPandas()) and len({limiter for *_, limiter in got}) == 3
 
-    api = log.select("client", F.unix_micros("ts").alias("_ts_us")).withColumn(
-        "_bucket", F.floor(F.col("_ts_us") / F.lit(900_000_000)).cast("long"))
-    ids = {r["_bucket"]: r["_burst"] for r in quotas.burst_ids(api, 900_000_000).collect()}
-    by_request = [ids[(int(((t0 + dt.timedelta(seconds=g)).timestamp())) * 1_000_000) // 900_000_000] for g in gaps]
-    assert by_request[:3] == [by_request[0]] * 3 and by_request[3] != by_request[0]
+    api = log.select("client", F.unix_micros("ts").alias("ts_us"))
+    opened = {r.opened for r in quotas.limiter_windows(api, 60).collect()}
+    want, last = set(), -1e18
+    for moment in sorted({r.ts_us for r in api.collect()}):
+        if moment >= last + 60_000_000:
+            last = moment
+            want.add(moment)
+    assert opened == want
 
 
 def test_refused_requests_keep_their_time_across_a_clock_change(spark):
@@ -92,8 +100,6 @@ def test_refused_requests_keep_their_time_across_a_clock_change(spark):
     t0 = dt.datetime(2025, 11, 2, 5, 30, tzinfo=UTC)
     rows = [("cl-c", t0 + dt.timedelta(seconds=i), "POST", "/api/bookings", 201) for i in range(12)]
     log = spark.createDataFrame(rows, schemas.REQUEST_LOG)
-    from pyspark.sql import functions as F
-
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
