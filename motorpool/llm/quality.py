@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motorpool.llm.texts import row_key, stored, whole, without_rows, without_spaces, words_of
+from motorpool.llm.texts import stored, whole, without_spaces, words_of
 
 SYMBOLS = "[#*$%&|<>]+"
 
@@ -122,7 +122,13 @@ def judge(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     source.  Null languages or sources form a group of their own.  Repeated rows are judged
     alike; an empty table gives an empty result.
     """
-    counted = text_counts(docs.select("doc_id", "text", "lang", "source")).drop("text")
+    return _judged(docs.select("doc_id", "text", "lang", "source"), rules).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", *RATES)
+
+
+def _judged(docs: DataFrame, rules: QualityRules) -> DataFrame:
+    """All columns but the text, with the counts, the rates and the verdict."""
+    counted = text_counts(docs).drop("text")
     per = lambda part, of: F.coalesce(F.try_divide(F.col(part), F.col(of)), F.lit(0.0))
     counts = stored(counted.withColumns({
         "symbol_rate": per("n_symbols", "word_chars"),
@@ -131,17 +137,19 @@ def judge(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
         "base_failed": (F.col("n_words") < rules.min_words)
         | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")),
     }), "text-counts")
-    top = stored(limits(counts, rules), "rate-limits")
+    top = stored(limits(counts, rules), "rate-limits").withColumnsRenamed({"lang": "_lang", "source": "_source"})
     usual = F.lit(True)
     for name in RATES:
         usual = usual & (F.col(name) <= F.col(f"max_{name}"))
-    same = counts["lang"].eqNullSafe(top["lang"]) & counts["source"].eqNullSafe(top["source"])
-    return counts.join(top, same).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & usual).alias("kept"), "symbol_rate", "line_rate", "repeat_rate")
+    same = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
+    return counts.join(top, same).withColumn("kept", ~F.col("base_failed") & usual)
 
 
-def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that pass the rules; columns stay as they are, and ids may repeat or be null."""
-    judged = judge(docs.withColumn("doc_id", row_key(docs)))
-    return without_rows(docs, stored(judged.where("not kept").select("doc_id").distinct(), "rejected"))
+def keep_good(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """The documents that pass the rules; columns stay as they are, and ids may repeat or be null.
+
+    Each document is written once beside its rates and then only meets the small table of limits,
+    so texts are never shuffled.
+    """
+    rows = docs.select("text", "lang", "source", F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    return _judged(rows, rules).where("kept").select("row.*")

@@ -44,8 +44,7 @@ def row_key(docs: DataFrame) -> Column:
 
 def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows whose keys are not in ``dropped``, a table with the keys as ``doc_id``."""
-    keys = dropped.select(F.col("doc_id").alias("_key"))
-    return docs.withColumn("_row", row_key(docs)).join(keys, F.col("_row") == F.col("_key"), "left_anti").drop("_row")
+    return docs.join(dropped, row_key(docs) == dropped["doc_id"], "left_anti")
 
 
 def kept_once(docs: DataFrame, judged: DataFrame, purpose: str) -> DataFrame:
@@ -55,9 +54,9 @@ def kept_once(docs: DataFrame, judged: DataFrame, purpose: str) -> DataFrame:
     """
     special = stored(judged.groupBy("doc_id").agg(F.bool_and("kept").alias("kept"), F.count(F.lit(1)).alias("n"))
                      .where("not kept or n > 1").select("doc_id", "kept"), purpose)
-    repeated = special.where("kept").select(F.col("doc_id").alias("_key"))
-    once = (docs.withColumn("_row", row_key(docs)).join(repeated, F.col("_row") == F.col("_key"), "left_semi")
-            .dropDuplicates(["_row"]).drop("_row"))
+    repeated = special.where("kept")
+    once = (docs.select(row_key(docs).alias("key"), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+            .join(repeated, F.col("key") == F.col("doc_id"), "left_semi").dropDuplicates(["key"]).select("row.*"))
     return without_rows(docs, special).unionByName(once)
 
 
