@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import unicodedata
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, repeat
 from pathlib import Path
 
 import numpy as np
@@ -26,7 +26,7 @@ _WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\
 _ONLY_SPLIT = "\x1c\x1d\x1e\x1f"
 _NEVER = np.iinfo(np.int32).max
 _WORDS_AT_ONCE = 16_384  # words merged together; their arrays then stay in the processor's cache
-_MOST_WORDS = 150_000  # words remembered at once; others are encoded again when they return
+_MOST_WORDS = 150_000  # words remembered at once; rare ones are encoded again when they return
 
 
 def read_vocabulary(path: str) -> dict:
@@ -63,11 +63,17 @@ class WordEncoder:
         self.pieces = regex.compile(f"\n|{split}").findall
         self.marks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split
         self.words_of = regex.compile(f"[^{_WHITE}]+").findall
-        self._forget()
-
-    def _forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
+        self.ids, self.ends, self.uses = np.zeros(0, np.int32), np.zeros(1, np.int64), np.zeros(0, np.int64)
+
+    def _forget_rare(self) -> None:
+        """Keep the half of the words that were used most, later uses counting more."""
+        keep = np.sort(np.argsort(-self.uses, kind="stable")[:_MOST_WORDS // 2])
+        words, starts, lengths = list(self.known), self.ends[keep], np.diff(self.ends)[keep]
+        self.known = {words[i]: at for at, i in enumerate(keep)}
+        self.ends = np.concatenate([[0], np.cumsum(lengths)])
+        self.ids = self.ids[np.arange(self.ends[-1]) + np.repeat(starts - self.ends[:-1], lengths)]
+        self.uses = self.uses[keep] // 2
 
     def split(self, text: str) -> list[str]:
         if any(c in text for c in _ONLY_SPLIT):
@@ -77,17 +83,21 @@ class WordEncoder:
     def encode(self, texts: list[str | None]) -> pa.ListArray:
         """The token ids of each text; null counts as empty."""
         words = [self.split(text or "") for text in texts]
+        n_words = np.fromiter(map(len, words), np.int64, len(words))
+        words = list(chain.from_iterable(words))
         if len(self.known) > _MOST_WORDS:
-            self._forget()
-        new = list(set(chain.from_iterable(words)).difference(self.known))
-        if new:
+            self._forget_rare()
+        at = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
+        missing = np.flatnonzero(at < 0)
+        if len(missing):
+            new = list(dict.fromkeys(words[i] for i in missing))
             parts = [self._encode_words(new[i:i + _WORDS_AT_ONCE]) for i in range(0, len(new), _WORDS_AT_ONCE)]
             ids, counts = map(np.concatenate, zip(*parts, strict=True))
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
             self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(counts)])
-        n_words = np.fromiter(map(len, words), np.int64, len(words))
-        at = np.fromiter(map(self.known.__getitem__, chain.from_iterable(words)), np.int64, n_words.sum())
+            at[missing] = [self.known[words[i]] for i in missing]
+        self.uses = np.bincount(at, minlength=len(self.known)) + np.pad(self.uses, (0, len(self.known) - len(self.uses)))
         starts, lengths = self.ends[at], self.ends[at + 1] - self.ends[at]
         stops = np.concatenate([[0], np.cumsum(lengths)])
         ids = self.ids[np.arange(stops[-1]) + np.repeat(starts - stops[:-1], lengths)]
