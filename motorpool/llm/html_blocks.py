@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -41,6 +42,7 @@ class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, tuple[str, ...]]] = []
+        self.above: Counter[str] = Counter()  # how many open elements have each name
         self.parts: list[str] = []
         self.found: list[tuple[tuple[str, ...], str]] = []
         self.silent = 0
@@ -49,12 +51,16 @@ class _Blocks(HTMLParser):
         if self.parts:
             text = " ".join("".join(self.parts).split())
             if text:
-                self.found.append((tuple(name for _, names in self.open for name in names), text))
+                self.found.append((tuple(self.above), text))
             self.parts = []
 
     def _leave(self, at: int) -> None:
-        for tag, _ in self.open[at:]:
+        for tag, names in self.open[at:]:
             self.silent -= tag in _NEVER_TEXT
+            for name in names:
+                self.above[name] -= 1
+                if not self.above[name]:
+                    del self.above[name]
         del self.open[at:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -76,8 +82,9 @@ class _Blocks(HTMLParser):
         names = [tag]
         for key, value in attrs:
             if value and key in ("class", "id", "role"):
-                names += _NAMES(value.lower())[:8]
+                names += _NAMES(value.lower())
         self.open.append((tag, tuple(names)))
+        self.above.update(names)
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in _INLINE:
@@ -87,13 +94,17 @@ class _Blocks(HTMLParser):
                 self._leave(at)
                 break
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Browsers read ``<![`` up to the next ``>`` as a comment, whatever it holds."""
+        return self.rawdata.find(">", i) + 1 or len(self.rawdata)
+
     def handle_data(self, data: str) -> None:
         if not self.silent:
             self.parts.append(data)
 
 
 def page_blocks(html: str | None) -> list[tuple[tuple[str, ...], str]]:
-    """The blocks of a page: the names of tags, classes and ids above each, and its text."""
+    """The blocks of a page: the different names of tags, classes and ids above each, and its text."""
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()

@@ -45,3 +45,15 @@ def test_main_text_of_a_page(spark):
     text = "A & B\n\nFirst bold words.\n\nSecond one, café."
     assert got == [(1, "u", text), (1, "u", text), (3, "u", "")]
     assert html_blocks.main_texts(pages.limit(0)).count() == 0
+
+
+def test_malformed_and_nested_pages():
+    # Markup made up for the test: unknown sections, unfinished tags and thousands of open elements.
+    for odd in ("<![foo[x]]>", "<![>", "<![endif]-->", "<!>", "<!DOCTYPE", "<?x", "<!--", "</", "<a b='", "<![CDATA[x", "<!x[", "&#xfffffff;"):
+        assert ((("p",), "before") in html_blocks.page_blocks(f"<p>before</p>{odd}")), odd
+        assert html_blocks.page_blocks(f"{odd}><p>after</p>") or odd in ("<!--", "<a b='", "<![CDATA[x"), odd
+    assert html_blocks.page_blocks("<![if x]><p>one</p><![endif]><p>two") == [(("p",), "one"), (("p",), "two")]
+    deep = html_blocks.page_blocks("<div class='a b'>x" * 20_000)
+    assert len(deep) == 20_000 and set(deep) == {(("div", "a", "b"), "x")}
+    many = html_blocks.page_blocks("<div class='flex flex-col w-full p-4 bg-white mt-2 sm lg sidebar'>x")
+    assert "sidebar" in many[0][0]
