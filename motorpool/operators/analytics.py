@@ -226,6 +226,43 @@ def car_utilization(bookings: DataFrame, first_monday: dt.date, last_monday: dt.
     )
 
 
+def fleet_peak_demand(bookings: DataFrame, cars: DataFrame) -> DataFrame:
+    """Per car type and Monday week with bookings: the most of them that run at one moment, the
+    first such moment of the week, and how many available cars the type has.
+
+    Starts and ends are first added up per moment, then summed in order within each type and
+    week.  Overlapping bookings of one car all count, as each needs a car.
+    """
+    from motorpool.functions.clock import instant, strict_hms
+    from motorpool.functions.statuses import VISIBLE
+
+    fleet = cars.select(F.col("id").alias("car_id"), "car_type_id", "available").distinct()
+    spans = (
+        bookings.filter(F.col("status").isin(*VISIBLE))
+        .select("id", "car_id", "start_date", "start_time", "end_date", "end_time").distinct()
+        .select("car_id", instant(F.col("start_date"), strict_hms(F.col("start_time"))).alias("s"),
+                instant(F.col("end_date"), strict_hms(F.col("end_time"))).alias("e"))
+        .filter(F.col("s") < F.col("e")).join(fleet, "car_id")
+    )
+    last_instant = F.col("e") - F.expr("INTERVAL 1 MICROSECOND")
+    weeks = spans.withColumn("week_start", F.explode(F.sequence(
+        monday_of(F.to_date("s")), monday_of(F.to_date(last_instant)), F.expr("INTERVAL 7 DAYS"))))
+    opens = F.greatest(F.col("s"), F.col("week_start").cast("timestamp_ntz"))
+    # An end counts in its own week only; the next week then starts without the booking.
+    closes = F.when(F.col("e") < F.date_add("week_start", 7).cast("timestamp_ntz"), F.struct(F.col("e").alias("at"), F.lit(-1).alias("change")))
+    changes = F.filter(F.array(F.struct(opens.alias("at"), F.lit(1).alias("change")), closes), lambda c: c.isNotNull())
+    moments = (weeks.select("car_type_id", "week_start", F.explode(changes).alias("c"))
+               .groupBy("car_type_id", "week_start", "c.at").agg(F.sum("c.change").alias("change")))
+    so_far = Window.partitionBy("car_type_id", "week_start").orderBy("at")
+    running = moments.withColumn("running", F.sum("change").over(so_far))
+    into_week = F.timestamp_diff("SECOND", F.col("week_start").cast("timestamp_ntz"), F.col("at"))
+    peaks = running.groupBy("car_type_id", "week_start").agg(
+        F.max("running").alias("peak"), F.max_by("at", F.struct("running", -into_week)).alias("peak_from"))
+    available = fleet.groupBy("car_type_id").agg(F.count_if("available").alias("available_cars"))
+    return peaks.join(available, "car_type_id").select(
+        "car_type_id", "week_start", "peak", "peak_from", "available_cars")
+
+
 def booking_lead_times(bookings: DataFrame) -> DataFrame:
     """Per Monday week of creation (UTC): bookings made, their average, shortest and longest
     lead time in hours from creation to the booked start (the wall-clock start read as UTC),

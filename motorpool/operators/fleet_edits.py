@@ -51,11 +51,12 @@ def _judge_renames(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for block, place, record, name in zip(rows["block"], rows["place"], rows["id"], rows["name"]):
             if block != current:
                 current, names, holders = block, {}, {}
-            free = place < 0 or holders.get(name, record) == record
+            held = holders.setdefault(name, set())  # stored types may share a name
+            free = place < 0 or held <= {record}
             if free:
-                if holders.get(names.get(record)) == record:
-                    del holders[names[record]]
-                names[record], holders[name] = name, record
+                holders.get(names.get(record), set()).discard(record)
+                names[record] = name
+                held.add(record)
             if place >= 0:
                 verdicts.append((block, place, record, name, free))
         if verdicts:

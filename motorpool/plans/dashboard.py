@@ -75,3 +75,8 @@ def car_utilization(spark: SparkSession, root: str, first_monday=EXPORT_FIRST_MO
 def booking_lead_times(spark: SparkSession, root: str) -> DataFrame:
     """How far ahead bookings are made, per week of creation."""
     return analytics.booking_lead_times(load_table(spark, root, "bookings"))
+
+
+def fleet_peak_demand(spark: SparkSession, root: str) -> DataFrame:
+    """The most cars of each type needed at one moment of each week, beside those available."""
+    return analytics.fleet_peak_demand(load_table(spark, root, "bookings"), load_table(spark, root, "cars"))

@@ -42,3 +42,8 @@ def driver_trip_calendar(spark: SparkSession, root: str) -> DataFrame:
 def link_trip_drivers(spark: SparkSession, root: str) -> DataFrame:
     """The driver record each roster trip means by its free-text driver name."""
     return trip_drivers.link_trip_drivers(load_table(spark, root, "trips"), load_table(spark, root, "drivers"))
+
+
+def roster_booking_clashes(spark: SparkSession, root: str) -> DataFrame:
+    """Roster trips whose driver is out on a car booking at pickup time."""
+    return trip_drivers.roster_booking_clashes(*[load_table(spark, root, name) for name in ("trips", "drivers", "bookings")])

@@ -72,15 +72,51 @@ FIELDS = {
 }
 
 
+_STRINGS_AND_BRACKETS = re.compile(r'"(?:[^"\\]|\\.)*"|[\[\]{}]', re.DOTALL)
+
+
+def _parse(text: str) -> object:
+    """The value of a standard JSON text.  Numbers with a fraction or an exponent fit no field, so
+    their value is not kept."""
+    return json.loads(text, parse_int=_whole_number, parse_float=lambda number: None, parse_constant=_refuse_constant)
+
+
+def _shallow(text: str) -> str:
+    """The text with each array or object inside the values of the outermost one replaced by ``{}``.
+
+    Every replaced part is parsed by itself, from the innermost outwards, so nesting of any depth
+    is checked without recursion, and no field reads that far in.
+    """
+    outer, last = [[]], 0
+    for found in _STRINGS_AND_BRACKETS.finditer(text):
+        if found[0] in ("[", "{"):
+            outer[-1].append(text[last:found.start()])
+            outer.append([])
+            last = found.start()
+        elif found[0] in ("]", "}"):
+            if len(outer) == 1:
+                raise ValueError("a bracket closes nothing")
+            part = "".join([*outer.pop(), text[last:found.end()]])
+            if len(outer) > 2:
+                _parse(part)
+                part = "{}"
+            outer[-1].append(part)
+            last = found.end()
+    if len(outer) > 1:
+        raise ValueError("a bracket stays open")
+    return "".join([*outer[0], text[last:]])
+
+
 def decode_body(body: str | None) -> dict[str, object]:
     """The typed fields of one body, or its ``problem``."""
     if body is None:
         return {"problem": NOT_JSON}
     try:
-        # Numbers with a fraction or an exponent fit no field, so their value is not kept.
-        form = json.loads(body, parse_int=_whole_number, parse_float=lambda text: None,
-                          parse_constant=_refuse_constant)
-    except (ValueError, RecursionError):
+        try:
+            form = _parse(body)
+        except RecursionError:
+            form = _parse(_shallow(body))
+    except ValueError:
         return {"problem": NOT_JSON}
     if not isinstance(form, dict):
         return {"problem": NOT_OBJECT}
@@ -92,8 +128,7 @@ def decode_booking_bodies(bodies: DataFrame) -> DataFrame:
 
     A body must be exactly one standard JSON text (``not_json``) and an object
     (``not_object``).  Of a repeated name the last value counts.  A missing field or a value of
-    another kind gives null.  A body nested deeper than Python's parser goes, thousands of
-    levels, counts as ``not_json``.
+    another kind gives null.
     """
     schema = pa.schema([
         ("body_id", pa.int64()), ("problem", pa.string()), ("car_id", pa.int64()), ("driver_id", pa.int64()),

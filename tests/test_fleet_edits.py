@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from motorpool.operators import fleet_edits
@@ -59,3 +61,12 @@ def test_edits_apply_in_order(spark, scale, block_rows, monkeypatch):
         columns = ["id", *fleet_edits.EDITED[name], *(["updated_at"] if name != "car_types" else [])]
         got = {r["id"]: tuple(r) for r in tables[name].select(*columns).collect()}
         assert got == {i: (i, *[row[c] for c in columns[1:]]) for i, row in rows.items()}
+
+
+def test_types_that_share_a_stored_name(spark):
+    when = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    types = spark.createDataFrame([(1, "Van"), (2, "Van"), (3, "Bus")], "id long, name string")
+    renames = [(1, 3, "Van"), (2, 1, "Car"), (3, 3, "Van"), (4, 2, "Cab"), (5, 3, "Van"), (6, 2, "Van")]
+    edits = spark.createDataFrame([(seq, when, *rest) for seq, *rest in renames], "seq long, edited_at timestamp, id long, name string")
+    free = {r.seq: r.free for r in fleet_edits.free_names(edits, types).collect()}
+    assert free == {1: False, 2: True, 3: False, 4: True, 5: True, 6: False}

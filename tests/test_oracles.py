@@ -58,6 +58,8 @@ JOBS = {
     "driver_double_assignments": admission.driver_double_assignments,
     "car_utilization": dashboard.car_utilization,
     "booking_lead_times": dashboard.booking_lead_times,
+    "fleet_peak_demand": dashboard.fleet_peak_demand,
+    "roster_booking_clashes": roster.roster_booking_clashes,
 }
 
 SCALES = ["sf0.01", "odd"]

@@ -26,6 +26,18 @@ def test_ids(text, car_id):
     assert decode_body('{"carId": %s}' % text)["car_id"] == car_id
 
 
+def test_deep_nesting():
+    n = 100_000
+    deep = "[" * n + "1" + "]" * n
+    assert decode_body(deep) == {"problem": "not_object"}
+    fields = '{"carId": 7, "x": %s, "notes": "a ] \\" {", "recurringDays": [1, 2]}'
+    found = decode_body(fields % deep)
+    assert (found["car_id"], found["notes"], found["recurring_days"]) == (7, 'a ] " {', [1, 2])
+    assert decode_body('{"recurringDays": [%s]}' % deep)["recurring_days"] is None
+    for broken in (deep[1:], deep[:-1], deep + "]", "[" * n + "01" + "]" * n, "[" * n + "}" * n, deep.replace("1", '"'), deep + deep):
+        assert decode_body(broken) == {"problem": "not_json"}
+
+
 def test_fields(spark):
     rows = [
         (1, ' {"carId": 1, "carId": 2, "CarId": 9, "startTime": "9:00", "notes": "\\u0e01\\n", "recurring": true, '
