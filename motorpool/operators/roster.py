@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motorpool.functions.clock import day_literal, monday_of
+from motorpool.functions.clock import day_literal
 from motorpool.operators.ids import rank_within
 
 TRIP_COLUMNS = [
