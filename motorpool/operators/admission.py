@@ -174,6 +174,14 @@ def taken_requests(checkable: DataFrame, requests: DataFrame, bookings: DataFram
                        literal_right=True).select("request_id").distinct()
 
 
+def refused_requests(requests: DataFrame, bookings: DataFrame, cars: DataFrame, car_types: DataFrame,
+                     users: DataFrame) -> DataFrame:
+    """Valid requests whose car is taken by a stored booking: ``request_id, car_id, r_start, r_end``."""
+    valid = validate_requests(requests, cars, car_types, users).filter(F.col("failure").isNull()).select(
+        "request_id", "car_id", F.col("start_ts").alias("r_start"), F.col("end_ts").alias("r_end"))
+    return valid.join(taken_requests(valid, requests, bookings), "request_id", "left_semi")
+
+
 def double_bookings(bookings: DataFrame) -> DataFrame:
     """Pairs of distinct blocking bookings of one car whose half-open intervals overlap."""
     blocking = blocking_intervals(bookings)

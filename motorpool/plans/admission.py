@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from motorpool.operators import admission, free_time
+from motorpool.operators import admission, booking_posts, free_gaps, free_time
 from motorpool.plans.params import AS_OF
 from motorpool.session import cut_lineage, output_folder
 from motorpool.sources import load_table, request_bodies
@@ -116,8 +117,10 @@ def admission_outcome_mix(spark: SparkSession, root: str) -> DataFrame:
 def decode_booking_bodies(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Booking form posts as typed requests: writes ``requests`` and, with their text, the
     ``quarantine`` of broken bodies; returns every body's fields and problem."""
-    bodies = load_table(spark, root, "booking_bodies")
-    folder = output_folder(spark, "request-bodies", out_dir)
+    return _decode(spark, load_table(spark, root, "booking_bodies"), output_folder(spark, "request-bodies", out_dir))
+
+
+def _decode(spark: SparkSession, bodies: DataFrame, folder: str) -> DataFrame:
     decoded = request_bodies.decode_booking_bodies(bodies)
     decoded.write.mode("errorifexists").parquet(f"{folder}/requests")
     decoded = spark.read.schema(decoded.schema).parquet(f"{folder}/requests")
@@ -125,6 +128,44 @@ def decode_booking_bodies(spark: SparkSession, root: str, out_dir: str | None =
     return decoded
 
 
+def answer_booking_posts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Every booking form post decoded, judged in order of arrival and answered.
+
+    Writes ``bookings`` (stored rows plus accepted slots), ``replies``, the decoded ``requests``
+    and the ``quarantine`` of broken bodies; returns the replies.
+    """
+    bodies, stored = load_table(spark, root, "booking_bodies"), load_table(spark, root, "bookings")
+    folder = output_folder(spark, "booking-posts", out_dir)
+    decoded = _decode(spark, bodies, folder)
+    result = admission.admit_bookings(
+        booking_posts.posted_requests(bodies, decoded), stored, load_table(spark, root, "cars"),
+        load_table(spark, root, "car_types"), load_table(spark, root, "drivers"), load_table(spark, root, "users"))
+    result.rows = cut_lineage(result.rows)
+    stored.unionByName(admission.as_booking_rows(result.rows)).write.mode("errorifexists").parquet(f"{folder}/bookings")
+    replies = booking_posts.post_replies(decoded, result)
+    replies.write.mode("errorifexists").parquet(f"{folder}/replies")
+    return spark.read.schema(replies.schema).parquet(f"{folder}/replies")
+
+
+def offer_free_times(spark: SparkSession, root: str) -> DataFrame:
+    """For each valid request whose car is taken, the next time that car is free for as long."""
+    return free_gaps.offer_free_times(
+        load_table(spark, root, "booking_requests"), load_table(spark, root, "bookings"),
+        load_table(spark, root, "cars"), load_table(spark, root, "car_types"), load_table(spark, root, "users"))
+
+
+def move_double_bookings(spark: SparkSession, root: str, as_of=AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Upcoming double bookings moved to free cars of the same type: writes ``bookings`` with the
+    new cars and returns where each of them ends up, null if no car is free."""
+    bookings = load_table(spark, root, "bookings")
+    folder = output_folder(spark, "moved-bookings", out_dir)
+    placed = cut_lineage(free_time.move_double_bookings(bookings, load_table(spark, root, "cars"), as_of))
+    new_cars = placed.select(F.col("booking_id").alias("id"), F.col("car_id").alias("new_car_id"))
+    moved = bookings.join(new_cars, "id", "left").withColumn("car_id", F.coalesce("new_car_id", "car_id"))
+    moved.select(*bookings.columns).write.mode("errorifexists").parquet(f"{folder}/bookings")
+    return placed
+
+
 def offer_free_cars(spark: SparkSession, root: str) -> DataFrame:
     """For each valid request whose car is taken, the first free car of the same type."""
     return free_time.offer_free_cars(

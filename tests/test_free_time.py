@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from motorpool.operators import free_time
+from motorpool.operators import free_gaps, free_time
 from motorpool.operators.admission import blocking_intervals, checkable_requests
 from motorpool.plans import admission
 from motorpool.plans.params import AS_OF
@@ -96,3 +97,85 @@ def test_no_driver_at_all(spark):
     bookings = spark.createDataFrame([(1, None, "pending", day, "08:00:00", day, "09:00:00")], BOOKING)
     drivers = spark.createDataFrame([], "id long, available boolean")
     assert [tuple(r) for r in free_time.assign_drivers(bookings, drivers, AS_OF).collect()] == [(1, None)]
+
+
+def test_next_free_time_equals_trying_every_end(spark):
+    """Short, long, empty and reversed bookings, and requests of every length."""
+    rng = random.Random(4)
+    year = 365 * 86_400
+    busy = [(car, start, start + rng.choice([-40, 0, 600, 7_200, 90_000, 3_000_000]))
+            for car in range(4) for start in rng.choices(range(-year, 40 * year, 50), k=150)]
+    busy += [(0, n * 100, n * 100 + 90) for n in range(2_000)]
+    wanted = [(n, rng.randrange(4), rng.randrange(-year, 40 * year, 50), rng.choice([5, 10, 20, 3_600, 10_000_000, year]))
+              for n in range(300)] + [(1_000 + n, 0, n * 700, n) for n in range(1, 200)]
+    blocked = lambda car, at, length: any(c == car and s < at + length and at < e for c, s, e in busy)
+    wanted = [row for row in wanted if blocked(*row[1:])]
+    want = {n: min(e for c, _, e in busy if c == car and e > start and not blocked(car, e, length))
+            for n, car, start, length in wanted}
+    tree = free_gaps.stretch_tree(free_gaps.free_stretches(
+        spark.createDataFrame(busy, "car_id long, start long, end long")))
+    got = free_gaps.next_free(spark.createDataFrame(wanted, "id long, car_id long, start long, length long"), tree)
+    rows = [tuple(row) for row in got.collect()]
+    assert len(rows) == len(want) > 100 and dict(rows) == want
+
+
+def check_moves(bookings, cars, rows, as_of):
+    """``bookings`` are (id, car, start, end); every move must be needed and possible."""
+    spans = {b[0]: b for b in bookings}
+    types = {c["id"]: c["car_type_id"] for c in cars}
+    by_car = {}
+    for b in bookings:
+        by_car.setdefault(b[1], []).append(b)
+    paired = {a[0] for group in by_car.values() for a in group for b in group if a[0] != b[0] and overlaps(a[2:], b[2:])}
+    where = {r["booking_id"]: r["car_id"] for r in rows}
+    assert len(rows) == len(where)
+    assert set(where) == {n for n in paired if spans[n][2] >= as_of and spans[n][1] in types}
+    final = {}
+    for n, car, start, end in bookings:
+        final.setdefault(where.get(n, car), []).append((n, (start, end)))
+    final.pop(None, None)
+
+    def busy(car, n):
+        return any(other != n and overlaps(spans[n][2:], span) for other, span in final.get(car, []))
+
+    for n, car in where.items():
+        stored = spans[n][1]
+        others = {c["id"] for c in cars if c["available"] and c["car_type_id"] == types[stored]}
+        if car is None:
+            assert all(busy(c, n) for c in others | {stored})
+        else:
+            assert not busy(car, n) and (car == stored or car in others and busy(stored, n))
+
+
+def placed_bookings(bookings):
+    stamp = "to_timestamp_ntz(concat({0}_date, ' ', {0}_time))"
+    return [tuple(r) for r in bookings.filter("status in ('pending', 'confirmed')").selectExpr(
+        "id", "car_id", stamp.format("start") + " s", stamp.format("end") + " e").distinct().filter("s < e").collect()]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_double_bookings_move_to_free_cars(spark, scale, tmp_path):
+    root, out = table_folder(scale), str(tmp_path / "moved")
+    stored = load_table(spark, root, "bookings")
+    rows = admission.move_double_bookings(spark, root, out_dir=out).collect()
+    check_moves(placed_bookings(stored), load_table(spark, root, "cars").collect(), rows, AS_OF.replace(tzinfo=None))
+    written = spark.read.parquet(f"{out}/bookings")
+    assert written.count() == stored.count() and written.schema == stored.schema
+    moved = {r["booking_id"]: r["car_id"] for r in rows if r["car_id"] is not None}
+    assert all(moved.get(r["id"], r["old"]) == r["car_id"] for r in written.select("id", "car_id").distinct().join(
+        stored.select("id", F.col("car_id").alias("old")).distinct(), "id").collect())
+
+
+def test_crowded_cars_keep_what_fits(spark):
+    rng, day = random.Random(8), dt.date(2026, 6, 2)
+    rows = []
+    for n in range(80):
+        hour = rng.randrange(0, 20)
+        rows.append((n, rng.randrange(1, 6), "pending", day - dt.timedelta(days=2 * (n % 7 == 0)), f"{hour:02d}:00:00",
+                     day, f"{hour + rng.randint(1, 3):02d}:30:00"))
+    bookings = spark.createDataFrame(rows, BOOKING.replace("driver_id", "car_id"))
+    cars = spark.createDataFrame([(n, n % 2, n != 3) for n in range(1, 12) if n != 5],
+                                 "id long, car_type_id long, available boolean")
+    got = free_time.move_double_bookings(bookings, cars, AS_OF).collect()
+    assert any(r["car_id"] is None for r in got) and any(r["car_id"] is not None for r in got)
+    check_moves(placed_bookings(bookings), cars.collect(), got, AS_OF.replace(tzinfo=None))

@@ -45,6 +45,7 @@ JOBS = {
     "with_duration": admission.with_duration,
     "booking_conflicts": admission.booking_conflicts,
     "free_requests": admission.free_requests,
+    "offer_free_times": admission.offer_free_times,
     "double_bookings": admission.double_bookings,
     "enrich_requests": admission.enrich_requests,
     "expand_recurrence": admission.expand_recurrence,
