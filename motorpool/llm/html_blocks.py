@@ -2,8 +2,9 @@
 
 A page becomes the sequence of its text blocks, each with the tags, classes and ids above it
 and its words.  Both enter as hashed vectors.  A bidirectional LSTM in numpy reads the whole
-sequence, so each label depends on the document around the block.  The model is trained
-when a job starts, on made-up pages whose blocks are known.
+sequence, so each label depends on the document around the block.  Two models are trained when
+a job starts, on made-up pages whose blocks are known: one for pages whose markup names some
+part, such as ``nav`` or ``comments``, and one for plain pages, which goes by wording (of English pages).
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ from pyspark.sql import DataFrame
 
 from motorpool.llm.texts import whole
 
-PATH_SIZE, WORD_SIZE, HIDDEN = 96, 16, 24
-TRAINING_PAGES, ROUNDS, SEED = 2000, 10, 7
+PATH_SIZE, WORD_SIZE, PLAIN_WORD_SIZE, HIDDEN = 96, 16, 256, 24
+TRAINING_PAGES, PLAIN_TRAINING_PAGES, ROUNDS, SEED = 2000, 1000, 10, 7
 
 # Elements whose text runs on within the block around them.
 _INLINE = frozenset(
@@ -34,6 +35,7 @@ _NEVER_TEXT = frozenset("script style template noscript".split())
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
            "th": {"td", "th"}, "option": {"option"}}
 _NAMES = re.compile(r"[a-z]+").findall
+_MARKS = b".,:;!?()\""  # marks that don't make another word
 
 
 class _Blocks(HTMLParser):
@@ -135,6 +137,23 @@ def block_vectors(blocks: list[tuple[tuple[str, ...], str]]) -> np.ndarray:
     return out
 
 
+def plain_vectors(blocks: list[tuple[tuple[str, ...], str]]) -> np.ndarray:
+    """One row per block of a plain page: its hashed tags, more room for its words, and its length."""
+    out = np.zeros((len(blocks), PATH_SIZE + PLAIN_WORD_SIZE + 1), np.float32)
+    for row, (names, text) in zip(out, blocks, strict=True):
+        words = text.lower().encode().translate(None, _MARKS).split()
+        places = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % PLAIN_WORD_SIZE
+        row[:PATH_SIZE] = _path_vector(tuple(name for name in names if name in _PLAIN_TAGS))
+        row[PATH_SIZE:-1] = np.bincount(places, minlength=PLAIN_WORD_SIZE) / max(1, len(words)) ** 0.5
+        row[-1] = np.log1p(len(words)) / 5
+    return out
+
+
+def is_plain(blocks: list[tuple[tuple[str, ...], str]]) -> bool:
+    """Whether no tag, class or id of the page names a part of it."""
+    return not any(name in _TELLING for names in {names for names, _ in blocks} for name in names)
+
+
 def _padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Pages as (place, page, feature) and which places hold a block."""
     x = np.zeros((max(map(len, pages)), len(pages), pages[0].shape[1]), np.float32)
@@ -244,13 +263,32 @@ _AROUND_NAMES = (
     "sponsor sponsored subscribe tags toolbar topbar widget").split()
 _ARTICLE_TAGS = "article main section".split()
 _ARTICLE_NAMES = "article body content entry main page post story text".split()
+_TELLING = {*_AROUND_TAGS, *_AROUND_NAMES, *_ARTICLE_TAGS, *_ARTICLE_NAMES} - {"body"}
+# The tags that say something about a block of a plain page.
+_PLAIN_TAGS = frozenset("title h1 h2 h3 p ul li a blockquote pre table td figcaption".split())
+# What the parts around an article say, by kind, and common words of prose.  Plain training pages
+# mix them with invented words.
+_AROUND_WORDS = [kind.split() for kind in (
+    "home about us contact products services blog news login sign in register account help faq categories archive menu "
+    "search sitemap events careers shop",
+    "we use cookies to improve your experience accept all reject settings privacy policy consent this site uses agree "
+    "preferences by continuing you",
+    "reply says comment comments leave a thanks great post i agree ago posted by like report nice article days",
+    "subscribe to our newsletter enter your email address sign up weekly updates inbox free join",
+    "copyright all rights reserved terms of use privacy policy imprint contact powered by legal",
+    "sponsored advertisement buy now sale off save deal shop free shipping best price click here offer",
+    "share tweet facebook follow us related posts read more next previous popular recommended you may also like tags")]
+_PROSE_WORDS = (
+    "the of and to in a is was that it for on with as at by from were their which had has this be are an or its not but "
+    "after when more than into been who one two years first during between").split()
 
 
 class _PageMaker:
     """Made-up pages with the label of every block."""
 
-    def __init__(self, seed: int):
+    def __init__(self, seed: int, plain: bool = False):
         self.rng = np.random.default_rng(seed)
+        self.plain = plain
 
     def one(self, names: list[str]) -> str:
         return names[self.rng.integers(len(names))]
@@ -258,17 +296,24 @@ class _PageMaker:
     def chance(self, share: float) -> bool:
         return self.rng.random() < share
 
-    def text(self, least: int, most: int) -> str:
+    def text(self, least: int, most: int, known: list[str] | None = None, share: float = 0.0) -> str:
+        """Invented words; on a plain page a ``share`` of them is replaced by ``known`` ones."""
         letters = self.rng.integers(97, 123, (self.rng.integers(least, most + 1), 5), dtype=np.uint8)
-        return " ".join(bytes(w[:2 + w[0] % 4]).decode() for w in letters)
+        words = [bytes(w[:2 + w[0] % 4]).decode() for w in letters]
+        if self.plain and known:
+            words = [self.one(known) if self.chance(share) else w for w in words]
+        return " ".join(words)
 
     def element(self, tag: str, inside: str, name: str = "") -> str:
+        if self.plain:
+            tag, name = "div" if tag in _TELLING else tag, ""
         key = "id" if self.chance(0.3) else "class"
         return f'<{tag} {key}="{name}">{inside}</{tag}>' if name else f"<{tag}>{inside}</{tag}>"
 
     def around(self) -> str:
         """A part that is not main text; its blocks carry the mark ``0``."""
-        block = lambda: "0 " + self.text(1, 40 if self.chance(0.3) else 10)
+        known = self.one(_AROUND_WORDS) if self.plain else None
+        block = lambda: "0 " + self.text(1, 40 if self.chance(0.3) else 10, known, 0.8)
         inner = self.one(["ul", "div", "p", "h3", "plain", "article"])
         if inner == "plain":
             inside = block()
@@ -285,7 +330,7 @@ class _PageMaker:
         parts = ["<h1>1 " + self.text(1, 14) + "</h1>"] if self.chance(0.9) else []
         for _ in range(self.rng.integers(1, 25)):
             tag = self.one(["p"] * 12 + ["h2", "h3", "ul", "blockquote", "pre", "div", "table", "figcaption"])
-            text = "1 " + self.text(1, 60 if self.chance(0.6) else 6)
+            text = "1 " + self.text(1, 60 if self.chance(0.6) else 6, _PROSE_WORDS, 0.5)
             if tag == "ul":
                 parts.append(f"<ul><li>{text}</li><li>1 {self.text(1, 12)}</li></ul>")
             elif tag == "table":
@@ -309,38 +354,42 @@ class _PageMaker:
         return f"<html><head><title>0 {self.text(1, 12)}</title></head><body>{body}</body></html>"
 
 
-def labelled_pages(count: int, seed: int) -> Iterator[tuple[list[tuple[tuple[str, ...], str]], np.ndarray]]:
+def labelled_pages(count: int, seed: int, plain: bool = False) -> Iterator[tuple[list[tuple[tuple[str, ...], str]], np.ndarray]]:
     """Blocks and labels of made-up pages; the mark that carries a label is cut off its text."""
-    maker = _PageMaker(seed)
+    maker = _PageMaker(seed, plain)
     for _ in range(count):
         blocks = page_blocks(maker.page())
         yield [(names, text[2:]) for names, text in blocks], np.array([float(text[0]) for _, text in blocks], np.float32)
 
 
-@lru_cache(maxsize=2)
-def trained_labeller(pages: int = TRAINING_PAGES, rounds: int = ROUNDS, seed: int = SEED) -> BlockLabeller:
-    """The labeller after training; equal arguments give the same model."""
-    known = list(labelled_pages(pages, seed))
-    labeller = BlockLabeller(seed=seed)
-    labeller.train([block_vectors(b) for b, _ in known], [y for _, y in known], rounds, seed)
+@lru_cache(maxsize=4)
+def trained_labeller(plain: bool = False, pages: int = TRAINING_PAGES, rounds: int = ROUNDS, seed: int = SEED) -> BlockLabeller:
+    """The labeller of named or ``plain`` pages after training; equal arguments give the same model."""
+    known = [(blocks, labels) for blocks, labels in labelled_pages(pages, seed, plain) if blocks]
+    vectors = [(plain_vectors if plain else block_vectors)(blocks) for blocks, _ in known]
+    labeller = BlockLabeller(vectors[0].shape[1], seed=seed)
+    labeller.train(vectors, [labels for _, labels in known], rounds, seed)
     return labeller
 
 
 class _Extraction:
     """The task-side step."""
 
-    def __init__(self, labeller: BlockLabeller, pages_at_once: int = 256):
-        self.labeller, self.pages_at_once = labeller, pages_at_once
+    def __init__(self, named: BlockLabeller, plain: BlockLabeller, pages_at_once: int = 256):
+        self.named, self.plain, self.pages_at_once = named, plain, pages_at_once
 
     def texts(self, pages: list[str | None]) -> list[str]:
         blocks = [page_blocks(html) for html in pages]
         out = [""] * len(pages)
         order = sorted((i for i, b in enumerate(blocks) if b), key=lambda i: len(blocks[i]))
-        for at in range(0, len(order), 64):
-            group = order[at:at + 64]
-            scores = self.labeller.scores([block_vectors(blocks[i]) for i in group])
-            for i, page in zip(group, scores, strict=True):
-                out[i] = "\n\n".join(text for (_, text), p in zip(blocks[i], page, strict=True) if p > 0.5)
+        plain = {i for i in order if is_plain(blocks[i])}
+        for labeller, vectors, kind in ((self.named, block_vectors, [i for i in order if i not in plain]),
+                                        (self.plain, plain_vectors, [i for i in order if i in plain])):
+            for at in range(0, len(kind), 64):
+                group = kind[at:at + 64]
+                scores = labeller.scores([vectors(blocks[i]) for i in group])
+                for i, page in zip(group, scores, strict=True):
+                    out[i] = "\n\n".join(text for (_, text), p in zip(blocks[i], page, strict=True) if p > 0.5)
         return out
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -360,4 +409,4 @@ def main_texts(pages: DataFrame) -> DataFrame:
     """
     kinds = {c: pages.schema[c].dataType.simpleString() for c in ("page_id", "url")}
     return pages.select("page_id", "url", whole("html").alias("html")).mapInArrow(
-        _Extraction(trained_labeller()), f"page_id {kinds['page_id']}, url {kinds['url']}, text string")
+        _Extraction(trained_labeller(), trained_labeller(plain=True, pages=PLAIN_TRAINING_PAGES)), f"page_id {kinds['page_id']}, url {kinds['url']}, text string")

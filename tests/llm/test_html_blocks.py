@@ -1,6 +1,7 @@
 """Main-text extraction on pages made up for the tests."""
 
 import numpy as np
+import pytest
 
 from motorpool.llm import html_blocks
 
@@ -26,11 +27,14 @@ def test_slopes_match_small_changes():
         assert abs((up - down) / 2e-3 - slopes[place]) < 1e-4
 
 
-def test_labels_of_unseen_pages():
-    labeller, wrong, total = html_blocks.trained_labeller(), 0, 0
-    for blocks, labels in html_blocks.labelled_pages(200, seed=1234):
+@pytest.mark.parametrize("plain", [False, True])
+def test_labels_of_unseen_pages(plain):
+    kind = {"plain": True, "pages": html_blocks.PLAIN_TRAINING_PAGES} if plain else {}
+    labeller, wrong, total = html_blocks.trained_labeller(**kind), 0, 0
+    vectors = html_blocks.plain_vectors if plain else html_blocks.block_vectors
+    for blocks, labels in html_blocks.labelled_pages(200, 1234, plain):
         if blocks:
-            scores = labeller.scores([html_blocks.block_vectors(blocks)])[0]
+            scores = labeller.scores([vectors(blocks)])[0]
             wrong, total = wrong + int(((scores > 0.5) != (labels > 0.5)).sum()), total + len(labels)
     assert wrong < 0.04 * total
 
@@ -47,6 +51,20 @@ def test_main_text_of_a_page(spark):
     assert html_blocks.main_texts(pages.limit(0)).count() == 0
 
 
+def test_a_page_without_telling_names_is_read_by_its_wording(spark):
+    article = ["The bridge over the river", "The old bridge was built in the spring after two years of work, and it has been open since.",
+               "It is one of the first of its kind, with a span of more than ninety metres between the towers."]
+    html = ('<div class="k1"><div><a href="/">Home</a></div><div><a>About us</a></div><div><a>Contact</a></div></div>'
+            '<div class="zq">We use cookies to improve your experience. Accept all</div>'
+            f'<div class="ab"><h1>{article[0]}</h1><p>{article[1]}</p><p>{article[2]}</p></div>'
+            '<div class="xy"><p>Great post, thanks! Reply</p><p>I agree. Posted by Ann 2 days ago</p></div>'
+            '<div class="ft">Copyright 2020. All rights reserved. Privacy policy</div>')
+    assert html_blocks.is_plain(html_blocks.page_blocks(html))
+    assert not html_blocks.is_plain(html_blocks.page_blocks(f"<main>{html}</main>"))
+    pages = spark.createDataFrame([(1, "u", html)], "page_id long, url string, html string")
+    assert html_blocks.main_texts(pages).first().text == "\n\n".join(article)
+
+
 def test_malformed_and_nested_pages():
     # Markup made up for the test: unknown sections, unfinished tags and thousands of open elements.
     for odd in ("<![foo[x]]>", "<![>", "<![endif]-->", "<!>", "<!DOCTYPE", "<?x", "<!--", "</", "<a b='", "<![CDATA[x", "<!x[", "&#xfffffff;"):
