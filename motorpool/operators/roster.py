@@ -5,8 +5,9 @@ contains the first word of the viewer's lower-cased name.  Containment is not an
 equi-join, and a nested loop over viewers and trips grows as their product.  Instead the
 distinct trip names are cut into their substrings of every length that some token has
 (the lengths come as one small array from a scalar subquery), and those substrings are
-equi-joined to the distinct tokens; an empty token matches every name.  Per-viewer results are then reached by equi-joins on the token and the name, and
-the calendar aggregates per token before it fans out to viewers.
+equi-joined to the distinct tokens; an empty token matches every name.  What is found for a
+token then goes to each of its viewers, spread over all tasks however many share the token; the
+calendar aggregates per token before that.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ TRIP_COLUMNS = [
 ]
 
 
+BLOCK = 1000  # viewers, or rows found for them, of one token in a block, about
+
+
 def search_trips(trips: DataFrame, date: dt.date | None = None, week_start: dt.date | None = None,
                  driver_name: str | None = None) -> DataFrame:
     """Trips of one date, else of the seven days from ``week_start`` (an exact date wins), with
@@ -81,29 +85,49 @@ def _matched(viewers: DataFrame, trips: DataFrame) -> tuple[DataFrame, DataFrame
     return tokens, named, matches
 
 
+def _per_viewer(tokens: DataFrame, found: DataFrame) -> DataFrame:
+    """Each row found for a token, once for every viewer with that token.
+
+    Many viewers share a title such as "Mr." as their token, and many trips contain it, so one
+    token can make most of the result.  Its viewers and its rows are cut into blocks, and the pairs
+    of blocks are dealt to all tasks and joined there.
+    """
+    tasks = int(tokens.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pair = ["token", "viewer_block", "found_block"]
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("token").agg(F.ceil(F.count(F.lit(1)) / F.lit(BLOCK)).alias(name))
+
+    sizes = blocks(tokens, "viewer_blocks").join(blocks(found, "found_blocks"), "token")
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        """Each row in one block of its own side, beside every block of the other."""
+        block = F.pmod(F.xxhash64(*[c for c in rows.columns if c != "token"]), F.col(f"{own}_blocks"))
+        others = F.sequence(F.lit(0).cast("long"), F.col(f"{other}_blocks") - 1)
+        return rows.join(sizes, "token").select(
+            *rows.columns, block.alias(f"{own}_block"), F.explode(others).alias(f"{other}_block")).repartition(tasks, *pair)
+
+    # A merge join keeps to this dealing; a broadcast would leave the pairs where the rows were found.
+    return dealt(found, "found", "viewer").join(dealt(tokens, "viewer", "found").hint("merge"), pair).select(
+        "viewer_id", *[c for c in found.columns if c != "token"])
+
+
 def driver_trips(trips: DataFrame, viewers: DataFrame, week_start: dt.date) -> DataFrame:
     """(viewer, trip) pairs for the week's trips whose driver name contains the viewer's token."""
     ws = day_literal(week_start)
     week = trips.filter(F.col("trip_date").between(ws, F.date_add(ws, 6)))
     tokens, named, matches = _matched(viewers, week)
-    return (
-        named.select(F.col("id").alias("trip_id"), "name")
-        .join(matches, "name")
-        .join(tokens, "token")
-        .select("viewer_id", "trip_id")
-    )
+    found = named.select(F.col("id").alias("trip_id"), "name").join(matches, "name")
+    return _per_viewer(tokens, found.select("token", "trip_id"))
 
 
 def driver_day_agenda(trips: DataFrame, viewers: DataFrame, date: dt.date) -> DataFrame:
     """Each viewer's matched trips of one day, ranked by pickup-time text (null as empty), then id."""
     day = trips.filter(F.col("trip_date") == day_literal(date))
     tokens, named, matches = _matched(viewers, day)
-    pairs = (
-        named.select(F.col("id").alias("trip_id"), "name", "pickup_time")
-        .join(matches, "name")
-        .join(tokens, "token")
-        .select("viewer_id", "trip_id", "pickup_time", F.coalesce(F.col("pickup_time"), F.lit("")).alias("_time"))
-    )
+    found = named.select(F.col("id").alias("trip_id"), "name", "pickup_time").join(matches, "name")
+    pairs = _per_viewer(tokens, found.select("token", "trip_id", "pickup_time")).withColumn(
+        "_time", F.coalesce(F.col("pickup_time"), F.lit("")))
     ranked = rank_within(pairs, "viewer_id", ["_time", "trip_id"], "agenda_rank")
     return ranked.select("viewer_id", "trip_id", "agenda_rank", "pickup_time")
 
@@ -139,5 +163,5 @@ def driver_week_counts(trips: DataFrame, viewers: DataFrame, date: dt.date) -> D
 def driver_trip_calendar(trips: DataFrame, viewers: DataFrame) -> DataFrame:
     """Matched trips per (viewer, date) over the whole roster, with the first pickup text."""
     tokens, named, matches = _matched(viewers, trips)
-    per_token = _per_token_day(named, matches)
-    return per_token.join(tokens, "token").select("viewer_id", "trip_date", F.col("cnt").cast("long"), "first_pickup")
+    return _per_viewer(tokens, _per_token_day(named, matches)).select(
+        "viewer_id", "trip_date", F.col("cnt").cast("long"), "first_pickup")

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
+
+from pyspark.sql import functions as F
 
 from motorpool.operators import roster
 from motorpool.sources import schemas
@@ -39,6 +42,16 @@ def test_first_word_matching(spark):
     assert len(counts) == 5 * 7 and counts[(1, day)] == 2 and counts[(2, day)] == 0
 
 
+def test_a_shared_title_spreads_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(roster, "BLOCK", 10)
+    day = dt.date(2026, 5, 13)
+    viewers = _drivers(spark, [f"Mr. V{i}" for i in range(100)])
+    trips = _trips(spark, [(day, f"Mr. T{i}", None) for i in range(100)])
+    pairs = roster.driver_trips(trips, viewers, dt.date(2026, 5, 11)).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r["viewer_id"], r["trip_id"]) for r in pairs) == [(v, t) for v in range(1, 101) for t in range(1, 101)]
+    assert max(Counter(r["task"] for r in pairs).values()) < len(pairs) / 2
+
+
 def test_search_wildcards_and_date_precedence(spark):
     day = dt.date(2026, 5, 13)
     trips = _trips(spark, [(day, "Khun A", None), (day, "KHUN_B", None), (day, "kxun c", None), (day, None, None),
