@@ -54,7 +54,10 @@ class BatchStore:
     def __init__(self, spark: SparkSession, folder: str, schema: StructType, by: str | None = None,
                  fold: Callable[[DataFrame], DataFrame] = lambda rows: rows):
         """``by`` names a column whose values get folders of their own.  ``fold`` may leave out rows,
-        given with their ``batch``, that others of the same batches make needless."""
+        given with their ``batch``, that others of the same batches make needless.
+
+        With ``by``, rows are put in order of that column first, so that a task writes to few of
+        its folders; the other columns split a value that holds many rows over several tasks."""
         self.spark, self.folder, self.by, self.fold = spark, folder, by, fold
         self.schema = StructType([*schema.fields, StructField("batch", LongType())])
 
@@ -72,7 +75,10 @@ class BatchStore:
         return self._read(0, before)
 
     def _write(self, rows: DataFrame, first: int, count: int) -> None:
-        writer = rows.select(*self.schema.names).write.mode("overwrite")
+        rows = rows.select(*self.schema.names)
+        if self.by:
+            rows = rows.repartitionByRange(self.by, *[name for name in self.schema.names if name != self.by])
+        writer = rows.write.mode("overwrite")
         (writer.partitionBy(self.by) if self.by else writer).parquet(f"{self.folder}/batches={first}-{count}")
 
     def _read(self, first: int, end: int | None) -> DataFrame:

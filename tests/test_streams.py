@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import time
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -158,6 +159,15 @@ def test_notification_stream_equals_arrival_order_batch(spark, work):
     assert _rows(got, cols) == _rows(want, cols)
 
 
+def test_batch_store_writes_few_files_per_value(spark, work):
+    rows = spark.range(0, 4000, 1, 8).selectExpr("id", "id % 50 as day")
+    store = BatchStore(spark, f"{work}/store", rows.schema, by="day")
+    store.write(rows, 0)
+    files = list(Path(work, "store").rglob("*.parquet"))
+    assert len(files) <= 50 + 8  # one per value, and one more where a value is split between tasks
+    assert _rows(store.read(), ["id", "day"]) == [(n, n % 50) for n in range(4000)]
+
+
 def test_batch_store_folds_its_folders(spark, work, monkeypatch):
     from pyspark.sql import functions as F
 
